@@ -39,39 +39,25 @@ def count_value_problem(col) -> Column:
 # Slot readings in JSON
 
 
-def reading_problem(payload) -> Column:
-    """Why a slot-data payload is not a reading, or null when it is one.
-
-    A reading is UTF-8 JSON text holding exactly one object whose field names
-    are all among tester, slotId, boardId, loadDate (exact case), each value a
-    string, number, boolean or null, with slotId present and not null.
-    Reasons, first that applies: 'null' (null payload or the JSON text null),
-    'empty' (zero bytes), 'malformed' (not one JSON object: bad syntax, single
-    quotes, arrays, cut-off or trailing text, invalid UTF-8), 'unknown_field',
-    'bad_type' (an object or array as a value), 'no_slot'.
-    """
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    text = payload.cast("string")
+def _strict_reading_problem(payload: Column, text: Column) -> Column:
+    """Full strict check of a payload; see :func:`reading_problem` for the reasons."""
     # Strict parse of the text, and of the text wrapped in brackets: the
     # wrapped form fails when anything but white space trails the first
     # value, and its length shows when several values were concatenated.
     parsed = F.try_parse_json(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = wrapped.isNotNull() & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    wrapped_text = F.concat(F.lit("["), text, F.lit("]"))
+    one_value = (F.try_parse_json(wrapped_text).isNotNull()
+                 & (F.json_array_length(wrapped_text) == 1))
     kind = F.schema_of_variant(parsed)
     is_object = parsed.isNotNull() & one_value & kind.startswith("OBJECT")
-    keys = F.json_object_keys(text)
     allowed = F.array(*[F.lit(n) for n in READING_JSON_FIELDS])
-    unknown = F.exists(keys, lambda k: ~F.array_contains(allowed, k))
-    containers = [F.coalesce(F.schema_of_variant(F.variant_get(parsed, f"$.{n}", "variant"))
-                             .rlike("^(OBJECT|ARRAY)"), F.lit(False))
-                  for n in READING_JSON_FIELDS]
-    bad_type = containers[0]
-    for c in containers[1:]:
-        bad_type = bad_type | c
-    slot_missing = F.coalesce(F.variant_get(parsed, "$.slotId", "variant").isNull()
-                              | F.is_variant_null(F.variant_get(parsed, "$.slotId", "variant")),
-                              F.lit(True))
+    unknown = F.exists(F.json_object_keys(text), lambda k: ~F.array_contains(allowed, k))
+    bad_type = F.lit(False)
+    for name in READING_JSON_FIELDS:
+        field_kind = F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant"))
+        bad_type = bad_type | F.coalesce(field_kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
+    slot = F.variant_get(parsed, "$.slotId", "variant")
+    slot_missing = F.coalesce(slot.isNull() | F.is_variant_null(slot), F.lit(True))
     return (F.when(payload.isNull(), F.lit("null"))
              .when(F.octet_length(payload) == 0, F.lit("empty"))
              .when(~F.is_valid_utf8(text), F.lit("malformed"))
@@ -82,6 +68,34 @@ def reading_problem(payload) -> Column:
              .when(slot_missing, F.lit("no_slot")))
 
 
+def reading_problem(payload, fields: Column | None = None) -> Column:
+    """Why a slot-data payload is not a reading, or null when it is one.
+
+    A reading is UTF-8 JSON text holding exactly one object whose field names
+    are all among tester, slotId, boardId, loadDate (exact case), each value a
+    string, number, boolean or null, with slotId present and not null.
+    Reasons, first that applies: 'null' (null payload or the JSON text null),
+    'empty' (zero bytes), 'malformed' (not one JSON object: bad syntax, single
+    quotes, arrays, cut-off or trailing text, invalid UTF-8), 'unknown_field',
+    'bad_type' (an object or array as a value), 'no_slot'.
+
+    Fast path: a payload equal to the canonical JSON rebuilt from its own
+    decoded fields (``fields``, from :func:`reading_fields`) is a reading, as
+    canonical JSON is valid and holds exactly the four names. Only other
+    payloads (other field orders, spacing, numbers, dirty records) take the
+    strict checks, which parse the text as a variant.
+    """
+    payload = F.col(payload) if isinstance(payload, str) else payload
+    text = payload.cast("string")
+    fields = fields if fields is not None else reading_fields(payload)
+    canonical = F.when(fields.isNotNull(),
+                       reading_json(fields["tester"], fields["slotId"], fields["boardId"],
+                                    fields["loadDate"]))
+    return (F.when(payload.isNull(), F.lit("null"))
+             .when((text == canonical) & fields["slotId"].isNotNull(), F.lit(None).cast("string"))
+             .otherwise(_strict_reading_problem(payload, text)))
+
+
 def reading_fields(payload) -> Column:
     """The four reading fields as text; numbers and booleans become their JSON text."""
     payload = F.col(payload) if isinstance(payload, str) else payload

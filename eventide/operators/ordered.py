@@ -49,11 +49,21 @@ def _sort_cols(order: Sequence, descending: bool) -> list[Column]:
     return [c.desc() if descending else c.asc() for c in cols]
 
 
-def _join_keys(keys: Sequence[str], block: str, left: DataFrame, right: DataFrame) -> Column:
-    cond = left[block] == right[block]
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
+def _carry_join(inner: DataFrame, carry: DataFrame, keys: Sequence[str], block: str) -> DataFrame:
+    """Left-join the per-block carry on (keys, block).
+
+    Plain equality on the same columns the window partitioned by, so the big
+    side keeps its partitioning and only the small carry table moves. Keys
+    must therefore be non-null (slot ids, topics and partitions are).
+    The carry's columns are renamed first: both sides derive from the same
+    input, and distinct names keep the join condition unambiguous.
+    """
+    renamed = carry.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
+                           F.col(block).alias("_cblk"), F.col("_carry"))
+    cond = F.col(block) == F.col("_cblk")
+    for i, k in enumerate(keys):
+        cond = cond & (F.col(k) == F.col(f"_ck{i}"))
+    return inner.join(renamed, cond, "left")
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence,
@@ -61,7 +71,7 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence,
                     has_prev: str = "has_prev", descending: bool = False) -> DataFrame:
     """Add ``prefix + c`` holding ``c`` of the preceding row of the same key.
 
-    ``has_prev`` tells a first row (no predecessor) from a predecessor whose
+    ``keys`` must not be null. ``has_prev`` tells a first row (no predecessor) from a predecessor whose
     value is null. ``order`` must be a total order within a key. With
     ``descending=True`` the "previous" row is the next one in ``order``
     (a lead instead of a lag).
@@ -85,10 +95,10 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence,
     carry = summary.select(*[F.col(k) for k in keys], F.col(blk),
                            F.lag("_last").over(w_blocks).alias("_carry"))
     carry = carry.where(F.col("_carry").isNotNull())
-    joined = inner.join(carry.alias("_c"), _join_keys(keys, blk, inner, carry), "left")
-    prev = F.coalesce(F.col("_lag"), carry["_carry"])
+    joined = _carry_join(inner, carry, keys, blk)
+    prev = F.coalesce(F.col("_lag"), F.col("_carry"))
     out = joined.select(
-        *[inner[c] for c in df.columns],
+        *[F.col(c) for c in df.columns],
         *[prev[c].alias(prefix + c) for c in cols],
         prev.isNotNull().alias(has_prev),
     )
@@ -113,6 +123,6 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence,
     carry = summary.select(*[F.col(k) for k in keys], F.col(blk),
                            F.max("_block_max").over(w_blocks).alias("_carry"))
     carry = carry.where(F.col("_carry").isNotNull())
-    joined = inner.join(carry, _join_keys(keys, blk, inner, carry), "left")
-    return joined.select(*[inner[c] for c in df.columns],
-                         F.greatest(inner["_in_block"], carry["_carry"]).alias(out))
+    joined = _carry_join(inner, carry, keys, blk)
+    return joined.select(*[F.col(c) for c in df.columns],
+                         F.greatest(F.col("_in_block"), F.col("_carry")).alias(out))

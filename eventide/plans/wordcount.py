@@ -147,7 +147,7 @@ def window_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(token_count("line")).alias("tokens"),
         F.count_distinct("gateway").alias("gateways"),
     )
-    words = (record_tokens(records, ["window_start"]).groupBy("window_start", "word").agg()
+    words = (record_tokens(records, ["window_start"]).select("window_start", "word").distinct()
              .groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_words")))
     out = (per_record.join(words, "window_start", "left").join(late, "window_start", "left"))
     return out.select("window_start", "lines", "null_lines", "value_bytes", "tokens",
@@ -237,12 +237,3 @@ def word_count_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "records", "landing_copies", "null_lines", "tokenless_lines", "tokens", "late_records",
         "late_tokens", "emitted_windows", "emitted_tokens", "open_tokens"]])
 
-
-__all__ = [
-    "decode_text_lines", "line_tokens_table", "token_totals", "window_word_counts",
-    "windowed_word_count", "windowed_word_count_table", "late_line_records",
-    "late_line_records_table", "text_to_alerts", "text_to_alerts_table",
-    "publish_window_counts", "window_top_words", "window_text_stats",
-    "approx_distinct_words_per_window", "heavy_hitter_words", "word_first_last_seen",
-    "gateway_profile", "word_count_run_metrics", "line_tokens",
-]
