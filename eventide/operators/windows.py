@@ -25,6 +25,7 @@ from eventide.functions.text import (
     WINDOW_SECONDS, has_tokens, line_tokens, utf8, window_end, window_start,
 )
 from eventide.operators.ordered import OFFSET_BLOCK, offset_block, running_max_before
+from eventide.operators.transforms import drop_late_records
 from eventide.sources.logs import distinct_records
 
 
@@ -100,7 +101,7 @@ def windowed_counts(line_log: DataFrame, grace_seconds: int = 0,
     """
     records = text_records(line_log)
     marked = mark_late(records, grace_seconds, window_seconds, block_size)
-    kept = marked.where(~F.col("late"))
+    kept = drop_late_records(marked)
     counts = tumbling_count(record_tokens(kept), window_seconds)
     final = final_window_counts(counts, stream_time(marked), grace_seconds)
     return {"records": records, "marked": marked, "counts": counts, "final": final}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.codecs import count_value_problem, decode_long
 from eventide.functions.messages import alert_message, rule_violation_message
 from eventide.functions.text import utf8, utf8_bytes, window_start
+from eventide.operators.transforms import threshold_filter
 from eventide.plans.common import Run
 from eventide.plans.wordcount import ALERT_LIMIT, windowed_word_count_table
 from eventide.sources.logs import distinct_records, read_log
@@ -52,7 +53,7 @@ def count_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_of_counts(counts: DataFrame, limit: int = ALERT_LIMIT) -> DataFrame:
     """One alert per count record at or above ``limit``."""
-    return counts.where(F.col("count") >= limit).select(
+    return threshold_filter(counts, "count", limit).select(
         "log_partition", "log_offset", "word", "count",
         alert_message("word", "count").alias("message"))
 

@@ -15,8 +15,9 @@ from eventide.functions.codecs import encode_long
 from eventide.functions.messages import alert_message
 from eventide.functions.text import line_tokens, token_count, utf8_bytes, window_start
 from eventide.operators.windows import (
-    mark_late, record_tokens, text_records, tumbling_count, windowed_counts,
+    mark_late, record_tokens, stream_time, text_records, tumbling_count, windowed_counts,
 )
+from eventide.operators.transforms import publish_counts, threshold_filter
 from eventide.plans.common import Run, one_row, top_k_per_group
 from eventide.schemas import COUNT_TOPIC
 from eventide.sources.logs import read_log, write_log
@@ -61,12 +62,8 @@ def windowed_word_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_log_records(counts: DataFrame) -> DataFrame:
     """Window counts as count-log records: word as UTF-8 key, 8-byte count, ``last_ts``."""
-    return counts.select(
-        F.lit(COUNT_TOPIC).alias("topic"),
-        utf8_bytes("word").alias("record_key"),
-        encode_long("count").alias("payload"),
-        F.col("last_ts").alias("record_ts"),
-    )
+    return publish_counts(counts.withColumn("record_ts", F.col("last_ts")).withColumn(
+        "topic", F.lit(COUNT_TOPIC)), keep=["topic", "record_ts"])
 
 
 def windowed_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,7 +96,7 @@ def late_line_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 def text_to_alerts_table(spark: SparkSession, data_dir: str, limit: int = ALERT_LIMIT) -> DataFrame:
     """Alerts on final per-window counts of ``limit`` or more, straight from the text log."""
     final = windowed_word_count_table(spark, data_dir)
-    return final.where(F.col("count") >= limit).select(
+    return threshold_filter(final, "count", limit).select(
         "word", "window_start", "count", alert_message("word", "count").alias("message"))
 
 
@@ -205,35 +202,39 @@ def gateway_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row run report: records in, copies, nulls, tokens, late, emitted and open."""
+    """One-row run report: records in, copies, nulls, tokens, late, emitted and open.
+
+    Four passes, each one aggregate packed into a struct: the raw rows, the
+    distinct records, the late records and the per-window counts.
+    """
     log = _lines(spark, data_dir)
     parts = windowed_counts(log)
-    records, marked, counts, final = (parts["records"], parts["marked"], parts["counts"],
-                                      parts["final"])
-    rec = records.select(
+    records, marked, counts = parts["records"], parts["marked"], parts["counts"]
+    tokens = token_count("line")
+    rec = records.select(F.struct(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("line").isNull()).alias("null_lines"),
-        F.count_if(F.col("line").isNotNull() & (token_count("line") == 0)).alias("tokenless"),
-        F.coalesce(F.sum(token_count("line")), F.lit(0)).alias("tokens"))
-    late = marked.where("late").select(F.count(F.lit(1)).alias("n"),
-                                       F.coalesce(F.sum(token_count("line")), F.lit(0)).alias("t"))
-    emitted = final.select(F.count(F.lit(1)).alias("n"),
-                           F.coalesce(F.sum("count"), F.lit(0)).alias("t"))
-    kept_tokens = counts.select(F.coalesce(F.sum("count"), F.lit(0)))
-    rows = log.select(F.count(F.lit(1)))
-    return one_row(
-        spark,
-        records=rec.select("records").scalar(),
-        landing_copies=rows.scalar() - rec.select("records").scalar(),
-        null_lines=rec.select("null_lines").scalar(),
-        tokenless_lines=rec.select("tokenless").scalar(),
-        tokens=rec.select("tokens").scalar(),
-        late_records=late.select("n").scalar(),
-        late_tokens=late.select("t").scalar(),
-        emitted_windows=emitted.select("n").scalar(),
-        emitted_tokens=emitted.select("t").scalar(),
-        open_tokens=kept_tokens.scalar() - emitted.select("t").scalar(),
-    ).select(*[F.col(c).cast("long").alias(c) for c in [
-        "records", "landing_copies", "null_lines", "tokenless_lines", "tokens", "late_records",
-        "late_tokens", "emitted_windows", "emitted_tokens", "open_tokens"]])
-
+        F.count_if(F.col("line").isNotNull() & (tokens == 0)).alias("tokenless_lines"),
+        F.coalesce(F.sum(tokens), F.lit(0)).alias("tokens"))).scalar()
+    late = marked.where("late").select(F.struct(
+        F.count(F.lit(1)).alias("late_records"),
+        F.coalesce(F.sum(tokens), F.lit(0)).alias("late_tokens"))).scalar()
+    closed = F.col("window_end") <= stream_time(marked)
+    win = counts.select(F.struct(
+        F.count_if(closed).alias("emitted_windows"),
+        F.coalesce(F.sum(F.when(closed, F.col("count"))), F.lit(0)).alias("emitted_tokens"),
+        F.coalesce(F.sum(F.when(~closed, F.col("count"))), F.lit(0)).alias("open_tokens"))).scalar()
+    rows = log.select(F.count(F.lit(1))).scalar()
+    report = one_row(spark, rec=rec, late=late, win=win, rows=rows)
+    return report.select(
+        F.col("rec.records").cast("long").alias("records"),
+        (F.col("rows") - F.col("rec.records")).cast("long").alias("landing_copies"),
+        F.col("rec.null_lines").cast("long").alias("null_lines"),
+        F.col("rec.tokenless_lines").cast("long").alias("tokenless_lines"),
+        F.col("rec.tokens").cast("long").alias("tokens"),
+        F.col("late.late_records").cast("long").alias("late_records"),
+        F.col("late.late_tokens").cast("long").alias("late_tokens"),
+        F.col("win.emitted_windows").cast("long").alias("emitted_windows"),
+        F.col("win.emitted_tokens").cast("long").alias("emitted_tokens"),
+        F.col("win.open_tokens").cast("long").alias("open_tokens"),
+    )
