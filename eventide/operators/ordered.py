@@ -44,6 +44,18 @@ def offset_block(offset, size: int = OFFSET_BLOCK) -> Column:
     return F.floor(offset / F.lit(size)).cast("long")
 
 
+def _with_block(df: DataFrame, block) -> tuple[DataFrame, str]:
+    """Attach the block column; a block given as an existing column's name is used as is.
+
+    Reusing the column keeps its identity, so a second pass over data already
+    partitioned by ``(key, block)`` is recognized as co-partitioned and not
+    shuffled again.
+    """
+    if isinstance(block, str) and block in df.columns:
+        return df, block
+    return df.withColumn("_blk", block), "_blk"
+
+
 def _sort_cols(order: Sequence, descending: bool) -> list[Column]:
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     return [c.desc() if descending else c.asc() for c in cols]
@@ -67,7 +79,7 @@ def _carry_join(inner: DataFrame, carry: DataFrame, keys: Sequence[str], block:
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence,
-                    block: Column, cols: Sequence[str], prefix: str = "prev_",
+                    block: Column | str, cols: Sequence[str], prefix: str = "prev_",
                     has_prev: str = "has_prev", descending: bool = False) -> DataFrame:
     """Add ``prefix + c`` holding ``c`` of the preceding row of the same key.
 
@@ -76,8 +88,7 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence,
     ``descending=True`` the "previous" row is the next one in ``order``
     (a lead instead of a lag).
     """
-    blk = "_blk"
-    data = df.withColumn(blk, block)
+    data, blk = _with_block(df, block)
     sort = _sort_cols(order, descending)
     w_in = Window.partitionBy(*keys, blk).orderBy(*sort)
     packed = F.struct(*[F.col(c).alias(c) for c in cols])
@@ -106,14 +117,13 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence,
 
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence,
-                       block: Column, value: str, out: str) -> DataFrame:
+                       block: Column | str, value: str, out: str) -> DataFrame:
     """Add ``out``: the highest ``value`` among the rows before each row of its key.
 
     Null for a key's first row. Used for event-time clocks (stream time) and
     out-of-order detection along log offsets.
     """
-    blk = "_blk"
-    data = df.withColumn(blk, block)
+    data, blk = _with_block(df, block)
     w_in = (Window.partitionBy(*keys, blk).orderBy(*_sort_cols(order, False))
             .rowsBetween(Window.unboundedPreceding, -1))
     inner = data.select("*", F.max(value).over(w_in).alias("_in_block"))

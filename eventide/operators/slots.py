@@ -109,12 +109,12 @@ def transitions(readings_df: DataFrame, keys: list[str] | None = None,
                 state_rows = state_rows.withColumn(c, F.lit(None).cast(readings_df.schema[c].dataType))
         rows = rows.unionByName(state_rows.select(*rows.columns))
     sort = ["_run", *order]
-    with_prev = previous_values(rows, keys, sort, F.col("_block"), ["_occ"], prefix="prev",
+    with_prev = previous_values(rows, keys, sort, "_block", ["_occ"], prefix="prev",
                                 has_prev="_has_prev")
     changes = with_prev.where(F.col("_state")
                               | (F.col("_occ") != F.coalesce(F.col("prev_occ"), F.lit(False))))
     with_last = previous_values(changes.drop("prev_occ", "_has_prev"), keys, sort,
-                                F.col("_block"), ["board_id"], prefix="last_",
+                                "_block", ["board_id"], prefix="last_",
                                 has_prev="_has_event")
     return with_last.where(~F.col("_state")).select(
         *[F.col(c) for c in cols],

@@ -99,7 +99,13 @@ def windowed_counts(line_log: DataFrame, grace_seconds: int = 0,
     records with clock and late flag), ``counts`` (kept tokens per word and
     window, open windows included) and ``final`` (closed windows only).
     """
-    records = text_records(line_log)
+    return windowed_counts_of(text_records(line_log), grace_seconds, window_seconds, block_size)
+
+
+def windowed_counts_of(records: DataFrame, grace_seconds: int = 0,
+                       window_seconds: int = WINDOW_SECONDS,
+                       block_size: int = OFFSET_BLOCK) -> dict[str, DataFrame]:
+    """:func:`windowed_counts` over already decoded records (see :func:`text_records`)."""
     marked = mark_late(records, grace_seconds, window_seconds, block_size)
     kept = drop_late_records(marked)
     counts = tumbling_count(record_tokens(kept), window_seconds)

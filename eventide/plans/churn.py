@@ -24,7 +24,7 @@ from eventide.operators.slots import (
     slot_events, state_of_events, stays, transitions,
 )
 from eventide.operators.snapshot import snapshot
-from eventide.plans.common import Run
+from eventide.plans.common import Run, committed
 from eventide.schemas import REMOVE, SLOT_TOPIC
 from eventide.sources.logs import read_log, read_offset_marks, write_log
 
@@ -202,17 +202,28 @@ def slot_state_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     run = Run(spark, "slot_state_merge", out_dir)
     marks = read_offset_marks(spark, data_dir).where(F.col("topic") == SLOT_TOPIC)
-    decoded = run.write(decode_slot_records(_slot_log(spark, data_dir)), "decoded")
-    run.write(quarantine(decoded), "quarantine")
+    decoded_path = run.path("decoded")
+    if committed(spark, decoded_path):
+        decoded = spark.read.parquet(decoded_path)
+    else:
+        decoded = run.write(decode_slot_records(_slot_log(spark, data_dir)), "decoded")
+        run.write(quarantine(decoded), "quarantine")
     rd = decoded.where(F.col("problem").isNull()).select(*READING_COLUMNS)
     first_part = snapshot(rd, marks, ["log_partition"])
     second_part = rd.join(first_part.select("log_partition", "log_offset"),
                           ["log_partition", "log_offset"], "left_anti")
 
-    first_events = run.write(slot_events_of(first_part), "events/run=1")
-    state1 = run.write(state_of_events(first_events), "state/version=1")
+    state1_path = run.path("state/version=1")
+    if committed(spark, state1_path):
+        state1 = spark.read.parquet(state1_path)
+    else:
+        first_events = run.write(slot_events_of(first_part), "events/run=1")
+        state1 = run.write(state_of_events(first_events), "state/version=1")
 
     def second_run() -> DataFrame:
+        # A committed second run is final: running it again changes nothing.
+        if committed(spark, run.path("state/version=2")):
+            return spark.read.parquet(run.path("state/version=2"))
         ev = transitions(second_part, initial_state=state1.select(
             "slot_id", "stored_board", "stored_occupied"))
         ev = ev.select("slot_id", F.col("event_board").alias("board_id"),

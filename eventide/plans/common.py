@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.operators.common import broadcast_if_small, top_k_per_group
 from eventide.session import output_root
 
-__all__ = ["Run", "broadcast_if_small", "one_row", "top_k_per_group"]
+__all__ = ["Run", "broadcast_if_small", "committed", "one_row", "top_k_per_group"]
 
 
 class Run:
@@ -27,16 +27,24 @@ class Run:
         """Write ``df`` as a Parquet table of this run and return it read back.
 
         Reading back cuts the lineage: later steps and the caller reuse the
-        written result instead of recomputing the plan.
+        written result instead of recomputing the plan. An existing table is
+        never replaced: a run writes only into folders it creates.
         """
         path = self.path(name)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a table whose write completed (it has a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def one_row(spark: SparkSession, **values: Column) -> DataFrame:
     """A one-row DataFrame of scalar expressions (typically scalar subqueries)."""
     return spark.range(1).select(*[v.alias(k) for k, v in values.items()])

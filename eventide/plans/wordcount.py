@@ -16,7 +16,9 @@ from eventide.functions.messages import alert_message
 from eventide.functions.text import line_tokens, token_count, utf8_bytes, window_start
 from eventide.operators.windows import (
     mark_late, record_tokens, stream_time, text_records, tumbling_count, windowed_counts,
+    windowed_counts_of,
 )
+from eventide.operators.common import materialize
 from eventide.operators.transforms import publish_counts, threshold_filter
 from eventide.plans.common import Run, one_row, top_k_per_group
 from eventide.schemas import COUNT_TOPIC
@@ -73,9 +75,13 @@ def windowed_word_count(spark: SparkSession, data_dir: str, out_dir: str | None
     ``report`` (the one-row run report) under the run folder.
     """
     run = Run(spark, "windowed_word_count", out_dir)
-    result = run.write(windowed_word_count_table(spark, data_dir), "result")
+    log = _lines(spark, data_dir)
+    # Decode once; the counts and the run report both read the checkpoint.
+    records = materialize(text_records(log))
+    parts = windowed_counts_of(records)
+    result = run.write(parts["final"], "result")
     write_log(count_log_records(result), run.path("count_log"))
-    run.write(word_count_run_metrics(spark, data_dir), "report")
+    run.write(_run_report(spark, log, parts["records"], parts["marked"], result), "report")
     return result
 
 
@@ -202,14 +208,19 @@ def gateway_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row run report: records in, copies, nulls, tokens, late, emitted and open.
-
-    Four passes, each one aggregate packed into a struct: the raw rows, the
-    distinct records, the late records and the per-window counts.
-    """
+    """One-row run report: records in, copies, nulls, tokens, late, emitted and open."""
     log = _lines(spark, data_dir)
     parts = windowed_counts(log)
-    records, marked, counts = parts["records"], parts["marked"], parts["counts"]
+    return _run_report(spark, log, parts["records"], parts["marked"], parts["final"])
+
+
+def _run_report(spark: SparkSession, log: DataFrame, records: DataFrame, marked: DataFrame,
+                final: DataFrame) -> DataFrame:
+    """The run report from the job's own tables, in four small aggregate passes.
+
+    Every token is late, emitted or still open, so the open tokens are what
+    remains of all tokens after the late and the emitted ones.
+    """
     tokens = token_count("line")
     rec = records.select(F.struct(
         F.count(F.lit(1)).alias("records"),
@@ -219,13 +230,11 @@ def word_count_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     late = marked.where("late").select(F.struct(
         F.count(F.lit(1)).alias("late_records"),
         F.coalesce(F.sum(tokens), F.lit(0)).alias("late_tokens"))).scalar()
-    closed = F.col("window_end") <= stream_time(marked)
-    win = counts.select(F.struct(
-        F.count_if(closed).alias("emitted_windows"),
-        F.coalesce(F.sum(F.when(closed, F.col("count"))), F.lit(0)).alias("emitted_tokens"),
-        F.coalesce(F.sum(F.when(~closed, F.col("count"))), F.lit(0)).alias("open_tokens"))).scalar()
+    emitted = final.select(F.struct(
+        F.count(F.lit(1)).alias("emitted_windows"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("emitted_tokens"))).scalar()
     rows = log.select(F.count(F.lit(1))).scalar()
-    report = one_row(spark, rec=rec, late=late, win=win, rows=rows)
+    report = one_row(spark, rec=rec, late=late, win=emitted, rows=rows)
     return report.select(
         F.col("rec.records").cast("long").alias("records"),
         (F.col("rows") - F.col("rec.records")).cast("long").alias("landing_copies"),
@@ -236,5 +245,6 @@ def word_count_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("late.late_tokens").cast("long").alias("late_tokens"),
         F.col("win.emitted_windows").cast("long").alias("emitted_windows"),
         F.col("win.emitted_tokens").cast("long").alias("emitted_tokens"),
-        F.col("win.open_tokens").cast("long").alias("open_tokens"),
+        (F.col("rec.tokens") - F.col("late.late_tokens") - F.col("win.emitted_tokens"))
+        .cast("long").alias("open_tokens"),
     )
