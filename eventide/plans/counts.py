@@ -115,3 +115,21 @@ def count_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(latest["word"], computed["c_word"]).alias("word"),
         F.coalesce(latest["window_start"], computed["c_window"]).alias("window_start"),
         "published_count", "computed_count")
+
+
+def count_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly trend of disagreements between the published count log and the text log.
+
+    Per UTC hour of the window start: windows published but not computed,
+    computed but not published, published with another count, and the total
+    absolute difference of the counts that disagree. A steady non-zero trend
+    points at an upstream counter that drops or double-counts records.
+    """
+    diffs = count_log_reconcile(spark, data_dir)
+    gap = F.abs(F.coalesce("published_count", F.lit(0)) - F.coalesce("computed_count", F.lit(0)))
+    return diffs.groupBy(F.date_trunc("hour", "window_start").alias("hour")).agg(
+        F.count_if(F.col("computed_count").isNull()).alias("only_published"),
+        F.count_if(F.col("published_count").isNull()).alias("only_computed"),
+        F.count_if(F.col("published_count").isNotNull() & F.col("computed_count").isNotNull())
+         .alias("different_counts"),
+        F.sum(gap).cast("long").alias("count_gap"))

@@ -175,3 +175,14 @@ WHERE p.word IS NULL OR f.word IS NULL OR published_count <> f.count
 
 COUNT_LOG_RECONCILE_SQL = _reconcile_sql()
 LOG_SQL["count_log_reconcile"] = COUNT_LOG_RECONCILE_SQL
+
+COUNT_LOG_DRIFT_SQL = "WITH reconcile AS (" + COUNT_LOG_RECONCILE_SQL + """)
+SELECT date_trunc('hour', window_start) AS hour,
+       count(*) FILTER (WHERE computed_count IS NULL) AS only_published,
+       count(*) FILTER (WHERE published_count IS NULL) AS only_computed,
+       count(*) FILTER (WHERE published_count IS NOT NULL AND computed_count IS NOT NULL)
+           AS different_counts,
+       sum(abs(coalesce(published_count, 0) - coalesce(computed_count, 0)))::BIGINT AS count_gap
+FROM reconcile GROUP BY ALL
+"""
+LOG_SQL["count_log_drift"] = COUNT_LOG_DRIFT_SQL

@@ -68,4 +68,37 @@ def count_alert_stream(source: DataFrame, root: str, limit: int = 5) -> None:
     run_until_caught_up(decoded.writeStream.foreachBatch(write_batch), f"{root}/checkpoint")
 
 
-__all__ = ["ENVELOPE", "copy_log_stream", "count_alert_stream", "read_copied_log"]
+def slot_audit_stream(source: DataFrame, root: str) -> None:
+    """Streaming audit of slot records: one audit line per distinct record, plus a quarantine.
+
+    Stateless apart from the de-duplication of landing copies; both outputs
+    are exactly-once file sinks fed from one micro-batch function.
+    """
+    from eventide.functions.codecs import reading_fields, reading_problem
+    from eventide.functions.messages import reading_audit_line
+
+    records = source.dropDuplicates(RECORD_ID)
+    fields = reading_fields("payload")
+    decoded = records.select("log_partition", "log_offset", "payload", fields.alias("_f")).select(
+        "log_partition", "log_offset", "payload",
+        reading_problem("payload", F.col("_f")).alias("reason"), "_f")
+    line = (F.when(F.col("reason").isNull(),
+                   reading_audit_line("_f.tester", "_f.slotId", "_f.boardId", "_f.loadDate"))
+             .when(F.col("reason") == "null", F.lit(" val: null")))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.select("log_partition", "log_offset", line.alias("line")) \
+                .write.mode("overwrite").parquet(f"{root}/audit/v={batch_id}")
+            batch.where(F.col("reason").isNotNull()).select(
+                "log_partition", "log_offset", "payload", "reason") \
+                .write.mode("overwrite").parquet(f"{root}/quarantine/v={batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(decoded.writeStream.foreachBatch(write_batch), f"{root}/checkpoint")
+
+
+__all__ = ["ENVELOPE", "copy_log_stream", "count_alert_stream", "read_copied_log",
+           "slot_audit_stream"]

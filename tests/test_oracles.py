@@ -57,6 +57,7 @@ JOBS = {
     "word_count_alerts": counts.word_count_alerts,
     "alert_counts_per_word": counts.alert_counts_per_word,
     "count_log_reconcile": counts.count_log_reconcile,
+    "count_log_drift": counts.count_log_drift,
 }
 
 

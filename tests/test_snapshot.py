@@ -17,3 +17,10 @@ def test_snapshot_bounds(spark):
                for r in completeness(snap, ends).collect()}
     assert verdict == {0: (3, 3, True), 1: (3, 6, True), 2: (0, 0, True), 3: (1, 1, False)}
     assert {r.log_partition: r.end_offset for r in end_offsets(log).collect()} == {0: 4, 1: 6, 3: 1}
+
+
+def test_kafka_offset_options():
+    from eventide.sources.kafka import assign_option, ending_offsets_option
+    ends = {("slot-data", 1): 629, ("slot-data", 0): 592, ("wc-input", 3): 74}
+    assert ending_offsets_option(ends) == '{"slot-data":{"0":592,"1":629},"wc-input":{"3":74}}'
+    assert assign_option(ends) == '{"slot-data":[0,1],"wc-input":[3]}'

@@ -105,3 +105,18 @@ def test_log_copy_and_count_alert_streams(spark, sf001, scratch):
     assert not diff(spark_rows(got), spark_rows(counts.word_count_alerts_table(spark, sf001)))
     assert spark.read.parquet(os.path.join(root, "quarantine")).where(
         F.col("reason").isNull()).count() == 0
+
+
+def test_slot_audit_stream_equals_batch(spark, sf001, scratch):
+    from eventide.streaming.logs import slot_audit_stream
+    pdf, copies = _split_by_offset(spark, sf001, "slot_log", pieces=2)
+    import pandas as pd
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "audit")
+    _write_files(pd.concat([pdf, copies.assign(part=2)]), landing, [0, 1, 2])
+    slot_audit_stream(table_stream(spark, landing, max_files_per_trigger=1), root)
+    got = spark.read.parquet(os.path.join(root, "audit"))
+    assert not diff(spark_rows(got.select("log_partition", "log_offset", "line")),
+                    spark_rows(churn.slot_reading_audit_table(spark, sf001)))
+    quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
+    assert not diff(spark_rows(quarantined.select("log_partition", "log_offset", "payload", "reason")),
+                    spark_rows(churn.slot_payload_quarantine_table(spark, sf001)))
