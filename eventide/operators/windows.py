@@ -79,9 +79,13 @@ def tumbling_count(tokens: DataFrame, window_seconds: int = WINDOW_SECONDS) -> D
                           "count", "last_ts")
 
 
-def stream_time(marked: DataFrame):
-    """Highest record time of all token-bearing records, as a scalar subquery."""
-    return marked.select(F.max("record_ts")).scalar()
+def stream_time(records: DataFrame):
+    """Highest record time of all token-bearing records, as a scalar subquery.
+
+    Taken from the decoded records directly, so the subquery does not repeat
+    the clock computation.
+    """
+    return records.where(has_tokens("line")).select(F.max("record_ts")).scalar()
 
 
 def final_window_counts(counts: DataFrame, clock, grace_seconds: int = 0) -> DataFrame:
@@ -109,5 +113,5 @@ def windowed_counts_of(records: DataFrame, grace_seconds: int = 0,
     marked = mark_late(records, grace_seconds, window_seconds, block_size)
     kept = drop_late_records(marked)
     counts = tumbling_count(record_tokens(kept), window_seconds)
-    final = final_window_counts(counts, stream_time(marked), grace_seconds)
+    final = final_window_counts(counts, stream_time(records), grace_seconds)
     return {"records": records, "marked": marked, "counts": counts, "final": final}

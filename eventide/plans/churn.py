@@ -21,7 +21,7 @@ from eventide.operators.graph import connected_components
 from eventide.operators.ordered import previous_values, time_block
 from eventide.operators.slots import (
     READING_COLUMNS, READING_ORDER, decode_slot_records, occupied, quarantine, readings,
-    slot_events, state_of_events, stays, transitions,
+    state_of_events, stays, transitions,
 )
 from eventide.operators.snapshot import snapshot
 from eventide.plans.common import Run, committed

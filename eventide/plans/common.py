@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.operators.common import broadcast_if_small, top_k_per_group
 from eventide.session import output_root

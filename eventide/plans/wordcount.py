@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions.codecs import encode_long
 from eventide.functions.messages import alert_message
-from eventide.functions.text import line_tokens, token_count, utf8_bytes, window_start
+from eventide.functions.text import token_count, utf8_bytes, window_start
 from eventide.operators.windows import (
-    mark_late, record_tokens, stream_time, text_records, tumbling_count, windowed_counts,
+    mark_late, record_tokens, text_records, tumbling_count, windowed_counts,
     windowed_counts_of,
 )
 from eventide.operators.common import materialize
