@@ -10,10 +10,11 @@ is what the previous step returned for the key (``None`` at first);
 ``new_state`` must be JSON-serializable (``None`` drops the key's state).
 
 Batch form: the records are cut into event-time blocks, and the blocks are
-processed in order, each as one distributed ``cogroup(...).applyInPandas``
-over (records of the block) x (state left by the block before). A key's
-records therefore reach Python one block at a time, never its whole history
-at once, and the state between blocks is checkpointed to the shared folder.
+processed in order. Each block is one distributed pass: its records and the
+state left by the block before are hash-partitioned by key and sorted, and a
+``mapInPandas`` scan calls the user function once per key. A key's records
+therefore reach Python one block at a time, never its whole history at once,
+and the state between blocks is checkpointed to the shared folder.
 
 Streaming form: ``applyInPandasWithState`` with the state kept in Spark's
 state store; each micro-batch hands over a key's new records, sorted here.
@@ -60,40 +61,32 @@ def _combined_schema(keys: Sequence[str], key_types: dict, output_schema: T.Stru
     return T.StructType(fields)
 
 
-def stateful_transform(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn: UserFunction,
-                       output_schema: T.StructType, block=None) -> DataFrame:
-    """Batch form: run ``fn`` over each key's records in ``order``, block after block.
+def _scan_sorted(batches, keys: list[str], order: list[str], fn: UserFunction,
+                 output_schema: T.StructType):
+    """Run ``fn`` once per key over a partition sorted by key (state row first, then order).
 
-    ``block`` is a Column giving each record's step (monotone in ``order``,
-    e.g. the day of an event time); by default all records form one step.
+    Arrow batches may cut a key's rows anywhere, so the rows of the current
+    key are buffered until the key changes.
     """
-    _ship_by_value()
-    keys, order = list(keys), list(order)
-    spark = df.sparkSession
-    key_types = {k: df.schema[k].dataType for k in keys}
-    combined = _combined_schema(keys, key_types, output_schema)
-    data = df.withColumn("_step", block if block is not None else F.lit(0))
-    steps = [r[0] for r in data.select("_step").distinct().orderBy("_step").collect()]
-    state_schema = T.StructType([T.StructField(k, key_types[k]) for k in keys]
-                                + [T.StructField("_state", T.StringType())])
-    state = spark.createDataFrame([], state_schema)
-    outputs = []
-    checkpoint_dir(spark)
-
-    def step_fn(key, rows: pd.DataFrame, prior: pd.DataFrame) -> pd.DataFrame:
-        current = json.loads(prior["_state"].iloc[0]) if len(prior) else None
+    out_names = [f.name for f in output_schema.fields]
+
+    def finish(key: tuple, frames: list[pd.DataFrame]) -> pd.DataFrame:
+        frame = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        is_state = frame["_kind"] == "state"
+        stored = frame.loc[is_state, "_state"]
+        current = json.loads(stored.iloc[0]) if len(stored) and stored.iloc[0] is not None else None
+        rows = frame.loc[~is_state].drop(columns=["_kind", "_state", "_step"])
+        produced = None
         if len(rows):
             rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
-            produced, current = fn(tuple(key), rows.drop(columns=["_step"]), current)
-        else:
-            produced = None
+            produced, current = fn(key, rows, current)
         out = _as_frame(produced, output_schema).copy()
         out.insert(0, "_kind", "out")
         for i, k in enumerate(keys):
             out.insert(1 + i, f"_key_{k}", key[i])
         out["_state"] = None
         state_row = {"_kind": "state", **{f"_key_{k}": key[i] for i, k in enumerate(keys)},
-                     **{f.name: None for f in output_schema.fields},
+                     **{n: None for n in out_names},
                      "_state": None if current is None else json.dumps(current)}
         state_frame = pd.DataFrame([state_row], columns=list(out.columns))
         if out.empty:
@@ -101,10 +94,63 @@ def stateful_transform(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         return pd.concat([out, state_frame.astype(out.dtypes.to_dict(), errors="ignore")],
                          ignore_index=True)
 
+    pending, frames = None, []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        ids = list(zip(*[pdf[k].tolist() for k in keys]))
+        start = 0
+        for i in range(1, len(ids) + 1):
+            if i < len(ids) and ids[i] == ids[start]:
+                continue
+            key = ids[start]
+            if pending is not None and key != pending:
+                yield finish(pending, frames)
+                frames = []
+            pending = key
+            frames.append(pdf.iloc[start:i])
+            start = i
+    if pending is not None:
+        yield finish(pending, frames)
+
+
+def stateful_transform(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn: UserFunction,
+                       output_schema: T.StructType, block=None) -> DataFrame:
+    """Batch form: run ``fn`` over each key's records in ``order``, block after block.
+
+    ``block`` is a Column giving each record's step (monotone in ``order``,
+    e.g. the day of an event time); by default all records form one step.
+    Each step hash-partitions the step's records together with the stored
+    state by key, sorts within partitions (state first) and scans every
+    partition once with ``mapInPandas``, calling ``fn`` at each key boundary.
+    Keys must not be null.
+    """
+    _ship_by_value()
+    keys, order = list(keys), list(order)
+    spark = df.sparkSession
+    key_types = {k: df.schema[k].dataType for k in keys}
+    combined = _combined_schema(keys, key_types, output_schema)
+    data = (df.withColumn("_step", block if block is not None else F.lit(0))
+            .withColumn("_kind", F.lit("row")).withColumn("_state", F.lit(None).cast("string")))
+    steps = [r[0] for r in data.select("_step").distinct().orderBy("_step").collect()]
+    state = spark.createDataFrame([], T.StructType(
+        [T.StructField(k, key_types[k]) for k in keys] + [T.StructField("_state", T.StringType())]))
+    outputs = []
+    checkpoint_dir(spark)
+
+    def scan(batches):
+        yield from _scan_sorted(batches, keys, order, fn, output_schema)
+
     for step in steps:
         rows = data.where(F.col("_step") == F.lit(step))
-        result = (rows.groupBy(*keys).cogroup(state.groupBy(*keys))
-                  .applyInPandas(step_fn, combined)).checkpoint()
+        carried = state.select(*keys, F.lit("state").alias("_kind"), "_state")
+        for c in rows.columns:
+            if c not in carried.columns:
+                carried = carried.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
+        both = rows.unionByName(carried.select(*rows.columns))
+        result = (both.repartition(*keys)
+                  .sortWithinPartitions(*keys, F.col("_kind").desc(), *order)
+                  .mapInPandas(scan, combined)).checkpoint()
         outputs.append(result.where(F.col("_kind") == "out")
                        .select(*[f.name for f in output_schema.fields]))
         state = result.where((F.col("_kind") == "state") & F.col("_state").isNotNull()).select(
