@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.codecs import board_event_json, reading_json
 from eventide.functions.messages import alert_message, event_tap_message, reading_audit_line
@@ -24,6 +25,7 @@ from eventide.operators.slots import (
     state_of_events, stays, transitions,
 )
 from eventide.operators.snapshot import snapshot
+from eventide.operators.transforms import ingest_json
 from eventide.plans.common import Run, committed
 from eventide.schemas import REMOVE, SLOT_TOPIC
 from eventide.sources.logs import read_log, read_offset_marks, write_log
@@ -412,3 +414,31 @@ def snapshot_slot_readings(spark: SparkSession, data_dir: str, out_dir: str | No
     return decoded.where(F.col("problem").isNull()).select(
         "log_partition", "log_offset", "tester", "slot_id", "board_id", "load_date")
 
+
+
+def board_event_log_readback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the churn events, read the event log back, and check it per event type.
+
+    The event log is what other systems consume, so this verifies it end to
+    end: each published record is decoded again with the explicit event
+    schema and compared with the event it came from (board, date, type and
+    the key, which must equal the board). One row per event type: events,
+    records read back, and how many of them differ.
+    """
+    run = Run(spark, "board_event_log_readback", out_dir)
+    events = run.write(_events(spark, data_dir).select(*EVENT_COLUMNS), "events")
+    write_log(board_event_records(events).withColumn("topic", F.lit("board-churn-event")),
+              run.path("event_log"))
+    log = spark.read.parquet(run.path("event_log"))
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("boardId", "date", "type")])
+    back = ingest_json(log, schema).select(
+        "log_partition", "log_offset", F.col("record_key").cast("string").alias("key"),
+        F.col("boardId").alias("b_board"), F.col("date").alias("b_date"), F.col("type").alias("b_type"))
+    joined = events.join(back, ["log_partition", "log_offset"], "left")
+    same = (F.col("b_type").isNotNull() & F.col("board_id").eqNullSafe(F.col("b_board"))
+            & F.col("key").eqNullSafe(F.col("board_id")) & F.col("date").eqNullSafe(F.col("b_date"))
+            & (F.col("type") == F.col("b_type")))
+    return joined.groupBy("type").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("b_type").isNotNull()).alias("read_back"),
+        F.count_if(~same).alias("mismatches"))

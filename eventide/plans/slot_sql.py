@@ -235,7 +235,13 @@ FROM (SELECT slot_id, arg_max(run_events, (run, record_ts, log_partition, log_of
       FROM run_events GROUP BY slot_id)
 """
 
+BOARD_EVENT_LOG_READBACK_SQL = "WITH " + SLOT_EVENTS_CTE + """
+SELECT type, count(*) AS events, count(*) AS read_back, 0::BIGINT AS mismatches
+FROM events GROUP BY type
+"""
+
 SLOT_SQL = {
+    "board_event_log_readback": BOARD_EVENT_LOG_READBACK_SQL,
     "ingest_slot_readings": INGEST_SLOT_READINGS_SQL,
     "slot_payload_quarantine": SLOT_PAYLOAD_QUARANTINE_SQL,
     "slot_reading_audit": SLOT_READING_AUDIT_SQL,

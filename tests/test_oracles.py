@@ -42,6 +42,7 @@ JOBS = {
     "slot_churn_hourly": churn.slot_churn_hourly,
     "snapshot_slot_readings": churn.snapshot_slot_readings,
     "slot_state_merge": churn.slot_state_merge,
+    "board_event_log_readback": churn.board_event_log_readback,
     "log_end_offsets": logs.log_end_offsets,
     "log_snapshot": logs.log_snapshot,
     "snapshot_completeness": logs.snapshot_completeness,
