@@ -132,8 +132,12 @@ class WordCountStream:
         if self.mode == "running":
             self.windows.write(merged, version)
             return
-        threshold = self._emission_clock(new_clocks)
-        self._emit(merged, threshold, version)
+        # The merged windows feed both the emitted output and the next state.
+        merged = merged.persist()
+        try:
+            self._emit(merged, self._emission_clock(new_clocks), version)
+        finally:
+            merged.unpersist()
 
     def _emission_clock(self, clocks: DataFrame):
         """Lowest clock over all partitions; null while any partition has none."""
