@@ -75,3 +75,16 @@ def window_start(ts, seconds: int = WINDOW_SECONDS) -> Column:
 def window_end(ts, seconds: int = WINDOW_SECONDS) -> Column:
     """Exclusive end of the epoch-aligned tumbling window holding ``ts``."""
     return F.timestamp_micros(_window_start_micros(ts, seconds) + F.lit(seconds * 1_000_000))
+
+
+def utc_day(ts) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """Start of the UTC hour holding an instant, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.unix_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))

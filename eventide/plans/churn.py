@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.codecs import board_event_json, reading_json
 from eventide.functions.messages import alert_message, event_tap_message, reading_audit_line
-from eventide.functions.text import utf8_bytes
+from eventide.functions.text import utc_day, utc_hour, utf8_bytes
 from eventide.operators.common import materialize
 from eventide.operators.graph import connected_components
 from eventide.operators.ordered import previous_values, time_block
@@ -381,7 +381,7 @@ def slot_reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_churn_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of each type per UTC hour, with the distinct boards involved."""
     ev = _events(spark, data_dir)
-    return ev.groupBy(F.date_trunc("hour", "record_ts").alias("hour"), "type").agg(
+    return ev.groupBy(utc_hour("record_ts").alias("hour"), "type").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("board_id").alias("boards"))
 
 
@@ -390,7 +390,7 @@ def approx_distinct_boards_per_day(spark: SparkSession, data_dir: str,
     """HyperLogLog++ estimate of distinct non-empty boards per UTC day."""
     rd = readings(_slot_log(spark, data_dir))
     boards = rd.where(F.col("board_id").isNotNull() & (F.col("board_id") != ""))
-    return boards.groupBy(F.to_date("record_ts").alias("day")).agg(
+    return boards.groupBy(utc_day("record_ts").alias("day")).agg(
         F.approx_count_distinct("board_id", rsd).alias("approx_boards"))
 
 
@@ -398,7 +398,7 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     """Approximate median and 90th percentile of closed stays per day of insertion."""
     st = stays(_events(spark, data_dir)).where(F.col("dwell_us").isNotNull())
     q = F.percentile_approx("dwell_us", [0.5, 0.9], accuracy)
-    agg = st.groupBy(F.to_date("start_ts").alias("day")).agg(
+    agg = st.groupBy(utc_day("start_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("stays"), q.alias("q"))
     return agg.select("day", "stays", F.col("q")[0].cast("long").alias("p50_us"),
                       F.col("q")[1].cast("long").alias("p90_us"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.codecs import count_value_problem, decode_long
 from eventide.functions.messages import alert_message, rule_violation_message
-from eventide.functions.text import utf8, utf8_bytes, window_start
+from eventide.functions.text import utc_hour, utf8, utf8_bytes, window_start
 from eventide.operators.transforms import threshold_filter
 from eventide.plans.common import Run
 from eventide.plans.wordcount import ALERT_LIMIT, windowed_word_count_table
@@ -127,7 +127,7 @@ def count_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     diffs = count_log_reconcile(spark, data_dir)
     gap = F.abs(F.coalesce("published_count", F.lit(0)) - F.coalesce("computed_count", F.lit(0)))
-    return diffs.groupBy(F.date_trunc("hour", "window_start").alias("hour")).agg(
+    return diffs.groupBy(utc_hour("window_start").alias("hour")).agg(
         F.count_if(F.col("computed_count").isNull()).alias("only_published"),
         F.count_if(F.col("published_count").isNull()).alias("only_computed"),
         F.count_if(F.col("published_count").isNotNull() & F.col("computed_count").isNotNull())

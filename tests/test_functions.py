@@ -142,3 +142,17 @@ def test_messages(spark):
                    "Alert triggered for board: null; Moved 256times"]
     line = spark.range(1).select(reading_audit_line(F.lit("t"), F.lit("s"), F.lit(None), F.lit("d"))).first()[0]
     assert line == " val: SlotData(tester=t, slotId=s, boardId=null, loadDate=d)"
+
+
+def test_utc_day_and_hour_ignore_session_zone(spark):
+    from eventide.functions.text import utc_day, utc_hour
+    ts = dt.datetime(2026, 3, 2, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        row = df.select(utc_day("ts").alias("d"), F.unix_seconds(utc_hour("ts")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.d == dt.date(2026, 3, 2)
+    assert row.h == int(dt.datetime(2026, 3, 2, 23, tzinfo=dt.timezone.utc).timestamp())
