@@ -82,9 +82,16 @@ def test_churn_stream_equals_batch_across_restart(spark, sf001, scratch):
         "board_id", "date", "type", "log_partition", "log_offset")
     got = job.events().select("board_id", "date", "type", "log_partition", "log_offset")
     assert not diff(spark_rows(got), spark_rows(expected))
-    moves = churn.board_move_alerts_table(spark, sf001).select("board_id")
-    assert sorted(r.board_id for r in job.move_alerts().collect()) == sorted(
-        r.board_id for r in moves.collect())
+    # Brute force: each board's insertions in reading order; the fifth one raises the alert.
+    inserts = {}
+    for r in sorted(churn.slot_transitions(spark, sf001).where(
+            "type <> 'REMOVE' AND board_id IS NOT NULL").collect(),
+            key=lambda r: (r.record_ts, r.log_partition, r.log_offset)):
+        inserts.setdefault(r.board_id, []).append(r.date)
+    expected = {b: d[4] for b, d in inserts.items() if len(d) >= 5}
+    got = {r.board_id: (r.date, r.message) for r in job.move_alerts().collect()}
+    assert {b: d for b, (d, _) in got.items()} == expected
+    assert all(m == f"Alert triggered for board: {b}; Moved 5times" for b, (_, m) in got.items())
 
 
 def test_log_copy_and_count_alert_streams(spark, sf001, scratch):
