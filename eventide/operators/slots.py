@@ -19,14 +19,16 @@ So a direct change from ``A`` to ``B`` is invisible and ``A`` stays stored.
 
 Batch form without any Python: an event happens exactly where the occupied
 flag differs from the previous reading's (a first reading counts as after an
-empty one), and a REMOVE names the board of the event before it. Both "previous"
-lookups use :func:`eventide.operators.ordered.previous_values`, which cuts each
-slot's history into time blocks so a hot slot is processed by many tasks.
+empty one), and a REMOVE names the board of the last insertion before it.
+Each slot's history is cut into time blocks, so a hot slot is processed by
+many tasks: running values inside a block come from window functions, and a
+small per-block summary carries what came before each block. The rows are
+shuffled once, on (slot, block).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.codecs import reading_fields, reading_problem
@@ -108,21 +110,69 @@ def transitions(readings_df: DataFrame, keys: list[str] | None = None,
             if c not in state_rows.columns:
                 state_rows = state_rows.withColumn(c, F.lit(None).cast(readings_df.schema[c].dataType))
         rows = rows.unionByName(state_rows.select(*rows.columns))
-    sort = ["_run", *order]
-    with_prev = previous_values(rows, keys, sort, "_block", ["_occ"], prefix="prev",
-                                has_prev="_has_prev")
-    changes = with_prev.where(F.col("_state")
-                              | (F.col("_occ") != F.coalesce(F.col("prev_occ"), F.lit(False))))
-    with_last = previous_values(changes.drop("prev_occ", "_has_prev"), keys, sort,
-                                "_block", ["board_id"], prefix="last_",
-                                has_prev="_has_event")
-    return with_last.where(~F.col("_state")).select(
+    return _events_single_pass(rows, keys, ["_run", *order], cols)
+
+
+def _events_single_pass(rows: DataFrame, keys: list[str], order: list[str],
+                        cols: list[str]) -> DataFrame:
+    """Events from ordered rows with one shuffle of the rows, on (keys, block).
+
+    Within each (key, block) window the previous reading's occupancy and the
+    last insertion so far are running values. A small summary per block,
+    aggregated on the already partitioned rows, gives each block what came
+    before it: the occupancy of the previous block's last row, the board of
+    the last insertion and whether any event happened yet.
+    """
+    w = Window.partitionBy(*keys, "_block").orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    ordering = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
+    staged = rows.select("*", F.lag("_occ").over(w).alias("_lag_occ"),
+                         (F.row_number().over(w) == 1).alias("_first"))
+    local_change = ~F.col("_first") & (F.col("_occ") != F.col("_lag_occ"))
+    summary = staged.groupBy(*keys, "_block").agg(
+        F.min(F.struct(ordering.alias("o"), F.col("_occ").alias("occ"),
+                       F.col("_state").alias("state"),
+                       F.struct(F.col("board_id").alias("b")).alias("board"))).alias("first"),
+        F.max(F.struct(ordering.alias("o"), F.col("_occ").alias("occ"))).alias("last"),
+        F.max(local_change.cast("int")).alias("local_change"),
+        F.max(F.when(local_change & F.col("_occ"),
+                     F.struct(ordering.alias("o"), F.struct(F.col("board_id").alias("b"))
+                              .alias("board")))).alias("local_insert"))
+    wb = Window.partitionBy(*keys).orderBy("_block")
+    prior = wb.rowsBetween(Window.unboundedPreceding, -1)
+    carry_occ = F.lag(F.col("last.occ")).over(wb)
+    first_kept = F.col("first.state") | (F.col("first.occ") != F.coalesce(carry_occ, F.lit(False)))
+    carried = summary.select(
+        *keys, "_block", carry_occ.alias("_carry_occ"),
+        first_kept.alias("_first_kept"), "local_change", "local_insert", "first")
+    block_insert = F.coalesce(F.col("local_insert.board"),
+                              F.when(F.col("_first_kept") & F.col("first.occ"), F.col("first.board")))
+    block_kept = F.col("_first_kept") | (F.col("local_change") == 1)
+    carried = carried.select(
+        *[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)], F.col("_block").alias("_cblk"),
+        "_carry_occ",
+        F.last(block_insert, ignorenulls=True).over(prior).alias("_carry_insert"),
+        F.max(block_kept.cast("int")).over(prior).alias("_carry_kept"))
+    cond = F.col("_block") == F.col("_cblk")
+    for i, k in enumerate(keys):
+        cond = cond & (F.col(k) == F.col(f"_ck{i}"))
+    joined = staged.join(carried, cond, "left")
+    prev_occ = F.when(F.col("_first"), F.col("_carry_occ")).otherwise(F.col("_lag_occ"))
+    kept = F.col("_state") | (F.col("_occ") != F.coalesce(prev_occ, F.lit(False)))
+    flagged = joined.select("*", kept.alias("_kept"))
+    insert = F.when(F.col("_kept") & F.col("_occ"), F.struct(F.col("board_id").alias("b")))
+    marked = flagged.select(
+        "*",
+        F.last(insert, ignorenulls=True).over(before).alias("_in_insert"),
+        F.max(F.col("_kept").cast("int")).over(before).alias("_in_kept"))
+    any_before = (F.coalesce(F.col("_in_kept"), F.lit(0)) == 1) | \
+        (F.coalesce(F.col("_carry_kept"), F.lit(0)) == 1)
+    stored = F.coalesce(F.col("_in_insert"), F.col("_carry_insert"))
+    return marked.where(F.col("_kept") & ~F.col("_state")).select(
         *[F.col(c) for c in cols],
-        F.when(~F.col("_occ"), F.lit(REMOVE))
-         .when(F.col("_has_event"), F.lit(ADD))
+        F.when(~F.col("_occ"), F.lit(REMOVE)).when(any_before, F.lit(ADD))
          .otherwise(F.lit(INIT)).alias("type"),
-        F.when(~F.col("_occ"), F.col("last_board_id")).otherwise(F.col("board_id"))
-         .alias("event_board"),
+        F.when(~F.col("_occ"), stored["b"]).otherwise(F.col("board_id")).alias("event_board"),
     )
 
 
