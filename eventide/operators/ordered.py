@@ -101,7 +101,9 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence,
     order_struct = F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}")
                               for i, c in enumerate(order)])
     last = F.max_by(packed, order_struct) if not descending else F.min_by(packed, order_struct)
-    summary = data.groupBy(*keys, blk).agg(last.alias("_last"))
+    # Aggregated from the windowed rows, which are already partitioned by
+    # (key, block): the summary needs no shuffle of its own.
+    summary = inner.groupBy(*keys, blk).agg(last.alias("_last"))
     w_blocks = Window.partitionBy(*keys).orderBy(F.col(blk).desc() if descending else F.col(blk).asc())
     carry = summary.select(*[F.col(k) for k in keys], F.col(blk),
                            F.lag("_last").over(w_blocks).alias("_carry"))
@@ -127,7 +129,7 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence,
     w_in = (Window.partitionBy(*keys, blk).orderBy(*_sort_cols(order, False))
             .rowsBetween(Window.unboundedPreceding, -1))
     inner = data.select("*", F.max(value).over(w_in).alias("_in_block"))
-    summary = data.groupBy(*keys, blk).agg(F.max(value).alias("_block_max"))
+    summary = inner.groupBy(*keys, blk).agg(F.max(value).alias("_block_max"))
     w_blocks = (Window.partitionBy(*keys).orderBy(blk)
                 .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(*[F.col(k) for k in keys], F.col(blk),
