@@ -43,14 +43,14 @@ def _slot_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, data_dir, "slot_log")
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialized_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded readings, materialized once for plans that read them in several branches."""
     return materialize(readings(_slot_log(spark, data_dir)))
 
 
 def _events(spark: SparkSession, data_dir: str, rd: DataFrame | None = None) -> DataFrame:
     """Churn events, materialized once: most slot analytics read them more than once."""
-    rd = rd if rd is not None else _readings(spark, data_dir)
+    rd = rd if rd is not None else materialized_readings(spark, data_dir)
     return materialize(slot_events_of(rd))
 
 
@@ -252,7 +252,7 @@ def board_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per slot: readings, insertions, removals, occupied time and last reading time."""
-    rd = _readings(spark, data_dir)
+    rd = materialized_readings(spark, data_dir)
     per_slot = rd.groupBy("slot_id").agg(F.count(F.lit(1)).alias("readings"),
                                          F.max("record_ts").alias("last_ts"))
     events = _events(spark, data_dir, rd)
@@ -332,7 +332,7 @@ def busiest_slots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def tester_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tester text: readings, distinct slots, events caused and removals among them."""
-    rd = _readings(spark, data_dir)
+    rd = materialized_readings(spark, data_dir)
     per_tester = rd.groupBy("tester").agg(F.count(F.lit(1)).alias("readings"),
                                           F.count_distinct("slot_id").alias("slots"))
     ev = _events(spark, data_dir, rd).groupBy(F.col("tester").alias("ev_tester")).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.slots import READING_ORDER
 from eventide.operators.stateful import SLOT_EVENT_SCHEMA, slot_machine, stateful_transform
-from eventide.plans.churn import _readings
+from eventide.plans.churn import materialized_readings
 from eventide.plans.common import Run
 from eventide.schemas import ENVELOPE, TOPIC_TABLES
 from eventide.sources.logs import read_log
@@ -95,7 +95,7 @@ def stateful_transform_slots(spark: SparkSession, data_dir: str, block_days: int
     Readings are processed per slot in reading order, one day of event time
     per step, with the per-slot state carried between steps.
     """
-    rd = _readings(spark, data_dir)
+    rd = materialized_readings(spark, data_dir)
     block = F.floor(F.unix_seconds("record_ts") / F.lit(86400 * block_days))
     return stateful_transform(rd, ["slot_id"], READING_ORDER, slot_machine, SLOT_EVENT_SCHEMA,
                               block=block)
