@@ -49,6 +49,12 @@ EVENTS = T.StructType([
     T.StructField("log_offset", T.LongType()), T.StructField("slot_id", T.StringType()),
     T.StructField("record_ts", T.TimestampType()),
 ])
+LAST_SEEN = T.StructType([
+    T.StructField("slot_id", T.StringType()),
+    T.StructField("last", T.StructType([
+        T.StructField("record_ts", T.TimestampType()), T.StructField("log_partition", T.IntegerType()),
+        T.StructField("log_offset", T.LongType())])),
+])
 MOVE_ALERTS = T.StructType([
     T.StructField("board_id", T.StringType()), T.StructField("date", T.StringType()),
     T.StructField("message", T.StringType()),
@@ -64,6 +70,7 @@ class ChurnStream:
         self.move_limit = move_limit
         self.state = VersionedTable(spark, f"{root}/state/slots", SLOT_STATE)
         self.boards = VersionedTable(spark, f"{root}/state/boards", BOARD_COUNTS)
+        self.last_seen = VersionedTable(spark, f"{root}/state/last_seen", LAST_SEEN)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -84,6 +91,7 @@ class ChurnStream:
         quarantine(decoded).write.mode("overwrite").parquet(
             batch_output(self.root, "quarantine", version))
         readings = decoded.where(F.col("problem").isNull()).select(*READING_COLUMNS)
+        self._track_order(readings, version)
 
         ev = transitions(readings, initial_state=state.select("slot_id", "stored_board",
                                                                "stored_occupied"))
@@ -113,6 +121,26 @@ class ChurnStream:
         self.state.write(kept.unionByName(changed), version)
         self._move_alerts(events, boards, version)
 
+    def _track_order(self, readings: DataFrame, version: float) -> None:
+        """Report readings placed before a slot's latest already-processed reading.
+
+        Such a reading arrived in a later micro-batch than a reading stamped
+        after it; it is applied after the stored state (consumer order), so the
+        slot's events can differ from a batch run over all readings. Writes
+        ``out_of_order`` and keeps each slot's latest reading position.
+        """
+        last_seen = self.last_seen.read_before(version)
+        position = F.struct(*[F.col(c) for c in READING_ORDER])
+        behind = (readings.join(last_seen, "slot_id", "inner")
+                  .where(position < F.col("last"))
+                  .select("slot_id", "log_partition", "log_offset", "record_ts",
+                          F.col("last.record_ts").alias("latest_seen_ts")))
+        behind.write.mode("overwrite").parquet(batch_output(self.root, "out_of_order", version))
+        batch_last = readings.groupBy("slot_id").agg(F.max(position).alias("b_last"))
+        merged = (last_seen.join(batch_last, "slot_id", "full_outer")
+                  .select("slot_id", F.greatest("last", "b_last").alias("last")))
+        self.last_seen.write(merged, version)
+
     def _move_alerts(self, events: DataFrame, boards: DataFrame, version: float) -> None:
         inserts = events.where((F.col("type") != REMOVE) & F.col("board_id").isNotNull())
         w = Window.partitionBy("board_id").orderBy(*READING_ORDER)

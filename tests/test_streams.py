@@ -82,6 +82,8 @@ def test_churn_stream_equals_batch_across_restart(spark, sf001, scratch):
         "board_id", "date", "type", "log_partition", "log_offset")
     got = job.events().select("board_id", "date", "type", "log_partition", "log_offset")
     assert not diff(spark_rows(got), spark_rows(expected))
+    # Files were split by record time, so no slot's reading arrives behind a later one.
+    assert spark.read.parquet(os.path.join(root, "out_of_order")).count() == 0
     # Brute force: each board's insertions in reading order; the fifth one raises the alert.
     inserts = {}
     for r in sorted(churn.slot_transitions(spark, sf001).where(
@@ -127,3 +129,28 @@ def test_slot_audit_stream_equals_batch(spark, sf001, scratch):
     quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
     assert not diff(spark_rows(quarantined.select("log_partition", "log_offset", "payload", "reason")),
                     spark_rows(churn.slot_payload_quarantine_table(spark, sf001)))
+
+
+def test_churn_stream_reports_out_of_order_arrivals(spark, scratch):
+    import datetime as dt
+    import pandas as pd
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def reading(offset, seconds, board):
+        # Made-up slot readings for one slot.
+        payload = ('{"tester":"t","slotId":"s1","boardId":"%s","loadDate":"d%d"}' % (board, offset)).encode()
+        return {"topic": "slot-data", "log_partition": 0, "log_offset": offset,
+                "record_ts": pd.Timestamp(base + dt.timedelta(seconds=seconds)),
+                "record_key": b"s1", "payload": payload}
+
+    frame = pd.DataFrame([reading(0, 0, "A"), reading(1, 20, ""), reading(2, 10, "A")])
+    frame["log_partition"] = frame["log_partition"].astype("int32")
+    frame["part"] = [0, 0, 1]
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "churn")
+    frame["record_ts"] = frame["record_ts"].dt.tz_convert(None)
+    _write_files(frame, landing, [0, 1])
+    job = run_churn_stream(spark, table_stream(spark, landing, max_files_per_trigger=1), root)
+    late = spark.read.parquet(os.path.join(root, "out_of_order")).collect()
+    assert [(r.slot_id, r.log_offset) for r in late] == [("s1", 2)]
+    assert sorted((r.type, r.board_id) for r in job.events().collect()) == [
+        ("ADD", "A"), ("INIT", "A"), ("REMOVE", "A")]
