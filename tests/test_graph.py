@@ -38,3 +38,11 @@ def test_components_match_union_find(spark):
     node_df = spark.createDataFrame([(n,) for n in nodes], "slot string")
     got = {r.slot: r.label for r in connected_components(edge_df, node_df, "slot", "board").collect()}
     assert got == union_find(nodes, edges)
+
+
+def test_a_chain_of_thousands_of_nodes_is_one_component(spark):
+    links = spark.range(5000).selectExpr("id AS slot", "id AS board").union(
+        spark.range(5000).selectExpr("id + 1 AS slot", "id AS board"))
+    labels = connected_components(links, links.select("slot"), "slot", "board")
+    assert labels.count() == 5001
+    assert [r.label for r in labels.select("label").distinct().collect()] == [0]
