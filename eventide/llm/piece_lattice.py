@@ -30,7 +30,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 4
 SPACE, SPACE_MARK = 32, "▁"
 #: Words whose N best segmentations a worker remembers.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 40_000
+#: Text whose lattices are in memory at once.
+LATTICE_BYTES = 1 << 20
 _FILTER_BITS = 22
 _CHANGE = pa.struct([("piece", pa.int32()), ("pieces", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("loss", pa.float64()), ("changes", pa.list_(_CHANGE))]))
@@ -259,7 +261,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n: int = N_BEST) -> D
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(batch, "text"):
+            for part in row_slices(batch, "text", max_bytes=LATTICE_BYTES):
                 columns = _encode(part.column("text"), shared.value, n)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *columns], [*part.schema.names, "ids", "score", "alternatives"])

@@ -142,7 +142,7 @@ class WordMemory:
     them. The memory starts anew once it holds more than ``limit`` words.
     """
 
-    def __init__(self, limit: int = 1_000_000) -> None:
+    def __init__(self, limit: int = 700_000) -> None:
         self.limit = limit
         self.words = pa.array([], pa.large_string())
         self.columns: list[np.ndarray] = []

@@ -231,14 +231,16 @@ def _encoder(shared) -> TextEncoder:
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in batch.to_pylist() if batch.num_rows else []:
-            sizes = np.asarray(block["sizes"], np.int64)
+        for i in range(batch.num_rows):
+            block = {name: np.asarray(column[i].values) if pa.types.is_list(column.type) else column[i].as_py()
+                     for name, column in zip(batch.schema.names, batch.columns)}
+            sizes = block["sizes"].astype(np.int64)
             ends = np.cumsum(sizes)
-            ids = read_ids(block, 0, int(ends[-1])).astype("<u4").tobytes()
-            sums = [zlib.crc32(ids[4 * (e - n):4 * e]) for e, n in zip(ends, sizes)]
+            ids = memoryview(read_ids(block, 0, int(ends[-1])).astype("<u4").tobytes())
+            sums = [zlib.crc32(ids[4 * (e - n):4 * e]) for e, n in zip(ends.tolist(), sizes.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block[c]] * len(sizes), pa.int32()) for c in ("partition", "block")]
-                + [pa.array(block["doc_ids"], pa.int64()), pa.array(ends - sizes), pa.array(sizes),
+                + [batch.column("doc_ids")[i].values, pa.array(ends - sizes), pa.array(sizes),
                    pa.array(sums, pa.int64())],
                 ["partition", "block", "doc_id", "at", "n_tokens", "ids_crc32"])
 
