@@ -22,11 +22,11 @@ def utf8_bytes(col) -> Column:
 def lowercase_text(line) -> Column:
     """Lower-case a whole line with the Unicode default full case mapping.
 
-    Spark's ``lower`` is locale independent and context aware: a dotted
-    capital I becomes ``i`` followed by U+0307 and a word-final capital sigma
-    becomes a final small sigma.
+    The Unicode collation makes ``lower`` independent of the machine's locale, and
+    it is context aware: a dotted capital I becomes ``i`` followed by U+0307 and
+    a word-final capital sigma becomes a final small sigma.
     """
-    return F.lower(line)
+    return F.collate(F.lower(F.collate(line, "UNICODE")), "UTF8_BINARY")
 
 
 def split_words(line) -> Column:

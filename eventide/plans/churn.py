@@ -27,7 +27,7 @@ from eventide.operators.slots import (
 from eventide.operators.snapshot import snapshot
 from eventide.operators.transforms import ingest_json
 from eventide.plans.common import Run, committed
-from eventide.schemas import REMOVE, SLOT_TOPIC
+from eventide.schemas import EVENT_TOPIC, MOVE_ALERT_TOPIC, REMOVE, SLOT_TOPIC
 from eventide.sources.logs import read_log, read_offset_marks, write_log
 
 #: Insertions of one board at or above which a board-move alert fires.
@@ -102,10 +102,10 @@ def slot_reading_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     return run.write(decoded.select("log_partition", "log_offset", line.alias("line")), "audit")
 
 
-def republish_slot_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings re-encoded as canonical JSON records keyed by slot id."""
+def republish_slot_readings_table(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """Readings re-encoded as canonical JSON records keyed by slot id, with columns to ``keep``."""
     rd = readings(_slot_log(spark, data_dir))
-    return rd.select("log_partition", "log_offset", utf8_bytes("slot_id").alias("record_key"),
+    return rd.select(*keep, "log_partition", "log_offset", utf8_bytes("slot_id").alias("record_key"),
                      utf8_bytes(reading_json("tester", "slot_id", "board_id", "load_date"))
                      .alias("payload"))
 
@@ -113,9 +113,9 @@ def republish_slot_readings_table(spark: SparkSession, data_dir: str) -> DataFra
 def republish_slot_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write canonical reading records in the log envelope."""
     run = Run(spark, "republish_slot_readings", out_dir)
-    result = run.write(republish_slot_readings_table(spark, data_dir), "result")
-    write_log(result.withColumn("topic", F.lit(SLOT_TOPIC)), run.path("slot_log"))
-    return result
+    result = run.write(republish_slot_readings_table(spark, data_dir, "record_ts"), "result")
+    write_log(result, run.path("slot_log"), topic=SLOT_TOPIC)
+    return result.drop("record_ts")
 
 
 # ---------------------------------------------------------------------------
@@ -127,9 +127,9 @@ def slot_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(spark, data_dir).select(*EVENT_COLUMNS)
 
 
-def board_event_records(events: DataFrame) -> DataFrame:
-    """Events as JSON records keyed by board (null board: null key)."""
-    return events.select("log_partition", "log_offset",
+def board_event_records(events: DataFrame, *keep: str) -> DataFrame:
+    """Events as JSON records keyed by board (null board: null key), with columns to ``keep``."""
+    return events.select(*keep, "log_partition", "log_offset",
                          utf8_bytes("board_id").alias("record_key"),
                          utf8_bytes(board_event_json("board_id", "date", "type")).alias("payload"))
 
@@ -145,7 +145,7 @@ def board_churn(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     run.write(quarantine(decoded), "quarantine")
     rd = decoded.where(F.col("problem").isNull()).select(*READING_COLUMNS)
     events = run.write(slot_events_of(materialize(rd)), "events")
-    write_log(board_event_records(events).withColumn("topic", F.lit("board-churn-event")),
+    write_log(board_event_records(events, "record_ts").withColumn("topic", F.lit(EVENT_TOPIC)),
               run.path("event_log"))
     run.write(events.select("log_partition", "log_offset",
                             event_tap_message("board_id", "type").alias("line")), "event_report")
@@ -169,9 +169,9 @@ def board_event_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def board_event_json_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish churn events as JSON records in the envelope to an event log folder."""
     run = Run(spark, "board_event_json", out_dir)
-    result = run.write(board_event_json_table(spark, data_dir), "result")
-    write_log(result.withColumn("topic", F.lit("board-churn-event")), run.path("event_log"))
-    return result
+    result = run.write(board_event_records(_events(spark, data_dir), "record_ts"), "result")
+    write_log(result, run.path("event_log"), topic=EVENT_TOPIC)
+    return result.drop("record_ts")
 
 
 # ---------------------------------------------------------------------------
@@ -290,7 +290,8 @@ def board_move_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
     run = Run(spark, "board_move_alerts", out_dir)
     result = run.write(board_move_alerts_table(spark, data_dir), "result")
     write_log(result.select(utf8_bytes("board_id").alias("record_key"),
-                            utf8_bytes("message").alias("payload")), run.path("alert_log"))
+                            utf8_bytes("message").alias("payload")), run.path("alert_log"),
+              topic=MOVE_ALERT_TOPIC)
     return result
 
 
@@ -427,7 +428,7 @@ def board_event_log_readback(spark: SparkSession, data_dir: str, out_dir: str |
     """
     run = Run(spark, "board_event_log_readback", out_dir)
     events = run.write(_events(spark, data_dir).select(*EVENT_COLUMNS), "events")
-    write_log(board_event_records(events).withColumn("topic", F.lit("board-churn-event")),
+    write_log(board_event_records(events, "record_ts").withColumn("topic", F.lit(EVENT_TOPIC)),
               run.path("event_log"))
     log = spark.read.parquet(run.path("event_log"))
     schema = T.StructType([T.StructField(n, T.StringType()) for n in ("boardId", "date", "type")])

@@ -11,7 +11,8 @@ from eventide.functions.text import utc_hour, utf8, utf8_bytes, window_start
 from eventide.operators.transforms import threshold_filter
 from eventide.plans.common import Run
 from eventide.plans.wordcount import ALERT_LIMIT, windowed_word_count_table
-from eventide.sources.logs import distinct_records, read_log
+from eventide.schemas import ALERT_TOPIC
+from eventide.sources.logs import distinct_records, read_log, write_log
 
 
 def _count_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +70,9 @@ def word_count_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
     records = _count_records(spark, data_dir)
     run.write(count_quarantine(records), "quarantine")
     alerts = run.write(alerts_of_counts(decode_counts(records)), "alerts")
-    run.write(alerts.select(utf8_bytes("word").alias("record_key"),
-                            utf8_bytes("message").alias("payload")), "alert_log")
+    write_log(alerts.select(utf8_bytes("word").alias("record_key"),
+                            utf8_bytes("message").alias("payload")), run.path("alert_log"),
+              topic=ALERT_TOPIC)
     run.write(alerts.select("log_partition", "log_offset",
                             rule_violation_message("word", "count").alias("line")), "report")
     return alerts

@@ -18,8 +18,8 @@ from eventide.plans.common import Run
 from eventide.schemas import ENVELOPE, TOPIC_TABLES
 from eventide.sources.logs import read_log
 from eventide.streaming.churn import run_churn_stream
-from eventide.streaming.common import table_stream
-from eventide.streaming.logs import copy_log_stream, count_alert_stream, read_copied_log
+from eventide.streaming.common import read_outputs, table_stream
+from eventide.streaming.logs import COUNT_ALERTS, copy_log_stream, count_alert_stream, read_copied_log
 from eventide.streaming.wordcount import log_partitions, run_word_count_stream
 
 
@@ -58,8 +58,7 @@ def word_count_alerts_stream(spark: SparkSession, data_dir: str,
     """Streaming alert job over the published count log."""
     run = Run(spark, "word_count_alerts_stream", out_dir)
     count_alert_stream(table_stream(spark, data_dir, "count_log"), run.root)
-    return spark.read.parquet(run.path("alerts")).select(
-        "log_partition", "log_offset", "word", "count", "message")
+    return read_outputs(spark, run.root, "alerts", COUNT_ALERTS)
 
 
 def board_churn_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

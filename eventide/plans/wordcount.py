@@ -21,7 +21,7 @@ from eventide.operators.windows import (
 from eventide.operators.common import materialize
 from eventide.operators.transforms import publish_counts, threshold_filter
 from eventide.plans.common import Run, one_row, top_k_per_group
-from eventide.schemas import COUNT_TOPIC
+from eventide.schemas import ALERT_TOPIC, COUNT_TOPIC
 from eventide.sources.logs import read_log, write_log
 
 #: Alert threshold: a final window count at or above it raises an alert.
@@ -45,8 +45,10 @@ def line_tokens_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classic word count over the whole log: tokens and records per word."""
-    tokens = record_tokens(text_records(_lines(spark, data_dir)))
-    per_record = tokens.groupBy("word", "log_partition", "log_offset").agg(F.count(F.lit(1)).alias("n"))
+    tokens = record_tokens(text_records(_lines(spark, data_dir)),
+                           keep=["topic", "log_partition", "log_offset"])
+    # All parts of the record id, so that records need not move again after their copies are dropped.
+    per_record = tokens.groupBy("word", "topic", "log_partition", "log_offset").agg(F.count(F.lit(1)).alias("n"))
     return per_record.groupBy("word").agg(F.sum("n").alias("tokens"),
                                            F.count(F.lit(1)).alias("records"))
 
@@ -111,7 +113,8 @@ def text_to_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     run = Run(spark, "text_to_alerts", out_dir)
     result = run.write(text_to_alerts_table(spark, data_dir), "result")
     write_log(result.select(utf8_bytes("word").alias("record_key"),
-                            utf8_bytes("message").alias("payload")), run.path("alert_log"))
+                            utf8_bytes("message").alias("payload")), run.path("alert_log"),
+              topic=ALERT_TOPIC)
     return result
 
 

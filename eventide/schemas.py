@@ -38,4 +38,7 @@ INIT, ADD, REMOVE = "INIT", "ADD", "REMOVE"
 SLOT_TOPIC = "slot-data"
 LINE_TOPIC = "wc-input"
 COUNT_TOPIC = "wc-output"
+ALERT_TOPIC = "wc-alert"
+EVENT_TOPIC = "board-churn-event"
+MOVE_ALERT_TOPIC = "board-move-alert"
 TOPIC_TABLES = {SLOT_TOPIC: "slot_log", LINE_TOPIC: "line_log", COUNT_TOPIC: "count_log"}

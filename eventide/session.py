@@ -8,7 +8,6 @@ in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,18 +42,14 @@ def build_session(app_name: str = "eventide", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required: jobs must not fall back to a folder
-    that only one machine can see. A local-mode session (one machine) without
-    the setting gets a fresh folder of its own, remembered for the session.
+    Without the setting, a folder under the session's warehouse is used, which a
+    cluster shares as well; it is remembered for the session.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-        configured = tempfile.mkdtemp(prefix="eventide-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
         spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)

@@ -56,37 +56,45 @@ def distinct_records(log: DataFrame, copies_col: str | None = None) -> DataFrame
     return log.groupBy(*RECORD_ID).agg(*aggs)
 
 
-def read_log_stream(spark: SparkSession, folder: str, glob: str | None = None,
+def read_log_stream(spark: SparkSession, path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a log folder as an unbounded stream, from its earliest file.
+    """Read a log folder (or a glob of files and folders) as an unbounded stream, earliest file first.
 
     The envelope schema is explicit, as streaming file sources require. Kafka
     deployments would use ``format("kafka")`` with ``startingOffsets=earliest``
     and rename key/value/partition/offset/timestamp to the envelope columns.
     """
     reader = spark.readStream.schema(ENVELOPE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def write_log(records: DataFrame, path: str, mode: str = "append",
-              partition_by: list[str] | None = None) -> None:
-    """Append envelope records to a log folder another job can read.
+def as_log(records: DataFrame, topic: str | None = None, batch=0) -> DataFrame:
+    """Published records in the full envelope, so that any job can read them as a log.
 
-    Columns missing from ``records`` (for instance offsets, which a broker
-    would assign) are written as nulls so every log folder has one schema.
+    Records without a position get one: the writing task is the partition and the
+    record's number within it the offset (offsets may have gaps). Streams pass their
+    ``batch`` so that later micro-batches continue at higher offsets. Records without
+    a creation time are stamped when they are published.
     """
-    cols = []
-    for field in ENVELOPE.fields:
-        if field.name in records.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    has = records.columns
+    number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    missing = {"topic": F.lit(topic), "log_partition": F.spark_partition_id(),
+               "log_offset": F.lit(int(batch) << 33) + number, "record_ts": F.current_timestamp()}
+    if topic:
+        has = [c for c in has if c != "topic"]
+    return records.select(*[
+        (F.col(f.name) if f.name in has else missing.get(f.name, F.lit(None)))
+        .cast(f.dataType).alias(f.name) for f in ENVELOPE.fields],
+        *[c for c in records.columns if c not in ENVELOPE_COLUMNS])
+
+
+def write_log(records: DataFrame, path: str, mode: str = "append",
+              partition_by: list[str] | None = None, topic: str | None = None) -> None:
+    """Append records to a log folder another job can read; see :func:`as_log`."""
     extra = [c for c in (partition_by or []) if c not in ENVELOPE_COLUMNS]
-    writer = records.select(*cols, *extra).write.mode(mode)
+    writer = as_log(records, topic).select(*ENVELOPE_COLUMNS, *extra).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

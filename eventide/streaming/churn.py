@@ -28,7 +28,8 @@ from eventide.functions.text import utf8_bytes
 from eventide.operators.slots import (
     READING_COLUMNS, READING_ORDER, decode_slot_records, quarantine, transitions,
 )
-from eventide.schemas import RECORD_ID, REMOVE
+from eventide.schemas import EVENT_TOPIC, MOVE_ALERT_TOPIC, RECORD_ID, REMOVE
+from eventide.sources.logs import as_log
 from eventide.streaming.common import (
     VersionedTable, batch_output, read_outputs, run_until_caught_up,
 )
@@ -101,9 +102,9 @@ class ChurnStream:
         events_path = batch_output(self.root, "events", version)
         events.write.mode("overwrite").parquet(events_path)
         events = spark.read.parquet(events_path)
-        events.select(utf8_bytes("board_id").alias("record_key"),
-                      utf8_bytes(board_event_json("board_id", "date", "type")).alias("payload"),
-                      "log_partition", "log_offset") \
+        as_log(events.select(utf8_bytes("board_id").alias("record_key"),
+                             utf8_bytes(board_event_json("board_id", "date", "type")).alias("payload"),
+                             "log_partition", "log_offset", "record_ts"), EVENT_TOPIC) \
             .write.mode("overwrite").parquet(batch_output(self.root, "event_log", version))
 
         order = F.struct(*[F.col(c) for c in READING_ORDER])
@@ -151,8 +152,8 @@ class ChurnStream:
         alerts = numbered.where(F.col("n") == self.move_limit).select(
             "board_id", "date", alert_message("board_id", F.lit(self.move_limit)).alias("message"))
         alerts.write.mode("overwrite").parquet(batch_output(self.root, "move_alerts", version))
-        alerts.select(utf8_bytes("board_id").alias("record_key"),
-                      utf8_bytes("message").alias("payload")) \
+        as_log(alerts.select(utf8_bytes("board_id").alias("record_key"),
+                             utf8_bytes("message").alias("payload")), MOVE_ALERT_TOPIC, version) \
             .write.mode("overwrite").parquet(batch_output(self.root, "alert_log", version))
         added = inserts.groupBy("board_id").agg(F.count(F.lit(1)).alias("added"))
         totals = (boards.join(added, "board_id", "full_outer")

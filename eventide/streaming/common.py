@@ -22,9 +22,12 @@ from eventide.sources.logs import read_log_stream
 
 def table_stream(spark: SparkSession, folder: str, table: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a log folder (or the files ``<table>.parquet`` in it) from the earliest file."""
-    glob = f"{table}.parquet" if table else None
-    return read_log_stream(spark, folder, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    """Stream a log folder, or the table ``<table>.parquet`` in it, from the earliest file.
+
+    A table is one file or a folder of part files; the pattern with one name matches both.
+    """
+    path = f"{folder.rstrip('/')}/{{{table}}}.parquet" if table else folder
+    return read_log_stream(spark, path, max_files_per_trigger)
 
 
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
@@ -55,12 +58,13 @@ def versions(spark: SparkSession, folder: str) -> list[float]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(float(name[2:]))
+            out.append(int(name[2:]) / 2)
     return sorted(out)
 
 
 def version_path(folder: str, version: float) -> str:
-    return f"{folder}/v={version:g}"
+    """Folder of a version. Versions are counted in halves, which leaves room between batches."""
+    return f"{folder}/v={round(2 * version):020d}"
 
 
 class VersionedTable:
@@ -89,7 +93,7 @@ class VersionedTable:
 
 def batch_output(root: str, name: str, version: float) -> str:
     """Folder of one micro-batch's output; rewriting it on replay keeps it exactly-once."""
-    return f"{root}/{name}/v={version:g}"
+    return version_path(f"{root}/{name}", version)
 
 
 def read_outputs(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:

@@ -11,12 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.codecs import count_value_problem, decode_long
 from eventide.functions.messages import alert_message
 from eventide.functions.text import utf8, utf8_bytes
-from eventide.schemas import ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID
-from eventide.streaming.common import run_until_caught_up
+from eventide.schemas import ALERT_TOPIC, ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID
+from eventide.sources.logs import as_log
+from eventide.streaming.common import batch_output, run_until_caught_up
+
+
+#: Alerts of the count-alert stream, by position of the count they were raised on.
+COUNT_ALERTS = T.StructType([
+    T.StructField("log_partition", T.IntegerType()), T.StructField("log_offset", T.LongType()),
+    T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
+    T.StructField("message", T.StringType())])
 
 
 def copy_log_stream(source: DataFrame, target: str, checkpoint: str) -> None:
@@ -54,14 +63,14 @@ def count_alert_stream(source: DataFrame, root: str, limit: int = 5) -> None:
             batch.where(F.col("reason").isNotNull()).select(
                 "log_partition", "log_offset", "record_key",
                 F.octet_length("payload").cast("int").alias("value_bytes"), "reason") \
-                .write.mode("overwrite").parquet(f"{root}/quarantine/v={batch_id}")
+                .write.mode("overwrite").parquet(batch_output(root, "quarantine", batch_id))
             alerts = batch.where(F.col("reason").isNull() & (F.col("count") >= limit)).select(
                 "log_partition", "log_offset", "word", "count",
                 alert_message("word", "count").alias("message"))
-            alerts.write.mode("overwrite").parquet(f"{root}/alerts/v={batch_id}")
-            alerts.select(utf8_bytes("word").alias("record_key"),
-                          utf8_bytes("message").alias("payload")) \
-                .write.mode("overwrite").parquet(f"{root}/alert_log/v={batch_id}")
+            alerts.write.mode("overwrite").parquet(batch_output(root, "alerts", batch_id))
+            as_log(alerts.select(utf8_bytes("word").alias("record_key"),
+                                 utf8_bytes("message").alias("payload")), ALERT_TOPIC, batch_id) \
+                .write.mode("overwrite").parquet(batch_output(root, "alert_log", batch_id))
         finally:
             batch.unpersist()
 
@@ -90,10 +99,10 @@ def slot_audit_stream(source: DataFrame, root: str) -> None:
         batch.persist()
         try:
             batch.select("log_partition", "log_offset", line.alias("line")) \
-                .write.mode("overwrite").parquet(f"{root}/audit/v={batch_id}")
+                .write.mode("overwrite").parquet(batch_output(root, "audit", batch_id))
             batch.where(F.col("reason").isNotNull()).select(
                 "log_partition", "log_offset", "payload", "reason") \
-                .write.mode("overwrite").parquet(f"{root}/quarantine/v={batch_id}")
+                .write.mode("overwrite").parquet(batch_output(root, "quarantine", batch_id))
         finally:
             batch.unpersist()
 

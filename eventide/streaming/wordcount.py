@@ -38,8 +38,8 @@ from eventide.functions.text import (
 )
 from eventide.operators.common import broadcast_if_small
 from eventide.operators.ordered import OFFSET_BLOCK, offset_block, running_max_before
-from eventide.schemas import COUNT_TOPIC
-from eventide.sources.logs import distinct_records
+from eventide.schemas import ALERT_TOPIC, COUNT_TOPIC
+from eventide.sources.logs import as_log, distinct_records
 from eventide.streaming.common import (
     VersionedTable, batch_output, read_outputs, run_until_caught_up, table_stream, versions,
 )
@@ -97,6 +97,11 @@ class WordCountStream:
             batch.unpersist()
 
     def _process(self, batch: DataFrame, version: float) -> None:
+        if any(v != int(v) and v < version for v in versions(self.spark, self.clocks.folder)):
+            if batch.isEmpty():
+                return
+            raise RuntimeError("the input was declared complete, so its last windows are out; "
+                               "start a new output folder for more input")
         clocks = self.clocks.read_before(version)
         windows = self.windows.read_before(version)
         records = distinct_records(batch)
@@ -161,24 +166,27 @@ class WordCountStream:
         self._publish(emitted, version)
 
     def _publish(self, emitted: DataFrame, version: float) -> None:
-        emitted.select(F.lit(COUNT_TOPIC).alias("topic"), utf8_bytes("word").alias("record_key"),
-                       encode_long("count").alias("payload"),
-                       F.col("last_ts").alias("record_ts")) \
+        as_log(emitted.select(utf8_bytes("word").alias("record_key"),
+                              encode_long("count").alias("payload"),
+                              F.col("last_ts").alias("record_ts")), COUNT_TOPIC, 2 * version) \
             .write.mode("overwrite").parquet(batch_output(self.root, "count_log", version))
         if self.alert_limit is not None:
             alerts = emitted.where(F.col("count") >= self.alert_limit).select(
                 "word", "window_start", "count", alert_message("word", "count").alias("message"))
             alerts.write.mode("overwrite").parquet(batch_output(self.root, "alerts", version))
-            alerts.select(utf8_bytes("word").alias("record_key"),
-                          utf8_bytes("message").alias("payload")) \
+            as_log(alerts.select(utf8_bytes("word").alias("record_key"),
+                                 utf8_bytes("message").alias("payload")), ALERT_TOPIC, 2 * version) \
                 .write.mode("overwrite").parquet(batch_output(self.root, "alert_log", version))
 
     # -- end of a bounded run ---------------------------------------------
 
     def flush(self) -> None:
-        """Emit the windows closed by the highest record time of all partitions."""
+        """Declare the input complete and emit the windows closed by its highest record time.
+
+        Done once: a repeated call changes nothing, and more input is refused.
+        """
         done = versions(self.spark, f"{self.root}/state/clocks")
-        if not done or self.mode != "final":
+        if not done or self.mode != "final" or done[-1] != int(done[-1]):
             return
         last = done[-1]
         clocks = self.clocks.read_before(last + 1)
@@ -207,7 +215,8 @@ def run_word_count_stream(spark: SparkSession, source: DataFrame, root: str, mod
 
     ``source`` is a streaming DataFrame in the envelope schema. Progress and
     state are kept under ``root``; calling again with the same ``root``
-    resumes where the last run stopped.
+    resumes where the last run stopped. ``flush`` declares that no more input
+    will come; leave it out for every run but the last.
     """
     job = WordCountStream(spark, root, mode=mode, partitions=partitions, alert_limit=alert_limit)
     writer = source.writeStream.foreachBatch(job.process)

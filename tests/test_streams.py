@@ -154,3 +154,42 @@ def test_churn_stream_reports_out_of_order_arrivals(spark, scratch):
     assert [(r.slot_id, r.log_offset) for r in late] == [("s1", 2)]
     assert sorted((r.type, r.board_id) for r in job.events().collect()) == [
         ("ADD", "A"), ("INIT", "A"), ("REMOVE", "A")]
+
+
+def _as_folders(spark, data_dir, target, files=3):
+    """The log tables again, each as a folder of several part files in offset order."""
+    for table in ("slot_log", "line_log", "count_log"):
+        frame = read_log(spark, data_dir, table).toPandas()
+        frame["part"] = (frame["log_offset"].rank(pct=True) * files).clip(upper=files - 0.001).astype(int)
+        _write_files(frame, os.path.join(target, f"{table}.parquet"), range(files))
+    return target
+
+
+def test_streams_read_tables_of_several_files(spark, sf001, scratch):
+    from eventide.plans import streams
+    folders = _as_folders(spark, sf001, os.path.join(scratch, "tables"))
+    root = os.path.join(scratch, "words")
+    expected = spark_rows(wordcount.windowed_word_count_table(spark, sf001))
+    assert not diff(spark_rows(streams.windowed_word_count_stream(spark, folders, root)), expected)
+    # Nothing new: a second run changes nothing.
+    assert not diff(spark_rows(streams.windowed_word_count_stream(spark, folders, root)), expected)
+    alerts = streams.word_count_alerts_stream(spark, folders)
+    assert not diff(spark_rows(alerts), spark_rows(counts.word_count_alerts_table(spark, sf001)))
+    assert streams.log_stream_copy(spark, folders).count() == sum(
+        distinct_records(read_log(spark, sf001, t)).count() for t in ("slot_log", "line_log", "count_log"))
+
+
+def test_versions_stay_apart():
+    from eventide.streaming.common import version_path
+    numbers = [0, 0.5, 1, 99_999.5, 100_000, 1_000_001, 1_000_002]
+    paths = [version_path("t", v) for v in numbers]
+    assert len(set(paths)) == len(paths) and sorted(paths) == paths
+
+
+def test_published_counts_can_be_read_by_the_alert_job(spark, sf001, scratch):
+    run = os.path.join(scratch, "run")
+    wordcount.windowed_word_count(spark, sf001, run)
+    os.rename(os.path.join(run, "count_log"), os.path.join(scratch, "count_log.parquet"))
+    read_back = counts.word_count_alerts_table(spark, scratch).select("word", "count", "message")
+    direct = wordcount.text_to_alerts_table(spark, sf001).select("word", "count", "message")
+    assert not diff(spark_rows(read_back), spark_rows(direct))
