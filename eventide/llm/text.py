@@ -139,12 +139,17 @@ class WordMemory:
     """What a worker worked out per distinct word, kept for the batches to come.
 
     Entries are id lists, stored flat with offsets, and any number of values beside
-    them. The memory starts anew once it holds more than ``limit`` words.
+    them. Words are known by two 64-bit hashes, the first of them sorted. The memory
+    starts anew once it holds more than ``limit`` words.
     """
 
     def __init__(self, limit: int = 700_000) -> None:
         self.limit = limit
-        self.words = pa.array([], pa.large_string())
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.checks = np.zeros(0, U), np.zeros(0, U)
+        self.places = np.zeros(0, np.int64)
         self.columns: list[np.ndarray] = []
 
     def look_up(self, words: pa.Array, solve) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -152,20 +157,30 @@ class WordMemory:
 
         ``solve`` gets the words not seen before and returns these columns for them.
         """
-        if len(self.words) > self.limit:
-            self.words, self.columns = self.words[:0], []
-        place = pc.index_in(words, value_set=self.words)
-        new = words.filter(place.is_null())
-        place = np.asarray(pc.fill_null(place, -1)).astype(np.int64)
+        if len(self.hashes) > self.limit:
+            self.forget()
+        data, at = utf8(words)
+        hashes = span_hash(prefix_hash(data), at[:-1], at[1:])
+        checks = span_hash(prefix_hash(data ^ np.uint8(0x55)), at[:-1], at[1:])
+        near = np.searchsorted(self.hashes, hashes)
+        place = np.full(len(words), -1)
+        if len(self.hashes):
+            hit = np.minimum(near, len(self.hashes) - 1)
+            known = (self.hashes[hit] == hashes) & (self.checks[hit] == checks)
+            place[known] = self.places[hit[known]]
+        new = np.flatnonzero(place < 0)
         if len(new) or not self.columns:
-            ids, offsets, *values = solve(new)
+            ids, offsets, *values = solve(words.take(pa.array(new)))
             if self.columns:
                 offsets = np.concatenate([self.columns[1], offsets[1:] + self.columns[1][-1]])
                 ids, *values = (np.concatenate([old, more]) for old, more in zip(
                     [self.columns[0], *self.columns[2:]], [ids, *values]))
             self.columns = [ids, offsets, *values]
-            place[place < 0] = len(self.words) + np.arange(len(new))
-            self.words = pa.concat_arrays([self.words, new])
+            place[new] = len(offsets) - 1 - len(new) + np.arange(len(new))
+            new = new[np.argsort(hashes[new])]
+            self.hashes, self.checks, self.places = (
+                np.insert(old, near[new], more[new]) for old, more in (
+                    (self.hashes, hashes), (self.checks, checks), (self.places, place)))
         return place, self.columns
 
 
