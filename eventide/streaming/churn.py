@@ -1,16 +1,16 @@
-"""Streaming board churn and board-move alerts with per-slot state across micro-batches.
-
-Each micro-batch decodes its slot records (non-readings go to a quarantine
-folder), then runs the batch state machine of :mod:`eventide.operators.slots`
-over the batch's readings, starting from the stored per-slot state. The new
-events are appended to an event log as JSON keyed by board, the changed
-slots' state is upserted into the next state version, and each board's
-insertion count is carried forward so a board alerts exactly once, at its
-fifth insertion.
-
-Within a micro-batch readings are ordered by (record_ts, log_partition,
-log_offset); readings of a slot arriving in a later micro-batch are applied
-after the state left by the earlier ones, as a log consumer would apply them.
+"""Streaming board churn and board-move alerts, exact for readings that arrive late.
+
+Each micro-batch decodes its slot records; non-readings go to a quarantine folder.
+A slot whose new readings all come after those seen before continues from its stored
+state. A slot with a late reading goes back to that reading: the state before it comes
+from the slot's events, and the readings after it are played again together with the
+new ones. So the events always equal those of a batch run over everything read so far.
+
+Events are kept as changes. Each micro-batch adds the events that are new or differ, and
+withdraws those that no longer hold; the newest row per log position counts. The event
+log gets the same changes as JSON keyed by board, a withdrawal as a record without payload.
+Board-move alerts follow from the events: a board alerts once, at its fifth insertion.
+
 A landing copy of a record already processed (same log position) is dropped
 before the micro-batch by a streaming ``dropDuplicates`` on the record id.
 State never expires.
@@ -18,13 +18,14 @@ State never expires.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.codecs import board_event_json
 from eventide.functions.messages import alert_message
 from eventide.functions.text import utf8_bytes
+from eventide.operators.common import top_k_per_group
 from eventide.operators.slots import (
     READING_COLUMNS, READING_ORDER, decode_slot_records, quarantine, transitions,
 )
@@ -34,34 +35,46 @@ from eventide.streaming.common import (
     VersionedTable, batch_output, read_outputs, run_until_caught_up,
 )
 
+POSITION = T.StructType([
+    T.StructField("record_ts", T.TimestampType()), T.StructField("log_partition", T.IntegerType()),
+    T.StructField("log_offset", T.LongType())])
+#: Per slot: its last reading's position and what its last event stored (null before any event).
 SLOT_STATE = T.StructType([
-    T.StructField("slot_id", T.StringType()), T.StructField("tester", T.StringType()),
-    T.StructField("board_id", T.StringType()), T.StructField("load_date", T.StringType()),
-    T.StructField("log_partition", T.IntegerType()), T.StructField("log_offset", T.LongType()),
-    T.StructField("record_ts", T.TimestampType()),
-    T.StructField("stored_board", T.StringType()), T.StructField("stored_occupied", T.BooleanType()),
-])
-BOARD_COUNTS = T.StructType([
-    T.StructField("board_id", T.StringType()), T.StructField("insertions", T.LongType()),
-])
+    T.StructField("slot_id", T.StringType()), T.StructField("last", POSITION),
+    T.StructField("stored", T.StructType([
+        T.StructField("board", T.StringType()), T.StructField("occupied", T.BooleanType())]))])
+#: Changes of events; a null ``type`` withdraws the event at this position.
 EVENTS = T.StructType([
     T.StructField("board_id", T.StringType()), T.StructField("date", T.StringType()),
     T.StructField("type", T.StringType()), T.StructField("log_partition", T.IntegerType()),
     T.StructField("log_offset", T.LongType()), T.StructField("slot_id", T.StringType()),
-    T.StructField("record_ts", T.TimestampType()),
-])
-LAST_SEEN = T.StructType([
-    T.StructField("slot_id", T.StringType()),
-    T.StructField("last", T.StructType([
-        T.StructField("record_ts", T.TimestampType()), T.StructField("log_partition", T.IntegerType()),
-        T.StructField("log_offset", T.LongType())])),
+    T.StructField("record_ts", T.TimestampType()), T.StructField("version", T.DoubleType()),
 ])
+EVENT_COLUMNS = [f.name for f in EVENTS if f.name != "version"]
+DECODED = T.StructType([*[
+    T.StructField(n, T.StringType()) for n in ("tester", "slot_id", "board_id", "load_date", "problem")],
+    *POSITION.fields])
+#: Changes of alerts; a null ``message`` withdraws the board's alert.
 MOVE_ALERTS = T.StructType([
     T.StructField("board_id", T.StringType()), T.StructField("date", T.StringType()),
-    T.StructField("message", T.StringType()),
+    T.StructField("message", T.StringType()), T.StructField("version", T.DoubleType()),
 ])
 
 
+def _newest(changes: DataFrame, keys: list[str], present: str) -> DataFrame:
+    """The newest change per key, without keys whose newest change is a withdrawal."""
+    rest = [c for c in changes.columns if c not in (*keys, "version")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*rest), "version").alias("_new"))
+    return newest.select(*keys, "_new.*").where(F.col(present).isNotNull())
+
+
+def _stored() -> Column:
+    """What an event leaves in its slot."""
+    removed = F.col("type") == REMOVE
+    return F.struct(F.when(removed, F.lit("")).otherwise(F.col("board_id")).alias("board"),
+                    (~removed).alias("occupied"))
+
+
 class ChurnStream:
     """State and micro-batch logic of the streaming board churn job."""
 
@@ -70,102 +83,95 @@ class ChurnStream:
         self.root = root
         self.move_limit = move_limit
         self.state = VersionedTable(spark, f"{root}/state/slots", SLOT_STATE)
-        self.boards = VersionedTable(spark, f"{root}/state/boards", BOARD_COUNTS)
-        self.last_seen = VersionedTable(spark, f"{root}/state/last_seen", LAST_SEEN)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self._process(batch, float(batch_id))
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, version: float) -> None:
-        spark = self.spark
-        state = self.state.read_before(version)
-        boards = self.boards.read_before(version)
-
-        decoded = decode_slot_records(batch)
-        decoded_path = batch_output(self.root, "decoded", version)
-        decoded.write.mode("overwrite").parquet(decoded_path)
-        decoded = spark.read.parquet(decoded_path)
-        quarantine(decoded).write.mode("overwrite").parquet(
-            batch_output(self.root, "quarantine", version))
+        version = float(batch_id)
+        decoded = self._write(decode_slot_records(batch), "decoded", version)
+        self._write(quarantine(decoded), "quarantine", version)
         readings = decoded.where(F.col("problem").isNull()).select(*READING_COLUMNS)
-        self._track_order(readings, version)
-
-        ev = transitions(readings, initial_state=state.select("slot_id", "stored_board",
-                                                               "stored_occupied"))
-        events = ev.select(F.col("event_board").alias("board_id"), F.col("load_date").alias("date"),
-                           "type", "log_partition", "log_offset", "slot_id", "record_ts",
-                           "tester", F.col("board_id").alias("reading_board"), "load_date")
-        events_path = batch_output(self.root, "events", version)
-        events.write.mode("overwrite").parquet(events_path)
-        events = spark.read.parquet(events_path)
-        as_log(events.select(utf8_bytes("board_id").alias("record_key"),
-                             utf8_bytes(board_event_json("board_id", "date", "type")).alias("payload"),
-                             "log_partition", "log_offset", "record_ts"), EVENT_TOPIC) \
-            .write.mode("overwrite").parquet(batch_output(self.root, "event_log", version))
-
-        order = F.struct(*[F.col(c) for c in READING_ORDER])
-        last = events.groupBy("slot_id").agg(F.max_by(F.struct(
-            "tester", "reading_board", "load_date", "log_partition", "log_offset", "record_ts",
-            "type", "board_id"), order).alias("s"))
-        changed = last.select(
-            "slot_id", F.col("s.tester").alias("tester"), F.col("s.reading_board").alias("board_id"),
-            F.col("s.load_date").alias("load_date"), F.col("s.log_partition").alias("log_partition"),
-            F.col("s.log_offset").alias("log_offset"), F.col("s.record_ts").alias("record_ts"),
-            F.when(F.col("s.type") == REMOVE, F.lit("")).otherwise(F.col("s.board_id"))
-             .alias("stored_board"),
-            (F.col("s.type") != REMOVE).alias("stored_occupied"))
-        kept = state.join(changed.select("slot_id"), "slot_id", "left_anti")
-        self.state.write(kept.unionByName(changed), version)
-        self._move_alerts(events, boards, version)
-
-    def _track_order(self, readings: DataFrame, version: float) -> None:
-        """Report readings placed before a slot's latest already-processed reading.
-
-        Such a reading arrived in a later micro-batch than a reading stamped
-        after it; it is applied after the stored state (consumer order), so the
-        slot's events can differ from a batch run over all readings. Writes
-        ``out_of_order`` and keeps each slot's latest reading position.
-        """
-        last_seen = self.last_seen.read_before(version)
-        position = F.struct(*[F.col(c) for c in READING_ORDER])
-        behind = (readings.join(last_seen, "slot_id", "inner")
-                  .where(position < F.col("last"))
-                  .select("slot_id", "log_partition", "log_offset", "record_ts",
-                          F.col("last.record_ts").alias("latest_seen_ts")))
-        behind.write.mode("overwrite").parquet(batch_output(self.root, "out_of_order", version))
-        batch_last = readings.groupBy("slot_id").agg(F.max(position).alias("b_last"))
-        merged = (last_seen.join(batch_last, "slot_id", "full_outer")
-                  .select("slot_id", F.greatest("last", "b_last").alias("last")))
-        self.last_seen.write(merged, version)
-
-    def _move_alerts(self, events: DataFrame, boards: DataFrame, version: float) -> None:
-        inserts = events.where((F.col("type") != REMOVE) & F.col("board_id").isNotNull())
-        w = Window.partitionBy("board_id").orderBy(*READING_ORDER)
-        numbered = (inserts.join(boards, "board_id", "left")
-                    .select("board_id", "date",
-                            (F.coalesce("insertions", F.lit(0)) + F.row_number().over(w))
-                            .alias("n")))
-        alerts = numbered.where(F.col("n") == self.move_limit).select(
+        changes = self._write(self._event_changes(readings, version), "events", version)
+        payload = F.when(F.col("type").isNotNull(), utf8_bytes(board_event_json("board_id", "date", "type")))
+        self._write(as_log(changes.select(
+            utf8_bytes("board_id").alias("record_key"), payload.alias("payload"),
+            "log_partition", "log_offset", "record_ts"), EVENT_TOPIC), "event_log", version)
+        self._move_alerts(changes, version)
+
+    def _write(self, df: DataFrame, name: str, version: float) -> DataFrame:
+        path = batch_output(self.root, name, version)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _event_changes(self, readings: DataFrame, version: float) -> DataFrame:
+        """Events that a micro-batch adds, changes or withdraws; stores the slots' new state."""
+        position = F.struct(*READING_ORDER)
+        state = self.state.read_before(version)
+        touched = self._write(
+            readings.groupBy("slot_id").agg(F.min(position).alias("since"), F.max(position).alias("until"))
+            .join(state, "slot_id", "left"), "touched", version)
+        late = touched.where("since < last").select("slot_id", "since")
+        start = touched.where("last IS NULL OR since > last").select("slot_id", "stored")
+        replaced = None
+        earliest = late.agg(F.min(F.unix_micros("since.record_ts"))).first()[0]
+        if earliest is not None:
+            known = self.events(version).join(late, "slot_id")
+            before = known.where(position < F.col("since")).groupBy("slot_id").agg(
+                F.max_by(_stored(), position).alias("stored"))
+            start = start.unionByName(late.select("slot_id").join(before, "slot_id", "left"))
+            replaced = known.where(position >= F.col("since")).select(*EVENT_COLUMNS)
+            again = (read_outputs(self.spark, self.root, "decoded", DECODED, version)
+                     .where(F.col("problem").isNull()
+                            & (F.col("record_ts") >= F.timestamp_micros(F.lit(earliest))))
+                     .join(late, "slot_id").where(position >= F.col("since")))
+            readings = readings.unionByName(again.select(*READING_COLUMNS))
+        self._write(readings.join(late, "slot_id").where(position == F.col("since")).select(
+            "slot_id", *READING_ORDER), "out_of_order", version)
+
+        found = transitions(readings, initial_state=start.where("stored IS NOT NULL").select(
+            "slot_id", F.col("stored.board").alias("stored_board"),
+            F.col("stored.occupied").alias("stored_occupied")))
+        found = self._write(found.select(
+            F.col("event_board").alias("board_id"), F.col("load_date").alias("date"), "type",
+            "log_partition", "log_offset", "slot_id", "record_ts"), "replayed", version)
+        last = found.groupBy("slot_id").agg(F.max_by(_stored(), position).alias("new"))
+        now = (touched.select("slot_id", F.greatest("last", "until").alias("last"))
+               .join(start, "slot_id", "left").join(last, "slot_id", "left")
+               .select("slot_id", "last", F.coalesce("new", "stored").alias("stored")))
+        self.state.write(state.join(touched, "slot_id", "left_anti").unionByName(now), version)
+        if replaced is not None:
+            gone = replaced.join(found, ["log_partition", "log_offset"], "left_anti")
+            found = found.subtract(replaced).unionByName(
+                gone.withColumn("type", F.lit(None).cast("string")))
+        return found.withColumn("version", F.lit(version))
+
+    def _move_alerts(self, changes: DataFrame, version: float) -> None:
+        """Find the fifth insertion of every board that this micro-batch inserted or withdrew."""
+        boards = changes.where((F.col("type").isNull() | (F.col("type") != REMOVE))
+                               & F.col("board_id").isNotNull()).select("board_id").distinct()
+        inserts = self.events(version + 0.5).where(F.col("type") != REMOVE).join(boards, "board_id", "left_semi")
+        reached = top_k_per_group(inserts, ["board_id"], [F.col(c) for c in READING_ORDER], self.move_limit,
+                                  spread=F.struct("log_partition", "log_offset"))
+        reached = reached.where(F.col("rank") == self.move_limit).select(
             "board_id", "date", alert_message("board_id", F.lit(self.move_limit)).alias("message"))
-        alerts.write.mode("overwrite").parquet(batch_output(self.root, "move_alerts", version))
-        as_log(alerts.select(utf8_bytes("board_id").alias("record_key"),
-                             utf8_bytes("message").alias("payload")), MOVE_ALERT_TOPIC, version) \
-            .write.mode("overwrite").parquet(batch_output(self.root, "alert_log", version))
-        added = inserts.groupBy("board_id").agg(F.count(F.lit(1)).alias("added"))
-        totals = (boards.join(added, "board_id", "full_outer")
-                  .select("board_id", (F.coalesce("insertions", F.lit(0))
-                                       + F.coalesce("added", F.lit(0))).alias("insertions")))
-        self.boards.write(totals, version)
-
-    def events(self) -> DataFrame:
-        return read_outputs(self.spark, self.root, "events", EVENTS)
+        told = read_outputs(self.spark, self.root, "move_alerts", MOVE_ALERTS, version)
+        told = told.groupBy("board_id").agg(
+            F.max_by(F.struct("date", "message"), "version").alias("told")).join(boards, "board_id", "left_semi")
+        alerts = self._write(
+            reached.join(told, "board_id", "full_outer")
+            .where("told IS NULL OR NOT (date <=> told.date AND message <=> told.message)")
+            .select("board_id", "date", "message", F.lit(version).alias("version"),
+                    F.col("told").isNull().alias("first")), "move_alerts", version)
+        self._write(as_log(alerts.where("first").select(
+            utf8_bytes("board_id").alias("record_key"), utf8_bytes("message").alias("payload")),
+            MOVE_ALERT_TOPIC, version), "alert_log", version)
+
+    def events(self, before: float = float("inf")) -> DataFrame:
+        """All events of the micro-batches ``before`` a version, corrections applied."""
+        changes = read_outputs(self.spark, self.root, "events", EVENTS, before)
+        return _newest(changes, ["log_partition", "log_offset"], "type").select(*EVENT_COLUMNS)
 
     def move_alerts(self) -> DataFrame:
-        return read_outputs(self.spark, self.root, "move_alerts", MOVE_ALERTS)
+        alerts = read_outputs(self.spark, self.root, "move_alerts", MOVE_ALERTS)
+        return _newest(alerts, ["board_id"], "message")
 
 
 def run_churn_stream(spark: SparkSession, source: DataFrame, root: str) -> ChurnStream:

@@ -96,9 +96,10 @@ def batch_output(root: str, name: str, version: float) -> str:
     return version_path(f"{root}/{name}", version)
 
 
-def read_outputs(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Every committed micro-batch output of ``name``, as one table."""
-    paths = [version_path(f"{root}/{name}", v) for v in versions(spark, f"{root}/{name}")]
+def read_outputs(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 before: float = float("inf")) -> DataFrame:
+    """Every committed micro-batch output of ``name`` below version ``before``, as one table."""
+    paths = [version_path(f"{root}/{name}", v) for v in versions(spark, f"{root}/{name}") if v < before]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

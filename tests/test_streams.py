@@ -131,29 +131,34 @@ def test_slot_audit_stream_equals_batch(spark, sf001, scratch):
                     spark_rows(churn.slot_payload_quarantine_table(spark, sf001)))
 
 
-def test_churn_stream_reports_out_of_order_arrivals(spark, scratch):
+def test_late_readings_correct_earlier_events(spark, scratch):
     import datetime as dt
+    import random
     import pandas as pd
-    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-
-    def reading(offset, seconds, board):
-        # Made-up slot readings for one slot.
-        payload = ('{"tester":"t","slotId":"s1","boardId":"%s","loadDate":"d%d"}' % (board, offset)).encode()
-        return {"topic": "slot-data", "log_partition": 0, "log_offset": offset,
-                "record_ts": pd.Timestamp(base + dt.timedelta(seconds=seconds)),
-                "record_key": b"s1", "payload": payload}
-
-    frame = pd.DataFrame([reading(0, 0, "A"), reading(1, 20, ""), reading(2, 10, "A")])
-    frame["log_partition"] = frame["log_partition"].astype("int32")
-    frame["part"] = [0, 0, 1]
-    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "churn")
-    frame["record_ts"] = frame["record_ts"].dt.tz_convert(None)
-    _write_files(frame, landing, [0, 1])
+    base = dt.datetime(2026, 3, 2)
+    rng = random.Random(4)
+    # Made-up readings of three slots, dealt to four files in no order.
+    rows = []
+    for offset, second in enumerate(rng.sample(range(4000), 120)):
+        payload = '{"tester":"t","slotId":"s%d","boardId":"%s","loadDate":"d%d"}' % (
+            rng.randrange(3), rng.choice(["", "", "A", "B"]), offset)
+        rows.append({"topic": "slot-data", "log_partition": 0, "log_offset": offset,
+                     "record_ts": pd.Timestamp(base + dt.timedelta(seconds=second)),
+                     "record_key": b"k", "payload": payload.encode(), "part": rng.randrange(4)})
+    frame = pd.DataFrame(rows).astype({"log_partition": "int32"})
+    landing, root = os.path.join(scratch, "slot_log.parquet"), os.path.join(scratch, "churn")
+    _write_files(frame, landing, range(4))
     job = run_churn_stream(spark, table_stream(spark, landing, max_files_per_trigger=1), root)
-    late = spark.read.parquet(os.path.join(root, "out_of_order")).collect()
-    assert [(r.slot_id, r.log_offset) for r in late] == [("s1", 2)]
-    assert sorted((r.type, r.board_id) for r in job.events().collect()) == [
-        ("ADD", "A"), ("INIT", "A"), ("REMOVE", "A")]
+    assert spark.read.parquet(os.path.join(root, "out_of_order")).count() > 0
+    events = churn.slot_transitions(spark, scratch)
+    columns = ["slot_id", "board_id", "date", "type", "log_offset"]
+    assert not diff(spark_rows(job.events().select(*columns)), spark_rows(events.select(*columns)))
+    inserted = {}
+    for r in events.orderBy("record_ts").collect():
+        if r.type != "REMOVE":
+            inserted.setdefault(r.board_id, []).append(r.date)
+    assert {(r.board_id, r.date) for r in job.move_alerts().collect()} == {
+        (board, dates[4]) for board, dates in inserted.items() if len(dates) > 4}
 
 
 def _as_folders(spark, data_dir, target, files=3):
