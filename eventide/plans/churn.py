@@ -272,6 +272,39 @@ def slot_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
                       "last_ts")
 
 
+def slot_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: total occupied slot time, and the most slots occupied at one moment.
+
+    The number of occupied slots is a running total of arrivals and departures. It runs
+    within minutes, which start from the totals of the minutes before them.
+    """
+    rd = materialized_readings(spark, data_dir)
+    ends = rd.groupBy("slot_id").agg(F.max("record_ts").alias("last_ts"))
+    held = stays(_events(spark, data_dir, rd)).join(ends, "slot_id").select(
+        F.unix_micros("start_ts").alias("start"),
+        F.unix_micros(F.coalesce("end_ts", "last_ts")).alias("end")).where(F.col("end") > F.col("start"))
+    hour, minute = 3_600_000_000, 60_000_000
+    whole = lambda at: at - F.pmod(at, F.lit(hour))
+    per_hour = held.select("*", F.explode(F.sequence(
+        whole(F.col("start")), whole(F.col("end") - 1), F.lit(hour))).alias("hour"))
+    used = materialize(per_hour.groupBy("hour").agg(F.sum(
+        F.least("end", F.col("hour") + hour) - F.greatest("start", "hour")).alias("occupied_us")))
+
+    steps = held.select(F.col("start").alias("at"), F.lit(1).alias("step")).unionAll(
+        held.select("end", F.lit(-1))).unionAll(used.select("hour", F.lit(0)))
+    steps = (steps.groupBy("at").agg(F.sum("step").alias("step"))
+             .withColumn("minute", F.floor(F.col("at") / minute)))
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = steps.groupBy("minute").agg(F.sum("step").alias("step")).select(
+        "minute", F.coalesce(F.sum("step").over(before), F.lit(0)).alias("carried"))
+    inside = Window.partitionBy("minute").orderBy("at")
+    peaks = (steps.withColumn("level", F.sum("step").over(inside)).join(carried, "minute")
+             .groupBy(whole(F.col("at")).alias("hour"))
+             .agg(F.max(F.col("level") + F.col("carried")).alias("peak_slots")))
+    return used.join(peaks, "hour").select(
+        F.timestamp_micros("hour").alias("hour"), "occupied_us", "peak_slots")
+
+
 def _insertions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (_events(spark, data_dir)
             .where((F.col("type") != REMOVE) & F.col("board_id").isNotNull()))

@@ -240,7 +240,35 @@ SELECT type, count(*) AS events, count(*) AS read_back, 0::BIGINT AS mismatches
 FROM events GROUP BY type
 """
 
+SLOT_LOAD_HOURLY_SQL = "WITH " + SLOT_EVENTS_CTE + """,
+ordered AS (
+    SELECT *, lead(record_ts) OVER (PARTITION BY slot_id
+                                    ORDER BY record_ts, log_partition, log_offset) AS next_ts
+    FROM events
+),
+held AS (
+    SELECT epoch_us(o.record_ts) AS s, epoch_us(coalesce(o.next_ts, r.last_ts)) AS e
+    FROM ordered o JOIN (SELECT slot_id, max(record_ts) AS last_ts FROM readings GROUP BY slot_id) r
+         ON o.slot_id = r.slot_id
+    WHERE type <> 'REMOVE' AND coalesce(o.next_ts, r.last_ts) > o.record_ts
+),
+pieces AS (
+    SELECT h, greatest(s, h) AS s, least(e, h + 3600000000) AS e
+    FROM (SELECT s, e, unnest(generate_series(s - s % 3600000000, e - 1, 3600000000)) AS h FROM held)
+),
+levels AS (
+    SELECT h, sum(step) OVER (PARTITION BY h ORDER BY moment) AS level
+    FROM (SELECT h, moment, sum(step) AS step
+          FROM (SELECT h, s AS moment, 1 AS step FROM pieces UNION ALL SELECT h, e, -1 FROM pieces)
+          GROUP BY h, moment)
+)
+SELECT make_timestamp(h) AS hour, occupied_us, peak_slots
+FROM (SELECT h, sum(e - s)::BIGINT AS occupied_us FROM pieces GROUP BY h)
+JOIN (SELECT h, max(level)::BIGINT AS peak_slots FROM levels GROUP BY h) USING (h)
+"""
+
 SLOT_SQL = {
+    "slot_load_hourly": SLOT_LOAD_HOURLY_SQL,
     "board_event_log_readback": BOARD_EVENT_LOG_READBACK_SQL,
     "ingest_slot_readings": INGEST_SLOT_READINGS_SQL,
     "slot_payload_quarantine": SLOT_PAYLOAD_QUARANTINE_SQL,

@@ -19,7 +19,9 @@ from eventide.schemas import ENVELOPE, TOPIC_TABLES
 from eventide.sources.logs import read_log
 from eventide.streaming.churn import run_churn_stream
 from eventide.streaming.common import read_outputs, table_stream
-from eventide.streaming.logs import COUNT_ALERTS, copy_log_stream, count_alert_stream, read_copied_log
+from eventide.streaming.logs import (
+    AUDIT_LINES, COUNT_ALERTS, copy_log_stream, count_alert_stream, read_copied_log, slot_audit_stream,
+)
 from eventide.streaming.wordcount import log_partitions, run_word_count_stream
 
 
@@ -76,6 +78,13 @@ def board_move_alerts_stream(spark: SparkSession, data_dir: str,
     return job.move_alerts()
 
 
+def slot_reading_audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming audit job: one audit line per slot record as it arrives, non-readings quarantined."""
+    run = Run(spark, "slot_reading_audit_stream", out_dir)
+    slot_audit_stream(table_stream(spark, data_dir, "slot_log"), run.root)
+    return read_outputs(spark, run.root, "audit", AUDIT_LINES)
+
+
 def log_stream_copy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy each log as a stream into its own folder, once per record."""
     run = Run(spark, "log_stream_copy", out_dir)

@@ -165,7 +165,31 @@ SELECT
      - (SELECT coalesce(sum(count), 0) FROM final_counts))::BIGINT AS open_tokens
 """
 
+WORD_ALERT_EPISODES_SQL = "WITH " + TEXT_TOKENS_CTE + """,
+runs AS (
+    SELECT *, ws - 10000000 * row_number() OVER (PARTITION BY word ORDER BY ws) AS run
+    FROM final_counts WHERE count >= 5
+)
+SELECT word, make_timestamp(min(ws)) AS start_ts, make_timestamp(max(ws) + 10000000) AS end_ts,
+       count(*) AS windows, sum(count)::BIGINT AS tokens, max(count) AS peak_count
+FROM runs GROUP BY word, run
+"""
+
+LATE_COUNT_CORRECTIONS_SQL = "WITH " + TEXT_TOKENS_CTE + """,
+dropped AS (
+    SELECT word, ws, count(*) AS late_tokens, max(record_ts) AS last_ts
+    FROM (SELECT ws, record_ts, unnest(toks) AS word FROM flagged WHERE late) GROUP BY word, ws
+)
+SELECT d.word, make_timestamp(d.ws) AS window_start, coalesce(f.count, 0) AS emitted_count,
+       late_tokens, coalesce(f.count, 0) + late_tokens AS corrected_count,
+       greatest(d.last_ts, f.last_ts) AS last_ts,
+       coalesce(f.count, 0) < 5 AND coalesce(f.count, 0) + late_tokens >= 5 AS missed_alert
+FROM dropped d LEFT JOIN final_counts f ON d.word = f.word AND d.ws = f.ws
+"""
+
 TEXT_SQL = {
+    "word_alert_episodes": WORD_ALERT_EPISODES_SQL,
+    "late_count_corrections": LATE_COUNT_CORRECTIONS_SQL,
     "decode_text_lines": DECODE_TEXT_LINES_SQL,
     "line_tokens": LINE_TOKENS_SQL,
     "token_totals": TOKEN_TOTALS_SQL,

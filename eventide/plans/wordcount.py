@@ -8,12 +8,12 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.codecs import encode_long
 from eventide.functions.messages import alert_message
-from eventide.functions.text import token_count, utf8_bytes, window_start
+from eventide.functions.text import WINDOW_SECONDS, token_count, utf8_bytes, window_start
 from eventide.operators.windows import (
     mark_late, record_tokens, text_records, tumbling_count, windowed_counts,
     windowed_counts_of,
@@ -118,6 +118,39 @@ def text_to_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return result
 
 
+def word_alert_episodes(spark: SparkSession, data_dir: str, limit: int = ALERT_LIMIT) -> DataFrame:
+    """Alerts as incidents: one row per unbroken run of alerting windows of a word.
+
+    A word has one row per window by now, so its share of a task grows with time, not with traffic.
+    """
+    alerting = threshold_filter(windowed_word_count_table(spark, data_dir), "count", limit)
+    nth = F.row_number().over(Window.partitionBy("word").orderBy("window_start"))
+    # Neighbouring windows rise in step with their number, so the difference names their run.
+    episode = F.unix_seconds("window_start") - nth * WINDOW_SECONDS
+    return alerting.withColumn("episode", episode).groupBy("word", "episode").agg(
+        F.min("window_start").alias("start_ts"), F.max("window_end").alias("end_ts"),
+        F.count(F.lit(1)).alias("windows"), F.sum("count").alias("tokens"),
+        F.max("count").alias("peak_count")).drop("episode")
+
+
+def late_count_corrections_table(spark: SparkSession, data_dir: str, limit: int = ALERT_LIMIT) -> DataFrame:
+    """True counts of the closed windows that lost late text, beside what was emitted for them."""
+    tokens = record_tokens(mark_late(text_records(_lines(spark, data_dir))), ["record_ts", "late"])
+    counted = tokens.groupBy("word", window_start("record_ts").alias("window_start")).agg(
+        F.count_if(~F.col("late")).alias("emitted_count"), F.count_if("late").alias("late_tokens"),
+        F.count(F.lit(1)).alias("corrected_count"), F.max("record_ts").alias("last_ts"))
+    return counted.where(F.col("late_tokens") > 0).withColumn(
+        "missed_alert", (F.col("emitted_count") < limit) & (F.col("corrected_count") >= limit))
+
+
+def late_count_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correction job: publish the true counts of windows that lost late text as a count log."""
+    run = Run(spark, "late_count_corrections", out_dir)
+    result = run.write(late_count_corrections_table(spark, data_dir), "result")
+    write_log(count_log_records(result.withColumnRenamed("corrected_count", "count")), run.path("count_log"))
+    return result
+
+
 def publish_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish final counts as count-log records and return them beside their word and window."""
     run = Run(spark, "publish_window_counts", out_dir)

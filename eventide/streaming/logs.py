@@ -26,6 +26,9 @@ COUNT_ALERTS = T.StructType([
     T.StructField("log_partition", T.IntegerType()), T.StructField("log_offset", T.LongType()),
     T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
     T.StructField("message", T.StringType())])
+AUDIT_LINES = T.StructType([
+    T.StructField("log_partition", T.IntegerType()), T.StructField("log_offset", T.LongType()),
+    T.StructField("line", T.StringType())])
 
 
 def copy_log_stream(source: DataFrame, target: str, checkpoint: str) -> None:

@@ -21,6 +21,9 @@ JOBS = {
     "word_first_last_seen": wordcount.word_first_last_seen,
     "gateway_profile": wordcount.gateway_profile,
     "word_count_run_metrics": wordcount.word_count_run_metrics,
+    "word_alert_episodes": wordcount.word_alert_episodes,
+    "late_count_corrections": wordcount.late_count_corrections,
+    "slot_load_hourly": churn.slot_load_hourly,
     "ingest_slot_readings": churn.ingest_slot_readings,
     "slot_payload_quarantine": churn.slot_payload_quarantine,
     "slot_reading_audit": churn.slot_reading_audit,
