@@ -38,6 +38,9 @@ def count_value_problem(col) -> Column:
 # ---------------------------------------------------------------------------
 # Slot readings in JSON
 
+_COLON = r"[ \t\r\n]*:[ \t\r\n]*"
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+
 
 def _strict_reading_problem(payload: Column, text: Column) -> Column:
     """Full strict check of a payload; see :func:`reading_problem` for the reasons."""
@@ -99,8 +102,12 @@ def reading_problem(payload, fields: Column | None = None) -> Column:
 def reading_fields(payload) -> Column:
     """The four reading fields as text; numbers and booleans become their JSON text."""
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(payload.cast("string"), READING_JSON,
-                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    text = payload.cast("string")
+    parsed = F.from_json(text, READING_JSON, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    # The parser rewrites numbers (1.10 becomes 1.1), so their text comes from the payload itself.
+    exact = [F.coalesce(F.nullif(F.regexp_extract(text, f'"{name}"{_COLON}({_NUMBER})', 1), F.lit("")),
+                        parsed[name]).alias(name) for name in READING_JSON_FIELDS]
+    return F.when(text.rlike(f'"{_COLON}{_NUMBER}'), F.struct(*exact)).otherwise(parsed)
 
 
 def to_compact_json(fields: list[tuple[str, Column]]) -> Column:

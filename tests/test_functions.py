@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventide.functions import codecs
 from eventide.functions.codecs import (
     decode_long, encode_long, reading_fields, reading_json, reading_problem,
 )
@@ -156,3 +157,15 @@ def test_utc_day_and_hour_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.d == dt.date(2026, 3, 2)
     assert row.h == int(dt.datetime(2026, 3, 2, 23, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_numbers_in_readings_keep_their_text(spark):
+    # Made-up payloads; the last one has a number only inside a string.
+    cases = {'{"slotId":1.10}': "1.10", '{"slotId": 1e2}': "1e2", '{"slotId" :1E400,"boardId":"x"}': "1E400",
+             '{"slotId":-0}': "-0", '{"slotId":true,"boardId":7}': "true",
+             '{"boardId":"\\"slotId\\":5","slotId":"s"}': "s"}
+    rows = spark.createDataFrame([(text, bytearray(text.encode())) for text in cases], "text string, payload binary")
+    fields = codecs.reading_fields("payload")
+    got = rows.select("text", fields["slotId"], codecs.reading_problem("payload", fields)).collect()
+    assert {r[0]: r[1] for r in got} == cases
+    assert all(r[2] is None for r in got)
