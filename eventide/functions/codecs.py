@@ -1,11 +1,14 @@
 """Record codecs as Column expressions: counts, JSON readings and JSON events.
 
-All decoding runs inside the JVM (whole-stage code generation where Spark
-supports it); no Python runs per record.
+Decoding runs inside the JVM (whole-stage code generation where Spark supports
+it). Only the repair of field names, meant for quarantined records, uses Python.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -110,6 +113,46 @@ def reading_fields(payload) -> Column:
     return F.when(text.rlike(f'"{_COLON}{_NUMBER}'), F.struct(*exact)).otherwise(parsed)
 
 
+def repaired_reading(payload) -> Column:
+    """The payload's JSON object with nothing but the reading's fields, under their proper names.
+
+    Names are matched whatever the case of A to Z; other fields go, whatever they hold.
+    Two fields that match the same name both stay, so the result is no valid reading.
+    Null if the payload isn't one JSON object or has no wrong name, as nothing can be repaired.
+    """
+    proper = {name.lower(): name for name in READING_JSON_FIELDS}
+    to_lower = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+
+    class Number(str):
+        """A number as written."""
+
+    def no_number(word: str):
+        raise ValueError(word)
+
+    def value_text(value) -> str:
+        if isinstance(value, Number):
+            return value
+        return "[]" if isinstance(value, (list, tuple)) else json.dumps(value)
+
+    def repair(data: bytes | None) -> str | None:
+        try:
+            # Objects become tuples of pairs, which keeps repeated names.
+            fields = json.loads((data or b"").decode(), object_pairs_hook=tuple, parse_int=Number,
+                                parse_float=Number, parse_constant=no_number)
+        except (ValueError, RecursionError):
+            return None
+        if not isinstance(fields, tuple) or all(name in READING_JSON_FIELDS for name, _ in fields):
+            return None
+        named = [(proper.get(name.translate(to_lower)), value) for name, value in fields]
+        return "{" + ",".join(f'"{name}":{value_text(value)}' for name, value in named if name) + "}"
+
+    @F.pandas_udf("string")
+    def repaired(payloads: pd.Series) -> pd.Series:
+        return payloads.map(repair, na_action="ignore").astype(object)
+
+    return repaired(payload).cast("binary")
+
+
 def to_compact_json(fields: list[tuple[str, Column]]) -> Column:
     """JSON text of an object with the given fields in order.
 

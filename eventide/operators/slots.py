@@ -44,15 +44,17 @@ READING_COLUMNS = ["log_partition", "log_offset", "record_ts", "tester", "slot_i
 
 def decode_slot_records(slot_log: DataFrame) -> DataFrame:
     """Distinct slot records with ``problem`` (null for a reading) and the decoded fields."""
-    records = distinct_records(slot_log)
+    return decode_payloads(distinct_records(slot_log))
+
+
+def decode_payloads(records: DataFrame) -> DataFrame:
+    """Slot records with ``problem`` (null for a reading) and the decoded fields."""
     # Decode once into a struct, then derive the problem from it: the struct
     # is referenced several times and the optimizer keeps such a costly
     # expression in its own projection instead of repeating it.
-    decoded = records.select(
-        "topic", "log_partition", "log_offset", "record_ts", "record_key", "payload",
-        reading_fields("payload").alias("_f"))
+    decoded = records.select("*", reading_fields("payload").alias("_f"))
     return decoded.select(
-        "topic", "log_partition", "log_offset", "record_ts", "record_key", "payload",
+        *records.columns,
         reading_problem("payload", F.col("_f")).alias("problem"),
         F.col("_f.tester").alias("tester"), F.col("_f.slotId").alias("slot_id"),
         F.col("_f.boardId").alias("board_id"), F.col("_f.loadDate").alias("load_date"),
@@ -176,9 +178,9 @@ def _events_single_pass(rows: DataFrame, keys: list[str], order: list[str],
     )
 
 
-def slot_events(slot_log: DataFrame) -> DataFrame:
-    """Events of a slot log: ``slot_id, board_id, date, type``, position and reading fields."""
-    ev = transitions(readings(slot_log))
+def slot_events_of(readings_df: DataFrame, initial_state: DataFrame | None = None) -> DataFrame:
+    """Events of readings: ``slot_id, board_id, date, type``, position and reading fields."""
+    ev = transitions(readings_df, initial_state=initial_state)
     return ev.select("slot_id", F.col("event_board").alias("board_id"),
                      F.col("load_date").alias("date"), "type", "log_partition", "log_offset",
                      "record_ts", "tester", F.col("board_id").alias("reading_board"),
@@ -221,3 +223,21 @@ def stays(events: DataFrame) -> DataFrame:
         F.when(closed, F.unix_micros("next_record_ts") - F.unix_micros("record_ts"))
          .alias("dwell_us"),
     )
+
+
+def board_locations(events: DataFrame) -> DataFrame:
+    """Where each board is, or was last: one row per board with at least one event.
+
+    Several slots may hold a board at once; ``slot_id`` is the one that took it last, and
+    ``holding_slots`` their number. The ``last_`` columns tell the board's latest event.
+    """
+    position = F.struct(*READING_ORDER)
+    per_slot = events.where(F.col("board_id").isNotNull()).groupBy("board_id", "slot_id").agg(
+        F.max(F.struct(position.alias("at"), "slot_id", "type", "date")).alias("last"))
+    holds = F.col("last.type") != REMOVE
+    per_board = per_slot.groupBy("board_id").agg(
+        F.max(F.when(holds, F.col("last"))).alias("held"), F.count_if(holds).alias("holding_slots"),
+        F.max("last").alias("last"))
+    return per_board.select("board_id", F.col("held.slot_id").alias("slot_id"), "holding_slots",
+                            F.col("last.slot_id").alias("last_slot_id"), F.col("last.type").alias("last_type"),
+                            F.col("last.date").alias("last_date"))

@@ -4,17 +4,14 @@ The user function has the signature::
 
     fn(key: tuple, rows: pandas.DataFrame, state: dict | None) -> (outputs, new_state)
 
-``rows`` holds the key's records of one step, sorted by ``order``; ``state``
-is what the previous step returned for the key (``None`` at first);
-``outputs`` is a pandas DataFrame (or list of dicts) in ``output_schema``;
-``new_state`` must be JSON-serializable (``None`` drops the key's state).
-
-Batch form: the records are cut into event-time blocks, and the blocks are
-processed in order. Each block is one distributed pass: its records and the
-state left by the block before are hash-partitioned by key and sorted, and a
-``mapInPandas`` scan calls the user function once per key. A key's records
-therefore reach Python one block at a time, never its whole history at once,
-and the state between blocks is checkpointed to the shared folder.
+``rows`` holds some of the key's next records, sorted by ``order``. The function is called
+again for the records after them, with the ``state`` that it returned (``None`` at first).
+``outputs`` is a pandas DataFrame (or list of dicts) in ``output_schema``; ``new_state``
+must be JSON-serializable (``None`` drops the key's state).
+
+Batch form: one shuffle by key, one sort, and a ``mapInPandas`` scan that calls the function
+once per key and Arrow batch. A key's history is never in memory as a whole, however long.
+As each call needs the state of the one before, one key's records go through one task.
 
 Streaming form: ``applyInPandasWithState`` with the state kept in Spark's
 state store; each micro-batch hands over a key's new records, sorted here.
@@ -29,11 +26,10 @@ from collections.abc import Callable, Sequence
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventide.session import checkpoint_dir
+from eventide.schemas import REMOVE
 
 UserFunction = Callable[[tuple, pd.DataFrame, dict | None], tuple[object, dict | None]]
 
@@ -53,114 +49,36 @@ def _as_frame(outputs, schema: T.StructType) -> pd.DataFrame:
     return frame[names]
 
 
-def _combined_schema(keys: Sequence[str], key_types: dict, output_schema: T.StructType) -> T.StructType:
-    fields = [T.StructField("_kind", T.StringType())]
-    fields += [T.StructField(f"_key_{k}", key_types[k]) for k in keys]
-    fields += [T.StructField(f.name, f.dataType, True) for f in output_schema.fields]
-    fields.append(T.StructField("_state", T.StringType()))
-    return T.StructType(fields)
-
-
-def _scan_sorted(batches, keys: list[str], order: list[str], fn: UserFunction,
-                 output_schema: T.StructType):
-    """Run ``fn`` once per key over a partition sorted by key (state row first, then order).
-
-    Arrow batches may cut a key's rows anywhere, so the rows of the current
-    key are buffered until the key changes.
-    """
-    out_names = [f.name for f in output_schema.fields]
-
-    def finish(key: tuple, frames: list[pd.DataFrame]) -> pd.DataFrame:
-        frame = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        is_state = frame["_kind"] == "state"
-        stored = frame.loc[is_state, "_state"]
-        current = json.loads(stored.iloc[0]) if len(stored) and stored.iloc[0] is not None else None
-        rows = frame.loc[~is_state].drop(columns=["_kind", "_state", "_step"])
-        produced = None
-        if len(rows):
-            rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
-            produced, current = fn(key, rows, current)
-        out = _as_frame(produced, output_schema).copy()
-        out.insert(0, "_kind", "out")
-        for i, k in enumerate(keys):
-            out.insert(1 + i, f"_key_{k}", key[i])
-        out["_state"] = None
-        state_row = {"_kind": "state", **{f"_key_{k}": key[i] for i, k in enumerate(keys)},
-                     **{n: None for n in out_names},
-                     "_state": None if current is None else json.dumps(current)}
-        state_frame = pd.DataFrame([state_row], columns=list(out.columns))
-        if out.empty:
-            return state_frame
-        return pd.concat([out, state_frame.astype(out.dtypes.to_dict(), errors="ignore")],
-                         ignore_index=True)
-
-    pending, frames = None, []
-    for pdf in batches:
-        if pdf.empty:
+def _scan_sorted(batches, keys: list[str], fn: UserFunction, output_schema: T.StructType):
+    """Run ``fn`` over a partition sorted by key and order, one key of one batch at a time."""
+    current, state = None, None
+    for batch in batches:
+        if batch.empty:
             continue
-        ids = list(zip(*[pdf[k].tolist() for k in keys]))
-        start = 0
-        for i in range(1, len(ids) + 1):
-            if i < len(ids) and ids[i] == ids[start]:
-                continue
-            key = ids[start]
-            if pending is not None and key != pending:
-                yield finish(pending, frames)
-                frames = []
-            pending = key
-            frames.append(pdf.iloc[start:i])
-            start = i
-    if pending is not None:
-        yield finish(pending, frames)
+        starts = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy().nonzero()[0].tolist()
+        outputs = []
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            rows = batch.iloc[start:end].reset_index(drop=True)
+            key = tuple(rows.loc[0, keys])
+            if key != current:
+                current, state = key, None
+            produced, state = fn(key, rows, state)
+            if produced is not None and len(produced):
+                outputs.append(_as_frame(produced, output_schema))
+        if outputs:
+            yield pd.concat(outputs, ignore_index=True)
 
 
 def stateful_transform(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn: UserFunction,
-                       output_schema: T.StructType, block=None) -> DataFrame:
-    """Batch form: run ``fn`` over each key's records in ``order``, block after block.
-
-    ``block`` is a Column giving each record's step (monotone in ``order``,
-    e.g. the day of an event time); by default all records form one step.
-    Each step hash-partitions the step's records together with the stored
-    state by key, sorts within partitions (state first) and scans every
-    partition once with ``mapInPandas``, calling ``fn`` at each key boundary.
-    Keys must not be null.
-    """
+                       output_schema: T.StructType) -> DataFrame:
+    """Batch form: run ``fn`` over each key's records in ``order``. Keys must not be null."""
     _ship_by_value()
-    keys, order = list(keys), list(order)
-    spark = df.sparkSession
-    key_types = {k: df.schema[k].dataType for k in keys}
-    combined = _combined_schema(keys, key_types, output_schema)
-    data = (df.withColumn("_step", block if block is not None else F.lit(0))
-            .withColumn("_kind", F.lit("row")).withColumn("_state", F.lit(None).cast("string")))
-    steps = [r[0] for r in data.select("_step").distinct().orderBy("_step").collect()]
-    state = spark.createDataFrame([], T.StructType(
-        [T.StructField(k, key_types[k]) for k in keys] + [T.StructField("_state", T.StringType())]))
-    outputs = []
-    checkpoint_dir(spark)
+    keys = list(keys)
 
     def scan(batches):
-        yield from _scan_sorted(batches, keys, order, fn, output_schema)
-
-    for step in steps:
-        rows = data.where(F.col("_step") == F.lit(step))
-        carried = state.select(*keys, F.lit("state").alias("_kind"), "_state")
-        for c in rows.columns:
-            if c not in carried.columns:
-                carried = carried.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
-        both = rows.unionByName(carried.select(*rows.columns))
-        result = (both.repartition(*keys)
-                  .sortWithinPartitions(*keys, F.col("_kind").desc(), *order)
-                  .mapInPandas(scan, combined)).checkpoint()
-        outputs.append(result.where(F.col("_kind") == "out")
-                       .select(*[f.name for f in output_schema.fields]))
-        state = result.where((F.col("_kind") == "state") & F.col("_state").isNotNull()).select(
-            *[F.col(f"_key_{k}").alias(k) for k in keys], "_state")
-    if not outputs:
-        return spark.createDataFrame([], output_schema)
-    out = outputs[0]
-    for frame in outputs[1:]:
-        out = out.unionByName(frame)
-    return out
+        yield from _scan_sorted(batches, keys, fn, output_schema)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(scan, output_schema)
 
 
 def stateful_transform_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -218,3 +136,30 @@ SLOT_EVENT_SCHEMA = T.StructType([
     T.StructField("log_partition", T.IntegerType()), T.StructField("log_offset", T.LongType()),
     T.StructField("record_ts", T.TimestampType()),
 ])
+
+
+def double_placements(key: tuple, rows: pd.DataFrame, state: dict | None):
+    """User function over one board's events: insertions while other slots still hold the board.
+
+    State: the slots that hold the board, in the order in which they took it.
+    """
+    held = state or {}
+    found = []
+    for row in rows.itertuples(index=False):
+        if row.type == REMOVE:
+            held.pop(row.slot_id, None)
+            continue
+        if held:
+            found.append({"log_partition": row.log_partition, "log_offset": row.log_offset,
+                          "board_id": key[0], "slot_id": row.slot_id, "date": row.date,
+                          "other_slots": len(held), "other_slot_id": next(reversed(held))})
+        held[row.slot_id] = True
+    return found, held
+
+
+DOUBLE_PLACEMENT_SCHEMA = T.StructType([
+    T.StructField("log_partition", T.IntegerType()), T.StructField("log_offset", T.LongType()),
+    T.StructField("board_id", T.StringType()), T.StructField("slot_id", T.StringType()),
+    T.StructField("date", T.StringType()), T.StructField("other_slots", T.LongType()),
+    T.StructField("other_slot_id", T.StringType()),
+])

@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.codecs import board_event_json, reading_json
+from eventide.functions.codecs import board_event_json, reading_json, repaired_reading
 from eventide.functions.messages import alert_message, event_tap_message, reading_audit_line
 from eventide.functions.text import utc_day, utc_hour, utf8_bytes
 from eventide.operators.common import materialize
 from eventide.operators.graph import connected_components
 from eventide.operators.ordered import previous_values, time_block
 from eventide.operators.slots import (
-    READING_COLUMNS, READING_ORDER, decode_slot_records, occupied, quarantine, readings,
-    state_of_events, stays, transitions,
+    READING_COLUMNS, READING_ORDER, decode_payloads, decode_slot_records, occupied, quarantine,
+    readings, slot_events_of, state_of_events, stays,
 )
-from eventide.operators.snapshot import snapshot
+from eventide.operators.snapshot import end_offsets, snapshot
+from eventide.operators.stateful import DOUBLE_PLACEMENT_SCHEMA, double_placements, stateful_transform
 from eventide.operators.transforms import ingest_json
-from eventide.plans.common import Run, committed
+from eventide.plans.common import Run, broadcast_if_small, committed, subfolders
 from eventide.schemas import EVENT_TOPIC, MOVE_ALERT_TOPIC, REMOVE, SLOT_TOPIC
 from eventide.sources.logs import read_log, read_offset_marks, write_log
 
@@ -82,6 +83,24 @@ def slot_payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | N
     return run.write(slot_payload_quarantine_table(spark, data_dir), "quarantine")
 
 
+def slot_quarantine_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recover readings that were rejected only for unknown or wrongly cased field names.
+
+    Writes the recovered ``readings``, shaped like ingested ones, and a ``quarantine`` of the
+    records that still aren't readable. Only rejected records are parsed again.
+    """
+    run = Run(spark, "slot_quarantine_recovery", out_dir)
+    rejected = decode_slot_records(_slot_log(spark, data_dir)).where("problem IS NOT NULL").select(
+        "log_partition", "log_offset", "record_ts", F.col("payload").alias("original"),
+        F.col("problem").alias("first_problem"))
+    again = run.write(decode_payloads(rejected.withColumn("payload", repaired_reading("original"))), "decoded")
+    run.write(again.where("problem IS NOT NULL").select(
+        "log_partition", "log_offset", F.col("original").alias("payload"),
+        F.when(F.col("payload").isNull(), F.col("first_problem")).otherwise(F.col("problem")).alias("reason")),
+        "quarantine")
+    return run.write(again.where("problem IS NULL").select(*READING_COLUMNS), "readings")
+
+
 def slot_reading_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit line per distinct slot record, readings and non-readings alike."""
     decoded = decode_slot_records(_slot_log(spark, data_dir))
@@ -152,15 +171,6 @@ def board_churn(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return events.select("board_id", "date", "type", "log_partition", "log_offset")
 
 
-def slot_events_of(readings_df: DataFrame) -> DataFrame:
-    """Events of an already decoded readings table (same columns as :func:`slot_events`)."""
-    ev = transitions(readings_df)
-    return ev.select("slot_id", F.col("event_board").alias("board_id"),
-                     F.col("load_date").alias("date"), "type", "log_partition", "log_offset",
-                     "record_ts", "tester", F.col("board_id").alias("reading_board"),
-                     "load_date")
-
-
 def board_event_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn events as JSON records keyed by board."""
     return board_event_records(_events(spark, data_dir))
@@ -194,51 +204,54 @@ def slot_state_at_time(spark: SparkSession, data_dir: str, at: dt.datetime = DEF
                        F.col("s.date").alias("since_date"), F.col("s.record_ts").alias("since_ts"))
 
 
+def merge_slot_records(spark: SparkSession, slot_log: DataFrame, root: str) -> DataFrame:
+    """Merge the records appended to a slot log since the last call into the state table under ``root``.
+
+    Each call that finds new records adds one folder ``run=<n>`` with its ``quarantine``, new
+    ``events``, their ``event_log``, the log's ``ends`` and, written last, the whole ``state``.
+    A run that stopped early has no state: it is passed over and its records are merged by the
+    next call. Without new records nothing is written. Records count as new by their offset,
+    so each partition must be appended in offset order.
+    """
+    runs = subfolders(spark, root, "run=")
+    done = [name for name in runs if committed(spark, f"{root}/{name}/state")]
+    state = spark.read.parquet(f"{root}/{done[-1]}/state") if done else None
+    partition = ["topic", "log_partition"]
+    if done:
+        ends = spark.read.parquet(f"{root}/{done[-1]}/ends")
+        slot_log = (slot_log.join(broadcast_if_small(ends), partition, "left")
+                    .where("end_offset IS NULL OR log_offset >= end_offset").drop("end_offset"))
+        if slot_log.isEmpty():
+            return state
+    number = int(runs[-1].removeprefix("run=")) + 1 if runs else 1
+    run = Run(spark, "merge_slot_records", f"{root}/run={number:08d}")
+    decoded = run.write(decode_slot_records(slot_log), "decoded")
+    run.write(quarantine(decoded), "quarantine")
+    seen = end_offsets(decoded).drop("records")
+    if done:
+        seen = seen.union(ends).groupBy(*partition).agg(F.max("end_offset").alias("end_offset"))
+    run.write(seen, "ends")
+    fresh = decoded.where("problem IS NULL").select(*READING_COLUMNS)
+    events = run.write(slot_events_of(fresh, state and state.select(
+        "slot_id", "stored_board", "stored_occupied")), "events")
+    write_log(board_event_records(events, "record_ts"), run.path("event_log"), topic=EVENT_TOPIC)
+    changed = state_of_events(events)
+    if done:
+        changed = state.join(changed.select("slot_id"), "slot_id", "left_anti").unionByName(changed)
+    return run.write(changed, "state")
+
+
 def slot_state_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Incremental churn: a first run up to the captured offsets, a second over the rest.
+    """Keep a per-slot state table up to date with a growing slot log.
 
-    The first run persists the per-slot state table; the second run starts
-    from it, appends only its new events to the event log and upserts the
-    state of the slots it changed. Re-running the second run rewrites the
-    same files, so it changes nothing.
+    The first run covers the log up to the captured end offsets, the second one the rest.
+    Calling again with the same ``out_dir`` merges what was appended since.
     """
-    run = Run(spark, "slot_state_merge", out_dir)
-    marks = read_offset_marks(spark, data_dir).where(F.col("topic") == SLOT_TOPIC)
-    decoded_path = run.path("decoded")
-    if committed(spark, decoded_path):
-        decoded = spark.read.parquet(decoded_path)
-    else:
-        decoded = run.write(decode_slot_records(_slot_log(spark, data_dir)), "decoded")
-        run.write(quarantine(decoded), "quarantine")
-    rd = decoded.where(F.col("problem").isNull()).select(*READING_COLUMNS)
-    first_part = snapshot(rd, marks, ["log_partition"])
-    second_part = rd.join(first_part.select("log_partition", "log_offset"),
-                          ["log_partition", "log_offset"], "left_anti")
-
-    state1_path = run.path("state/version=1")
-    if committed(spark, state1_path):
-        state1 = spark.read.parquet(state1_path)
-    else:
-        first_events = run.write(slot_events_of(first_part), "events/run=1")
-        state1 = run.write(state_of_events(first_events), "state/version=1")
-
-    def second_run() -> DataFrame:
-        # A committed second run is final: running it again changes nothing.
-        if committed(spark, run.path("state/version=2")):
-            return spark.read.parquet(run.path("state/version=2"))
-        ev = transitions(second_part, initial_state=state1.select(
-            "slot_id", "stored_board", "stored_occupied"))
-        ev = ev.select("slot_id", F.col("event_board").alias("board_id"),
-                       F.col("load_date").alias("date"), "type", "log_partition", "log_offset",
-                       "record_ts", "tester", F.col("board_id").alias("reading_board"),
-                       "load_date")
-        events2 = run.write(ev, "events/run=2")
-        changed = state_of_events(events2)
-        kept = state1.join(changed.select("slot_id"), "slot_id", "left_anti")
-        return run.write(kept.unionByName(changed), "state/version=2")
-
-    state2 = second_run()
-    return state2.select(*STATE_COLUMNS)
+    root = Run(spark, "slot_state_merge", out_dir).root
+    log = _slot_log(spark, data_dir)
+    if not any(committed(spark, f"{root}/{name}/state") for name in subfolders(spark, root, "run=")):
+        merge_slot_records(spark, snapshot(log, read_offset_marks(spark, data_dir)), root)
+    return merge_slot_records(spark, log, root).select(*STATE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -340,6 +353,16 @@ def board_slot_history(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.element_at("h", -1)["date"].alias("last_date"))
 
 
+def board_double_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boards put into a slot while another slot still holds them: mislabelled, or a missed empty reading.
+
+    Events are few beside readings, and each board's are scanned in order without being held in memory.
+    """
+    events = slot_events_of(readings(_slot_log(spark, data_dir))).where(F.col("board_id").isNotNull())
+    return stateful_transform(events.select("board_id", "slot_id", "date", "type", *READING_ORDER),
+                              ["board_id"], READING_ORDER, double_placements, DOUBLE_PLACEMENT_SCHEMA)
+
+
 def board_slot_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots linked (directly or in a chain) by boards that moved between them."""
     ins = _insertions(spark, data_dir).select("slot_id", "board_id")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from eventide.operators.common import broadcast_if_small, top_k_per_group
 from eventide.session import output_root
 
-__all__ = ["Run", "broadcast_if_small", "committed", "one_row", "top_k_per_group"]
+__all__ = ["Run", "broadcast_if_small", "committed", "one_row", "subfolders", "top_k_per_group"]
 
 
 class Run:
@@ -44,6 +44,16 @@ def committed(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def subfolders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Sorted names of the folders in ``root`` that start with ``prefix``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(name for name in names if name.startswith(prefix))
+
+
 def one_row(spark: SparkSession, **values: Column) -> DataFrame:
     """A one-row DataFrame of scalar expressions (typically scalar subqueries)."""
     return spark.range(1).select(*[v.alias(k) for k, v in values.items()])

@@ -235,6 +235,33 @@ FROM (SELECT slot_id, arg_max(run_events, (run, record_ts, log_partition, log_of
       FROM run_events GROUP BY slot_id)
 """
 
+# Every insertion with its place in the order of all events, and where the slot's next event is.
+HELD_CTE = SLOT_EVENTS_CTE + """,
+placed AS (
+    SELECT *, row(record_ts, log_partition, log_offset) AS position FROM events
+),
+held AS (
+    SELECT *, lead(position) OVER (PARTITION BY slot_id ORDER BY position) AS until FROM placed
+)
+"""
+
+BOARD_DOUBLE_PLACEMENTS_SQL = "WITH " + HELD_CTE + """
+SELECT e.log_partition, e.log_offset, e.board_id, e.slot_id, e.date,
+       count(*) AS other_slots, arg_max(o.slot_id, o.position) AS other_slot_id
+FROM held e JOIN held o ON e.board_id = o.board_id AND e.type <> 'REMOVE' AND o.type <> 'REMOVE'
+                       AND o.position < e.position AND (o.until IS NULL OR o.until > e.position)
+GROUP BY ALL
+"""
+
+BOARD_LOCATIONS_SQL = "WITH " + HELD_CTE + """
+SELECT board_id,
+       arg_max(slot_id, position) FILTER (WHERE type <> 'REMOVE' AND until IS NULL) AS slot_id,
+       count(*) FILTER (WHERE type <> 'REMOVE' AND until IS NULL) AS holding_slots,
+       arg_max(slot_id, position) AS last_slot_id, arg_max(type, position) AS last_type,
+       arg_max(struct_pack(d := date), position).d AS last_date
+FROM held WHERE board_id IS NOT NULL GROUP BY board_id
+"""
+
 BOARD_EVENT_LOG_READBACK_SQL = "WITH " + SLOT_EVENTS_CTE + """
 SELECT type, count(*) AS events, count(*) AS read_back, 0::BIGINT AS mismatches
 FROM events GROUP BY type
@@ -269,6 +296,8 @@ JOIN (SELECT h, max(level)::BIGINT AS peak_slots FROM levels GROUP BY h) USING (
 
 SLOT_SQL = {
     "slot_load_hourly": SLOT_LOAD_HOURLY_SQL,
+    "board_double_placements": BOARD_DOUBLE_PLACEMENTS_SQL,
+    "board_locations_stream": BOARD_LOCATIONS_SQL,
     "board_event_log_readback": BOARD_EVENT_LOG_READBACK_SQL,
     "ingest_slot_readings": INGEST_SLOT_READINGS_SQL,
     "slot_payload_quarantine": SLOT_PAYLOAD_QUARANTINE_SQL,

@@ -9,11 +9,9 @@ from the checkpoint and only processes files added since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventide.operators.slots import READING_ORDER
+from eventide.operators.slots import READING_ORDER, readings
 from eventide.operators.stateful import SLOT_EVENT_SCHEMA, slot_machine, stateful_transform
-from eventide.plans.churn import materialized_readings
 from eventide.plans.common import Run
 from eventide.schemas import ENVELOPE, TOPIC_TABLES
 from eventide.sources.logs import read_log
@@ -78,6 +76,13 @@ def board_move_alerts_stream(spark: SparkSession, data_dir: str,
     return job.move_alerts()
 
 
+def board_locations_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming table of where each board is, or was last; current after every micro-batch."""
+    run = Run(spark, "board_locations_stream", out_dir)
+    job = run_churn_stream(spark, table_stream(spark, data_dir, "slot_log"), run.root, locate=True)
+    return job.locations.latest()
+
+
 def slot_reading_audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming audit job: one audit line per slot record as it arrives, non-readings quarantined."""
     run = Run(spark, "slot_reading_audit_stream", out_dir)
@@ -97,13 +102,7 @@ def log_stream_copy(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_copied_log(spark, *targets).select(*[f.name for f in ENVELOPE.fields])
 
 
-def stateful_transform_slots(spark: SparkSession, data_dir: str, block_days: int = 1) -> DataFrame:
-    """The generic stateful transform, applied with the slot state machine as user function.
-
-    Readings are processed per slot in reading order, one day of event time
-    per step, with the per-slot state carried between steps.
-    """
-    rd = materialized_readings(spark, data_dir)
-    block = F.floor(F.unix_seconds("record_ts") / F.lit(86400 * block_days))
-    return stateful_transform(rd, ["slot_id"], READING_ORDER, slot_machine, SLOT_EVENT_SCHEMA,
-                              block=block)
+def stateful_transform_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generic stateful transform, applied with the slot state machine as user function."""
+    return stateful_transform(readings(read_log(spark, data_dir, "slot_log")), ["slot_id"], READING_ORDER,
+                              slot_machine, SLOT_EVENT_SCHEMA)

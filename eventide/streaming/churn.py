@@ -10,6 +10,7 @@ Events are kept as changes. Each micro-batch adds the events that are new or dif
 withdraws those that no longer hold; the newest row per log position counts. The event
 log gets the same changes as JSON keyed by board, a withdrawal as a record without payload.
 Board-move alerts follow from the events: a board alerts once, at its fifth insertion.
+So does the optional table of board locations: boards with changed events are located again.
 
 A landing copy of a record already processed (same log position) is dropped
 before the micro-batch by a streaming ``dropDuplicates`` on the record id.
@@ -27,7 +28,7 @@ from eventide.functions.messages import alert_message
 from eventide.functions.text import utf8_bytes
 from eventide.operators.common import top_k_per_group
 from eventide.operators.slots import (
-    READING_COLUMNS, READING_ORDER, decode_slot_records, quarantine, transitions,
+    READING_COLUMNS, READING_ORDER, board_locations, decode_slot_records, quarantine, transitions,
 )
 from eventide.schemas import EVENT_TOPIC, MOVE_ALERT_TOPIC, RECORD_ID, REMOVE
 from eventide.sources.logs import as_log
@@ -60,6 +61,12 @@ MOVE_ALERTS = T.StructType([
     T.StructField("message", T.StringType()), T.StructField("version", T.DoubleType()),
 ])
 
+LOCATIONS = T.StructType([
+    T.StructField("board_id", T.StringType()), T.StructField("slot_id", T.StringType()),
+    T.StructField("holding_slots", T.LongType()), T.StructField("last_slot_id", T.StringType()),
+    T.StructField("last_type", T.StringType()), T.StructField("last_date", T.StringType()),
+])
+
 
 def _newest(changes: DataFrame, keys: list[str], present: str) -> DataFrame:
     """The newest change per key, without keys whose newest change is a withdrawal."""
@@ -78,11 +85,13 @@ def _stored() -> Column:
 class ChurnStream:
     """State and micro-batch logic of the streaming board churn job."""
 
-    def __init__(self, spark: SparkSession, root: str, move_limit: int = 5):
+    def __init__(self, spark: SparkSession, root: str, move_limit: int = 5, locate: bool = False):
         self.spark = spark
         self.root = root
         self.move_limit = move_limit
+        self.locate = locate
         self.state = VersionedTable(spark, f"{root}/state/slots", SLOT_STATE)
+        self.locations = VersionedTable(spark, f"{root}/locations", LOCATIONS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = float(batch_id)
@@ -95,6 +104,8 @@ class ChurnStream:
             utf8_bytes("board_id").alias("record_key"), payload.alias("payload"),
             "log_partition", "log_offset", "record_ts"), EVENT_TOPIC), "event_log", version)
         self._move_alerts(changes, version)
+        if self.locate:
+            self._locate(changes, version)
 
     def _write(self, df: DataFrame, name: str, version: float) -> DataFrame:
         path = batch_output(self.root, name, version)
@@ -164,6 +175,15 @@ class ChurnStream:
             utf8_bytes("board_id").alias("record_key"), utf8_bytes("message").alias("payload")),
             MOVE_ALERT_TOPIC, version), "alert_log", version)
 
+    def _locate(self, changes: DataFrame, version: float) -> None:
+        """Locate again every board named by a changed event, before or after the change."""
+        earlier = self.events(version).join(changes, ["log_partition", "log_offset"], "left_semi")
+        boards = self._write(changes.select("board_id").union(earlier.select("board_id"))
+                             .where("board_id IS NOT NULL").distinct(), "moved", version)
+        now = board_locations(self.events(version + 0.5).join(boards, "board_id", "left_semi"))
+        known = self.locations.read_before(version).join(boards, "board_id", "left_anti")
+        self.locations.write(known.unionByName(now), version)
+
     def events(self, before: float = float("inf")) -> DataFrame:
         """All events of the micro-batches ``before`` a version, corrections applied."""
         changes = read_outputs(self.spark, self.root, "events", EVENTS, before)
@@ -174,9 +194,9 @@ class ChurnStream:
         return _newest(alerts, ["board_id"], "message")
 
 
-def run_churn_stream(spark: SparkSession, source: DataFrame, root: str) -> ChurnStream:
+def run_churn_stream(spark: SparkSession, source: DataFrame, root: str, locate: bool = False) -> ChurnStream:
     """Run streaming board churn over ``source`` until caught up; resumable from ``root``."""
-    job = ChurnStream(spark, root)
+    job = ChurnStream(spark, root, locate=locate)
     deduped = source.dropDuplicates(RECORD_ID)
     run_until_caught_up(deduped.writeStream.foreachBatch(job.process), f"{root}/checkpoint")
     return job

@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff, duckdb_connection, duckdb_rows, spark_rows
 from eventide.oracles import oracle_queries
-from eventide.plans import churn, counts, logs, wordcount
+from eventide.plans import churn, counts, logs, streams, wordcount
 
 JOBS = {
     "decode_text_lines": wordcount.decode_text_lines,
@@ -24,6 +24,8 @@ JOBS = {
     "word_alert_episodes": wordcount.word_alert_episodes,
     "late_count_corrections": wordcount.late_count_corrections,
     "slot_load_hourly": churn.slot_load_hourly,
+    "board_double_placements": churn.board_double_placements,
+    "board_locations_stream": streams.board_locations_stream,
     "ingest_slot_readings": churn.ingest_slot_readings,
     "slot_payload_quarantine": churn.slot_payload_quarantine,
     "slot_reading_audit": churn.slot_reading_audit,

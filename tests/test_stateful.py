@@ -4,7 +4,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
 from eventide.operators.slots import READING_ORDER, readings
@@ -16,11 +15,18 @@ from eventide.sources.logs import read_log
 
 
 def test_batch_form_equals_churn_events(spark, sf001):
+    """Also with so few rows per call that most slots take several calls."""
     rd = readings(read_log(spark, sf001, "slot_log"))
-    block = F.floor(F.unix_seconds("record_ts") / F.lit(6 * 3600))
-    got = stateful_transform(rd, ["slot_id"], READING_ORDER, slot_machine, SLOT_EVENT_SCHEMA,
-                             block=block)
-    assert not diff(spark_rows(got), spark_rows(churn.slot_transitions(spark, sf001)))
+    expected = spark_rows(churn.slot_transitions(spark, sf001))
+    rows_per_batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows_per_batch)
+    try:
+        for size in (before, "7"):
+            spark.conf.set(rows_per_batch, size)
+            got = stateful_transform(rd, ["slot_id"], READING_ORDER, slot_machine, SLOT_EVENT_SCHEMA)
+            assert not diff(spark_rows(got), expected)
+    finally:
+        spark.conf.set(rows_per_batch, before)
 
 
 def test_stream_form_equals_churn_events(spark, sf001, scratch):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
+from eventide.operators.slots import board_locations
 from eventide.plans import churn, counts, wordcount
 from eventide.schemas import ENVELOPE_COLUMNS
 from eventide.sources.logs import distinct_records, read_log
@@ -148,11 +149,12 @@ def test_late_readings_correct_earlier_events(spark, scratch):
     frame = pd.DataFrame(rows).astype({"log_partition": "int32"})
     landing, root = os.path.join(scratch, "slot_log.parquet"), os.path.join(scratch, "churn")
     _write_files(frame, landing, range(4))
-    job = run_churn_stream(spark, table_stream(spark, landing, max_files_per_trigger=1), root)
+    job = run_churn_stream(spark, table_stream(spark, landing, max_files_per_trigger=1), root, locate=True)
     assert spark.read.parquet(os.path.join(root, "out_of_order")).count() > 0
     events = churn.slot_transitions(spark, scratch)
     columns = ["slot_id", "board_id", "date", "type", "log_offset"]
     assert not diff(spark_rows(job.events().select(*columns)), spark_rows(events.select(*columns)))
+    assert not diff(spark_rows(job.locations.latest()), spark_rows(board_locations(events)))
     inserted = {}
     for r in events.orderBy("record_ts").collect():
         if r.type != "REMOVE":
