@@ -12,8 +12,7 @@ log gets the same changes as JSON keyed by board, a withdrawal as a record witho
 Board-move alerts follow from the events: a board alerts once, at its fifth insertion.
 So does the optional table of board locations: boards with changed events are located again.
 
-A landing copy of a record already processed (same log position) is dropped
-before the micro-batch by a streaming ``dropDuplicates`` on the record id.
+A landing copy of a record already processed (same log position) is dropped.
 State never expires.
 """
 
@@ -28,12 +27,12 @@ from eventide.functions.messages import alert_message
 from eventide.functions.text import utf8_bytes
 from eventide.operators.common import top_k_per_group
 from eventide.operators.slots import (
-    READING_COLUMNS, READING_ORDER, board_locations, decode_slot_records, quarantine, transitions,
+    READING_COLUMNS, READING_ORDER, board_locations, decode_payloads, quarantine, transitions,
 )
-from eventide.schemas import EVENT_TOPIC, MOVE_ALERT_TOPIC, RECORD_ID, REMOVE
+from eventide.schemas import EVENT_TOPIC, MOVE_ALERT_TOPIC, REMOVE
 from eventide.sources.logs import as_log
 from eventide.streaming.common import (
-    VersionedTable, batch_output, read_outputs, run_until_caught_up,
+    SeenRecords, VersionedTable, batch_output, read_outputs, run_until_caught_up,
 )
 
 POSITION = T.StructType([
@@ -91,11 +90,12 @@ class ChurnStream:
         self.move_limit = move_limit
         self.locate = locate
         self.state = VersionedTable(spark, f"{root}/state/slots", SLOT_STATE)
+        self.seen = SeenRecords(spark, root)
         self.locations = VersionedTable(spark, f"{root}/locations", LOCATIONS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = float(batch_id)
-        decoded = self._write(decode_slot_records(batch), "decoded", version)
+        decoded = self._write(decode_payloads(self.seen.new_records(batch, version)), "decoded", version)
         self._write(quarantine(decoded), "quarantine", version)
         readings = decoded.where(F.col("problem").isNull()).select(*READING_COLUMNS)
         changes = self._write(self._event_changes(readings, version), "events", version)
@@ -197,6 +197,5 @@ class ChurnStream:
 def run_churn_stream(spark: SparkSession, source: DataFrame, root: str, locate: bool = False) -> ChurnStream:
     """Run streaming board churn over ``source`` until caught up; resumable from ``root``."""
     job = ChurnStream(spark, root, locate=locate)
-    deduped = source.dropDuplicates(RECORD_ID)
-    run_until_caught_up(deduped.writeStream.foreachBatch(job.process), f"{root}/checkpoint")
+    run_until_caught_up(source.writeStream.foreachBatch(job.process), f"{root}/checkpoint")
     return job

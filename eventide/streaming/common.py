@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.sources.logs import read_log_stream
+from eventide.schemas import RECORD_ID
+from eventide.sources.logs import distinct_records, read_log_stream
 
 
 def table_stream(spark: SparkSession, folder: str, table: str | None = None,
@@ -105,4 +107,35 @@ def read_outputs(spark: SparkSession, root: str, name: str, schema: T.StructType
     return spark.read.schema(schema).parquet(*paths)
 
 
+class SeenRecords:
+    """The record ids that a stream has read: a bitmap per partition and run of 32,768 offsets.
+
+    Each micro-batch adds the bitmaps of its new records. So a landing copy is known however
+    late it comes, at a few bits per record and without a state store.
+    """
+
+    SCHEMA = T.StructType([
+        T.StructField("topic", T.StringType()), T.StructField("log_partition", T.IntegerType()),
+        T.StructField("run", T.LongType()), T.StructField("bits", T.BinaryType())])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def new_records(self, batch: DataFrame, version: float) -> DataFrame:
+        """The micro-batch's records that no earlier one held, each once; remembers them."""
+        place = F.bitmap_bit_position("log_offset")
+        seen = read_outputs(self.spark, self.root, "state/seen", self.SCHEMA, version).select(
+            F.col("topic").alias("_topic"), F.col("log_partition").alias("_partition"), "run", "bits")
+        byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+        known = ((F.col("topic") == F.col("_topic")) & (F.col("log_partition") == F.col("_partition"))
+                 & (F.bitmap_bucket_number("log_offset") == F.col("run"))
+                 & (F.getbit(byte.cast("long"), (place % 8).cast("int")) == 1))
+        new = distinct_records(batch).join(seen, known, "left_anti")
+        bits = batch.groupBy(*RECORD_ID[:2], F.bitmap_bucket_number("log_offset").alias("run")).agg(
+            F.bitmap_construct_agg(place).alias("bits"))
+        bits.write.mode("overwrite").parquet(batch_output(self.root, "state/seen", version))
+        return new
+
+
 BatchFunction = Callable[[DataFrame, int], None]

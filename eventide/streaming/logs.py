@@ -1,10 +1,11 @@
 """Streaming copies of logs and the streaming count-alert job.
 
-Both use Spark's own exactly-once machinery: a streaming ``dropDuplicates`` on
+Copies use Spark's own exactly-once machinery: a streaming ``dropDuplicates`` on
 the record id (its state remembers every record seen, so a landing copy in a
 later file is dropped) and file sinks whose commit log ties each output file
 to a micro-batch. For large deployments use the RocksDB state store provider,
-which keeps that state on local disk instead of the executor heap.
+which keeps that state on local disk instead of the executor heap. The jobs that
+write several tables remember the records they have read in compact bitmaps.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.codecs import count_value_problem, decode_long
-from eventide.functions.messages import alert_message
+from eventide.functions.messages import alert_message, reading_audit_line
 from eventide.functions.text import utf8, utf8_bytes
+from eventide.operators.slots import decode_payloads, quarantine
 from eventide.schemas import ALERT_TOPIC, ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID
 from eventide.sources.logs import as_log
-from eventide.streaming.common import batch_output, run_until_caught_up
+from eventide.streaming.common import SeenRecords, batch_output, run_until_caught_up
 
 
 #: Alerts of the count-alert stream, by position of the count they were raised on.
@@ -53,15 +55,13 @@ def count_alert_stream(source: DataFrame, root: str, limit: int = 5) -> None:
     whose payload is not 8 bytes go to the quarantine, counts at or above
     ``limit`` become alerts keyed by word.
     """
-    records = source.dropDuplicates(RECORD_ID)
-    problem = count_value_problem("payload")
-    decoded = records.select(
-        "log_partition", "log_offset", "record_ts", "record_key", "payload",
-        problem.alias("reason"), utf8("record_key").alias("word"),
-        decode_long("payload").alias("count"))
+    seen = SeenRecords(source.sparkSession, root)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = seen.new_records(batch, batch_id).select(
+            "log_partition", "log_offset", "record_ts", "record_key", "payload",
+            count_value_problem("payload").alias("reason"), utf8("record_key").alias("word"),
+            decode_long("payload").alias("count")).persist()
         try:
             batch.where(F.col("reason").isNotNull()).select(
                 "log_partition", "log_offset", "record_key",
@@ -77,7 +77,7 @@ def count_alert_stream(source: DataFrame, root: str, limit: int = 5) -> None:
         finally:
             batch.unpersist()
 
-    run_until_caught_up(decoded.writeStream.foreachBatch(write_batch), f"{root}/checkpoint")
+    run_until_caught_up(source.writeStream.foreachBatch(write_batch), f"{root}/checkpoint")
 
 
 def slot_audit_stream(source: DataFrame, root: str) -> None:
@@ -86,30 +86,20 @@ def slot_audit_stream(source: DataFrame, root: str) -> None:
     Stateless apart from the de-duplication of landing copies; both outputs
     are exactly-once file sinks fed from one micro-batch function.
     """
-    from eventide.functions.codecs import reading_fields, reading_problem
-    from eventide.functions.messages import reading_audit_line
-
-    records = source.dropDuplicates(RECORD_ID)
-    fields = reading_fields("payload")
-    decoded = records.select("log_partition", "log_offset", "payload", fields.alias("_f")).select(
-        "log_partition", "log_offset", "payload",
-        reading_problem("payload", F.col("_f")).alias("reason"), "_f")
-    line = (F.when(F.col("reason").isNull(),
-                   reading_audit_line("_f.tester", "_f.slotId", "_f.boardId", "_f.loadDate"))
-             .when(F.col("reason") == "null", F.lit(" val: null")))
+    seen = SeenRecords(source.sparkSession, root)
+    line = (F.when(F.col("problem").isNull(), reading_audit_line("tester", "slot_id", "board_id", "load_date"))
+             .when(F.col("problem") == "null", F.lit(" val: null")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = decode_payloads(seen.new_records(batch, batch_id)).persist()
         try:
             batch.select("log_partition", "log_offset", line.alias("line")) \
                 .write.mode("overwrite").parquet(batch_output(root, "audit", batch_id))
-            batch.where(F.col("reason").isNotNull()).select(
-                "log_partition", "log_offset", "payload", "reason") \
-                .write.mode("overwrite").parquet(batch_output(root, "quarantine", batch_id))
+            quarantine(batch).write.mode("overwrite").parquet(batch_output(root, "quarantine", batch_id))
         finally:
             batch.unpersist()
 
-    run_until_caught_up(decoded.writeStream.foreachBatch(write_batch), f"{root}/checkpoint")
+    run_until_caught_up(source.writeStream.foreachBatch(write_batch), f"{root}/checkpoint")
 
 
 __all__ = ["ENVELOPE", "copy_log_stream", "count_alert_stream", "read_copied_log",

@@ -8,8 +8,9 @@ small state (see :mod:`eventide.streaming.common`):
 * ``clocks``: per log partition, the highest ``record_ts`` of its
   token-bearing records so far and the highest offset processed. Each
   partition must be delivered in offset order across micro-batches, as a log
-  consumer reads it; a landing copy arriving later sits at or below the
-  processed offset and is skipped.
+  consumer reads it. A landing copy arriving later is skipped. A record that
+  arrives behind its partition's processed offset for the first time cannot be
+  counted in order any more, so it is written to the folder ``out_of_order``.
 * ``windows``: kept-token counts per ``(word, window)`` not yet emitted (in
   ``final`` mode) or all of them (in ``running`` mode).
 
@@ -39,9 +40,9 @@ from eventide.functions.text import (
 from eventide.operators.common import broadcast_if_small
 from eventide.operators.ordered import OFFSET_BLOCK, offset_block, running_max_before
 from eventide.schemas import ALERT_TOPIC, COUNT_TOPIC
-from eventide.sources.logs import as_log, distinct_records
+from eventide.sources.logs import as_log
 from eventide.streaming.common import (
-    VersionedTable, batch_output, read_outputs, run_until_caught_up, table_stream, versions,
+    SeenRecords, VersionedTable, batch_output, read_outputs, run_until_caught_up, table_stream, versions,
 )
 
 CLOCKS = T.StructType([
@@ -85,6 +86,7 @@ class WordCountStream:
         self.clocks = VersionedTable(spark, f"{root}/state/clocks", CLOCKS)
         self.windows = VersionedTable(spark, f"{root}/state/windows", WINDOWS)
         self.partitions = partitions
+        self.seen = SeenRecords(spark, root)
 
     # -- one micro-batch -------------------------------------------------
 
@@ -104,11 +106,14 @@ class WordCountStream:
                                "start a new output folder for more input")
         clocks = self.clocks.read_before(version)
         windows = self.windows.read_before(version)
-        records = distinct_records(batch)
+        records = self.seen.new_records(batch, version)
         known = broadcast_if_small(clocks)
-        fresh = (records.join(known.select("topic", "log_partition", "max_offset", "clock"),
-                              ["topic", "log_partition"], "left")
-                 .where(F.col("max_offset").isNull() | (F.col("log_offset") > F.col("max_offset"))))
+        records = records.join(known.select("topic", "log_partition", "max_offset", "clock"),
+                               ["topic", "log_partition"], "left")
+        behind = F.coalesce(F.col("log_offset") <= F.col("max_offset"), F.lit(False))
+        records.where(behind).select(*batch.columns).write.mode("overwrite").parquet(
+            batch_output(self.root, "out_of_order", version))
+        fresh = records.where(~behind)
         lines = fresh.select("topic", "log_partition", "log_offset", "record_ts",
                              F.col("clock").alias("stored_clock"), utf8("payload").alias("line"))
         bearing = lines.where(has_tokens("line"))

@@ -200,3 +200,19 @@ def test_published_counts_can_be_read_by_the_alert_job(spark, sf001, scratch):
     read_back = counts.word_count_alerts_table(spark, scratch).select("word", "count", "message")
     direct = wordcount.text_to_alerts_table(spark, sf001).select("word", "count", "message")
     assert not diff(spark_rows(read_back), spark_rows(direct))
+
+
+def test_word_count_reports_records_behind_the_processed_offset(spark, scratch):
+    import datetime as dt
+    import pandas as pd
+    # Made-up lines; the second file holds an unread record behind the first one's, and a copy.
+    frame = pd.DataFrame([
+        {"topic": "wc-input", "log_partition": 0, "log_offset": offset, "part": part, "record_key": b"k",
+         "record_ts": pd.Timestamp(dt.datetime(2026, 3, 2, 0, 0, offset % 60)), "payload": b"word"}
+        for part, offset in [(0, 0), (0, 40_000), (1, 7), (1, 40_000), (1, 40_001), (2, 7), (2, 0)]
+    ]).astype({"log_partition": "int32"})
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "words")
+    _write_files(frame, landing, range(3))
+    job = run_word_count_stream(spark, table_stream(spark, landing, max_files_per_trigger=1), root, mode="running")
+    assert [r.log_offset for r in spark.read.parquet(os.path.join(root, "out_of_order")).collect()] == [7]
+    assert job.running_counts().agg(F.sum("count")).first()[0] == 3
