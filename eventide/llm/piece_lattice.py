@@ -32,7 +32,7 @@ SPACE, SPACE_MARK = 32, "▁"
 #: Words whose N best segmentations a worker remembers.
 REMEMBERED_WORDS = 40_000
 #: Text whose lattices are in memory at once.
-LATTICE_BYTES = 1 << 20
+LATTICE_BYTES = 1 << 19
 _FILTER_BITS = 22
 _CHANGE = pa.struct([("piece", pa.int32()), ("pieces", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("loss", pa.float64()), ("changes", pa.list_(_CHANGE))]))
@@ -249,26 +249,32 @@ def _encode(column: pa.Array, vocabulary: Vocabulary, n: int) -> list[pa.Array]:
             pa.array(np.bincount(row, total[which], rows)), pa.array(alternatives, _ALTERNATIVES)]
 
 
-def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n: int = N_BEST) -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n: int = N_BEST, verify: bool = False) -> DataFrame:
     """Add ``ids``, ``score`` and ``alternatives`` to every row with a ``text``.
 
     ``ids`` is the best segmentation. ``alternatives`` are the next ``n - 1`` in order
     (fewer if the text has no more): what they lose against the best score, and which
     runs of pieces they replace by which ids. Null and empty texts have no ids.
+    ``verify`` also decodes the ids at once, and adds whether that gave the text back as
+    ``round_trip``; a decoding step of its own would move all texts and ids once more.
     Other columns pass through; older columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    added = ["ids", "score", "alternatives", *(["round_trip"] if verify else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch, "text", max_bytes=LATTICE_BYTES):
-                columns = _encode(part.column("text"), shared.value, n)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *columns], [*part.schema.names, "ids", "score", "alternatives"])
-
-    docs = docs.drop("ids", "score", "alternatives")
+                text = part.column("text")
+                columns = _encode(text, shared.value, n)
+                if verify:
+                    decoded = decode_ids(columns[0], shared.value)
+                    columns.append(pc.equal(decoded, pc.fill_null(text.cast(pa.string()), "")))
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *added])
+
+    docs = docs.drop(*added)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return docs.mapInArrow(encode, ", ".join([*fields, _ENCODED]))
+    return docs.mapInArrow(encode, ", ".join([*fields, _ENCODED, *(["round_trip boolean"] if verify else [])]))
 
 
 def decode_ids(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:

@@ -65,9 +65,6 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``doc_id, n_pieces, ids, score, alternatives, round_trip``.
     """
-    vocabulary = piece_lattice.load_vocabulary()
-    encoded = piece_lattice.encode_pieces(
-        _table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return piece_lattice.decode_pieces(encoded, vocabulary).select(
-        "doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "alternatives",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    encoded = piece_lattice.encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                          piece_lattice.load_vocabulary(), verify=True)
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "alternatives", "round_trip")

@@ -101,6 +101,8 @@ def test_pieces_decode_to_the_text(spark, vocabulary):
     assert encoded.columns == ["text", "ids", "score", "alternatives"]
     for row in piece_lattice.decode_pieces(encoded, vocabulary).collect():
         assert row.decoded == (row.text or "")
+    verified = piece_lattice.encode_pieces(docs, vocabulary, verify=True)
+    assert verified.where("round_trip").count() == len(TEXTS)
 
 
 def test_secrets_in_whole_texts(spark):
