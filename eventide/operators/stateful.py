@@ -57,9 +57,9 @@ def _scan_sorted(batches, keys: list[str], fn: UserFunction, output_schema: T.St
             continue
         starts = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy().nonzero()[0].tolist()
         outputs = []
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
+        found = zip(*[batch[k].iloc[starts] for k in keys])
+        for key, start, end in zip(found, starts, [*starts[1:], len(batch)]):
             rows = batch.iloc[start:end].reset_index(drop=True)
-            key = tuple(rows.loc[0, keys])
             if key != current:
                 current, state = key, None
             produced, state = fn(key, rows, state)
@@ -145,15 +145,16 @@ def double_placements(key: tuple, rows: pd.DataFrame, state: dict | None):
     """
     held = state or {}
     found = []
-    for row in rows.itertuples(index=False):
-        if row.type == REMOVE:
-            held.pop(row.slot_id, None)
+    columns = [rows[name] for name in ("type", "slot_id", "date", "log_partition", "log_offset")]
+    for event, slot, date, partition, offset in zip(*columns):
+        if event == REMOVE:
+            held.pop(slot, None)
             continue
         if held:
-            found.append({"log_partition": row.log_partition, "log_offset": row.log_offset,
-                          "board_id": key[0], "slot_id": row.slot_id, "date": row.date,
-                          "other_slots": len(held), "other_slot_id": next(reversed(held))})
-        held[row.slot_id] = True
+            found.append({"log_partition": partition, "log_offset": offset, "board_id": key[0],
+                          "slot_id": slot, "date": date, "other_slots": len(held),
+                          "other_slot_id": next(reversed(held))})
+        held[slot] = True
     return found, held
 
 
