@@ -2,10 +2,10 @@
 
 Texts become templates: names, numbers and numbers with a unit turn into typed
 placeholders, everything else into lower-case words without punctuation.
-Benchmark windows of eight template words are indexed at every position,
-document windows at every fourth, so any shared run of eleven words has a window
-in common; the two are hash-joined. Each hit fixes how item and document line
-up. The whole item is then compared word for word along that line, and what
+Windows of eight template words are hashed at every position of items and
+documents and joined, so any shared run of eight words is seen. An item below
+eight words is one window of its own length. Each hit fixes how item and document
+line up. The whole item is then compared word for word along that line, and what
 stands in its placeholders must be consistent: one value of the item always
 matches the same value of the document.
 
@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.common import broadcast_if_small, materialize
 
-#: Template words in a window, and the step between windows of a document.
+#: Template words in a window; a shorter item is a window as a whole.
 WINDOW = 8
-STEP = 4
 #: Words that must agree in line with an item; shorter items need this share of their words.
 AGREEING_WORDS = 13
 AGREEING_SHARE = 0.8
@@ -51,10 +50,11 @@ def slot_values(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SLOT), F.lit(0))
 
 
-def _windows(df: DataFrame, words: str, step: int) -> Column:
-    last = F.size(words) - WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, WINDOW)))
+def _windows(words: str, length: str) -> Column:
+    """Hashes of all runs of ``length`` words, in the order of their first words."""
+    last = F.size(words) - F.col(length)
+    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, F.col(length))))
 
 
 def _is_slot(word: Column) -> Column:
@@ -72,40 +72,53 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (``doc_id, text``) that hold an item (``item_id, text``) of the benchmark.
 
     Returns one row per document and item: ``doc_id, item_id, agreeing_words,
-    item_words``. Null and empty texts never match. An item below eight words is
-    too short to be told from chance and is not searched for. Rows with the same
-    id are judged one by one and reported once; other columns are ignored.
+    item_words``. Null and empty texts never match. Items below eight words are
+    found where all their words stand in a row, items without any words (numbers
+    only) where their own values do. Rows with the same id are judged one by one
+    and reported once; other columns are ignored.
     """
     items = materialize(
         benchmark.select("item_id", template_words(F.col("text")).alias("item"),
                          slot_values(F.col("text")).alias("item_slots"))
-        .where(F.size("item") >= WINDOW).distinct())
-    index = items.select("item_id", F.posexplode(_windows(items, "item", 1)).alias("at", "window"))
-    cut = docs.select("doc_id", template_words(F.col("text")).alias("words"))
-    found = (cut.select("doc_id", F.posexplode(_windows(cut, "words", STEP)).alias("n", "window"))
+        .where(F.size("item") > 0).distinct()
+        .withColumn("length", F.least(F.size("item"), F.lit(WINDOW))))
+    index = items.select("item_id", F.posexplode(_windows("item", "length")).alias("at", "window"))
+    lengths = [F.lit(row.length) for row in items.select("length").distinct().collect()]
+    cut = (docs.select("doc_id", template_words(F.col("text")).alias("words"))
+           .select("*", F.explode(F.array(*lengths).cast("array<int>")).alias("length")))
+    found = (cut.select("doc_id", F.posexplode(_windows("words", "length")).alias("n", "window"))
              .join(broadcast_if_small(index), "window")
-             .select("doc_id", "item_id", (F.col("n") * STEP - F.col("at")).alias("shift")))
-    found = materialize(found.distinct())
+             .groupBy("doc_id", "item_id").agg(F.collect_set(F.col("n") - F.col("at")).alias("shifts")))
+    found = materialize(found)
 
     texts = docs.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id", "left_semi")
     texts = texts.select("doc_id", template_words(F.col("text")).alias("words"),
                          slot_values(F.col("text")).alias("doc_slots"))
     pairs = found.join(texts, "doc_id").join(broadcast_if_small(items), "item_id")
     pairs = (pairs.withColumn("slot_at", F.when(F.size("item_slots") > 0, _slot_numbers("item")))
-             .withColumn("doc_slot_at", F.when(F.size("item_slots") > 0, _slot_numbers("words"))))
-    places = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.get(
-        "item", i) == F.get("words", F.greatest(i + F.col("shift"), F.lit(-1))))
-    pairs = pairs.withColumn("places", places)
-    filled = F.transform(
-        F.filter("places", lambda i: _is_slot(F.get("item", i))),
-        lambda i: F.struct(F.lower(F.get("item_slots", F.get("slot_at", i))).alias("item"),
-                           F.lower(F.get("doc_slots", F.get("doc_slot_at", i + F.col("shift"))))
-                           .alias("doc")))
-    pairs = pairs.withColumn("filled", F.array_distinct(filled))
-    consistent = ((F.size(F.array_distinct("filled.item")) == F.size("filled"))
-                  & (F.size(F.array_distinct("filled.doc")) == F.size("filled")))
+             .withColumn("doc_slot_at", F.when(F.size("item_slots") > 0, _slot_numbers("words")))
+             .withColumn("worded", F.exists("item", lambda w: ~_is_slot(w))))
+
+    def line(shift: Column) -> Column:
+        """Where item and document agree along one line, and what fills the placeholders there."""
+        places = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.get(
+            "item", i) == F.get("words", F.greatest(i + shift, F.lit(-1))))
+        filled = F.transform(
+            F.filter(places, lambda i: _is_slot(F.get("item", i))),
+            lambda i: F.struct(F.lower(F.get("item_slots", F.get("slot_at", i))).alias("item"),
+                               F.lower(F.get("doc_slots", F.get("doc_slot_at", i + shift)))
+                               .alias("doc")))
+        return F.struct(F.size(places).alias("agreeing"), F.array_distinct(filled).alias("filled"))
+
+    def consistent(filled: Column) -> Column:
+        return ((F.size(F.array_distinct(filled["item"])) == F.size(filled))
+                & (F.size(F.array_distinct(filled["doc"])) == F.size(filled))
+                & (F.col("worded") | F.forall(filled, lambda v: v["item"] == v["doc"])))
+
     enough = F.least(F.lit(AGREEING_WORDS), F.ceil(F.size("item") * AGREEING_SHARE))
-    return (pairs.where((F.size("places") >= enough) & consistent)
-            .groupBy("doc_id", "item_id")
-            .agg(F.max(F.size("places")).alias("agreeing_words"),
-                 F.max(F.size("item")).alias("item_words")))
+    lines = F.filter(F.transform("shifts", line),
+                     lambda x: (x["agreeing"] >= enough) & consistent(x["filled"]))
+    return (pairs.select("doc_id", "item_id", F.array_max(lines["agreeing"]).alias("agreeing"),
+                         F.size("item").alias("words"))
+            .where("agreeing IS NOT NULL").groupBy("doc_id", "item_id")
+            .agg(F.max("agreeing").alias("agreeing_words"), F.max("words").alias("item_words")))

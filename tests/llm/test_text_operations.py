@@ -196,3 +196,18 @@ def test_benchmark_items_are_found_with_other_names_and_numbers(spark):
     assert {(r.doc_id, r.item_id) for r in found} >= {(1, 70), (2, 70)}
     assert {r.doc_id for r in found}.isdisjoint({3, 4, 5, 6, 7})
     assert len(found) == len({(r.doc_id, r.item_id) for r in found})
+
+
+def found_pairs(spark, docs, bench):
+    found = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"),
+                                   spark.createDataFrame(bench, "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_short_benchmark_items_are_found_at_every_position(spark):
+    item = "which river runs past the old mill town"
+    docs = [(i, "so " * i + item + " he asked") for i in range(8)]
+    docs += [(20, "he asked how many legs do 9 spiders have"), (21, "说吧，河水为什么向东流，他问"), (22, "rows 7 and 5, 8")]
+    bench = [(1, item), (2, "how many legs do 3 spiders have"), (3, "河水为什么向东流"), (4, "5, 8"), (5, "5, 9")]
+    assert found_pairs(spark, docs, bench) == {*((i, 1) for i in range(8)), (20, 2), (21, 3), (22, 4)}
+    assert found_pairs(spark, docs, []) == set()
