@@ -7,7 +7,7 @@ documents and joined, so any shared run of eight words is seen. An item below
 eight words is one window of its own length. Each hit fixes how item and document
 line up. The whole item is then compared word for word along that line, and what
 stands in its placeholders must be consistent: one value of the item always
-matches the same value of the document.
+matches the same value of the document. Two values may become equal there.
 
 Benchmarks are small; their windows are broadcast only after counting them.
 """
@@ -112,7 +112,6 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def consistent(filled: Column) -> Column:
         return ((F.size(F.array_distinct(filled["item"])) == F.size(filled))
-                & (F.size(F.array_distinct(filled["doc"])) == F.size(filled))
                 & (F.col("worded") | F.forall(filled, lambda v: v["item"] == v["doc"])))
 
     enough = F.least(F.lit(AGREEING_WORDS), F.ceil(F.size("item") * AGREEING_SHARE))

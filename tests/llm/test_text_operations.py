@@ -211,3 +211,10 @@ def test_short_benchmark_items_are_found_at_every_position(spark):
     bench = [(1, item), (2, "how many legs do 3 spiders have"), (3, "河水为什么向东流"), (4, "5, 8"), (5, "5, 9")]
     assert found_pairs(spark, docs, bench) == {*((i, 1) for i in range(8)), (20, 2), (21, 3), (22, 4)}
     assert found_pairs(spark, docs, []) == set()
+
+
+def test_different_numbers_of_an_item_may_become_equal(spark):
+    item = "a basket holds 12 apples and 3 pears so how many pieces of fruit are in it"
+    docs = [(1, item.replace("12", "5").replace("3", "5")), (2, item)]
+    twice = item.replace("3", "12")
+    assert found_pairs(spark, docs, [(1, item), (2, twice)]) == {(1, 1), (2, 1), (1, 2)}
