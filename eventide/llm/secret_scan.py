@@ -5,7 +5,7 @@ and a value), ``access`` (cloud access keys) and ``hex`` (long hexadecimal runs)
 Then every value that follows a credential word is priced: dynamic programming
 finds the cheapest way to build it from known words, dates, repeats, keyboard
 walks and brute-force characters. A value that takes more than ``GUESSES``
-guesses is reported as ``guess`` unless a fixed format covers it already.
+guesses is reported as ``guess`` unless a fixed format covers all of it already.
 
 Arrow's linear-time matcher first picks the texts that can hold a finding, so
 Python's matcher sees only few of them, though always their whole text.
@@ -35,7 +35,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _CONTEXT = re.compile(
     r"""(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?)["']?\s{0,3}"""
-    r"""(?:=>|:=|[:=]|is\s)\s{0,3}(?:"([^"\n]{6,100})"|'([^'\n]{6,100})'|([^\s"']{6,100}))""",
+    r"""(?:=>|:=|[:=]|is\s)\s{0,3}(?:"((?:[^"\\\n]|\\.){6,}+)"|'((?:[^'\\\n]|\\.){6,}+)'|"""
+    r""""([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"']{6,}))""",
     re.ASCII)
 #: Linear-time filters: a text that matches none of them holds no finding.
 _MAYBE = (r"(?i)(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?)"
@@ -50,29 +51,30 @@ _NEXT = {a + b for row in _ROWS for s in (row, row[::-1]) for a, b in zip(s, s[1
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)[01]\d\1[0-3]\d)?|[0-3]\d([-/.]?)[01]\d\2(?:19|20)?\d\d")
 
 
-def guess_cost(value: str, known: frozenset[str] | set[str] = frozenset()) -> float:
+def guess_cost(value: str, known: frozenset[str] | set[str] = frozenset(),
+               limit: float = math.inf) -> float:
     """Guesses (as a power of ten) to find ``value``, by its cheapest segmentation.
 
     ``known`` are lower-case words that an attacker would try, beside the common ones.
+    Costs from ``limit`` on are not told apart, which keeps long values quick.
     """
     n, lower = len(value), value.lower()
     plain = lower.translate(_PLAIN)
     words = {w: math.log10(i + 2) for i, w in enumerate(_COMMON)}
     rare = math.log10(len(known) + len(_COMMON) + 2)
-    dates = {}
-    for i in range(n):
-        if match := _DATE.match(value, i):
-            dates[i] = match.end()
+    lengths = sorted({len(w) for w in (*words, *known)})
     best = [0.0] + [math.inf] * n
     for i in range(n):
+        if best[i] >= limit:
+            continue
         now = best[i] + 0.3  # another segment to combine
 
         def offer(end: int, cost: float) -> None:
             best[end] = min(best[end], now + cost)
 
         best[i + 1] = min(best[i + 1], best[i] + 1.0)  # brute force: ten guesses a character
-        if i in dates:
-            offer(dates[i], 4.6)  # days in about a century
+        if match := _DATE.match(value, i):
+            offer(match.end(), 4.6)  # days in about a century
         same = walk = i + 1
         while same < n and value[same] == value[i]:
             same += 1
@@ -82,7 +84,7 @@ def guess_cost(value: str, known: frozenset[str] | set[str] = frozenset()) -> fl
             offer(same, 1.5 + math.log10(same - i))
         if walk - i >= 4:
             offer(walk, 1.9 + math.log10(walk - i))
-        for j in range(i + 3, n + 1):
+        for j in (i + length for length in lengths if i + length <= n):
             piece, spelled = lower[i:j], plain[i:j]
             cost = min(words.get(piece, math.inf), words.get(spelled, math.inf),
                        rare if piece in known or spelled in known else math.inf)
@@ -100,7 +102,7 @@ def text_secrets(text: str) -> list[tuple[int, int, int]]:
     base = sorted((s, e) for s, _, e in found)
     for match in _CONTEXT.finditer(text):
         start, end = match.span(match.lastindex)
-        if any(s < end and start < e for s, e in base):
+        if any(s <= start and end <= e for s, e in base):
             continue
         if known is None:  # prose after a credential word is made of the text's other words
             seen: dict[str, int] = {}
@@ -109,7 +111,7 @@ def text_secrets(text: str) -> list[tuple[int, int, int]]:
             known = seen
         own = re.findall(r"[^\W\d_]{3,}", match[match.lastindex].lower())
         others = {w for w in own if known.get(w, 0) > own.count(w)}
-        if guess_cost(text[start:end], others) >= GUESSES:
+        if guess_cost(text[start:end], others, GUESSES) >= GUESSES:
             found.append((start, 3, end))
     return sorted(found)
 

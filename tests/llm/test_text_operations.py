@@ -218,3 +218,15 @@ def test_different_numbers_of_an_item_may_become_equal(spark):
     docs = [(1, item.replace("12", "5").replace("3", "5")), (2, item)]
     twice = item.replace("3", "12")
     assert found_pairs(spark, docs, [(1, item), (2, twice)]) == {(1, 1), (2, 1), (1, 2)}
+
+
+def test_secrets_are_redacted_up_to_their_end(spark):
+    # Every credential here is made up for the test.
+    long = "".join(chr(33 + i * i * 7 % 89) for i in range(4000)).translate({34: "x", 39: "y", 92: "z"})
+    texts = [f"api-key: {long} end", f'pwd="{long} {long}" end', 'password="abcdefgh!Zk#9vQ" end',
+             'pwd = "kX9#\\"vL2$pQ!m" end', "pwd=" + "x" * 200_000 + " end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secret_scan.find_secrets(docs, redact=True).collect()}
+    assert [clean[i] for i in range(4)] == ["api-key: [guess] end", 'pwd="[guess]" end', '[assign]" end',
+                                            'pwd = "[guess]" end']
+    assert clean[4] == texts[4]
