@@ -38,6 +38,7 @@ _CONTEXT = re.compile(
     r"""(?:=>|:=|[:=]|is\s)\s{0,3}(?:"((?:[^"\\\n]|\\.){6,}+)"|'((?:[^'\\\n]|\\.){6,}+)'|"""
     r""""([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"']{6,}))""",
     re.ASCII)
+_WORD = re.compile(r"[^\W\d_]{3,}")
 #: Linear-time filters: a text that matches none of them holds no finding.
 _MAYBE = (r"(?i)(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?)"
           r"[\"']?\s*(?:=|:|is\s)|AKIA[A-Z0-9]{12}|[0-9a-f]{32}")
@@ -93,24 +94,29 @@ def guess_cost(value: str, known: frozenset[str] | set[str] = frozenset(),
     return best[n]
 
 
+def _words_outside(text: str, spans: list[tuple[int, int]]) -> set[str]:
+    """Lower-case words of ``text`` beside ``spans``, so that copies of a secret don't count."""
+    kept, done = [], 0
+    for start, end in sorted(spans):
+        kept.append(text[done:start])
+        done = max(done, end)
+    return set(_WORD.findall(" ".join([*kept, text[done:]]).lower()))
+
+
 def text_secrets(text: str) -> list[tuple[int, int, int]]:
     """Findings in one text as (start, place in ``KINDS``, end), ordered; offsets in code points."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    base = [(s, e) for s, _, e in found]
+    values = [m.span(m.lastindex) for m in _CONTEXT.finditer(text)]
     known = None
-    base = sorted((s, e) for s, _, e in found)
-    for match in _CONTEXT.finditer(text):
-        start, end = match.span(match.lastindex)
+    for start, end in values:
         if any(s <= start and end <= e for s, e in base):
             continue
         if known is None:  # prose after a credential word is made of the text's other words
-            seen: dict[str, int] = {}
-            for word in re.findall(r"[^\W\d_]{3,}", text.lower()):
-                seen[word] = seen.get(word, 0) + 1
-            known = seen
-        own = re.findall(r"[^\W\d_]{3,}", match[match.lastindex].lower())
-        others = {w for w in own if known.get(w, 0) > own.count(w)}
+            known = _words_outside(text, base + values)
+        others = known.intersection(_WORD.findall(text[start:end].lower()))
         if guess_cost(text[start:end], others, GUESSES) >= GUESSES:
             found.append((start, 3, end))
     return sorted(found)

@@ -230,3 +230,9 @@ def test_secrets_are_redacted_up_to_their_end(spark):
     assert [clean[i] for i in range(4)] == ["api-key: [guess] end", 'pwd="[guess]" end', '[assign]" end',
                                             'pwd = "[guess]" end']
     assert clean[4] == texts[4]
+
+
+def test_copies_of_a_secret_do_not_make_it_cheap():
+    # The credential is made up for the test.
+    text = "pwd=kxqzwvrtplmn\nretry with pwd=kxqzwvrtplmn"
+    assert secret_scan.text_secrets(text) == [(4, 3, 16), (32, 3, 44)]
