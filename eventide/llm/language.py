@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from eventide.llm.text import row_slices, utf8, word_spans
 
-#: Labelled texts that a model learns from, about; more are thinned evenly by id hash.
-TRAINING_TEXTS = 6000
+#: Texts of each language that a model learns from, about; more are thinned by a hash.
+TRAINING_TEXTS = 1500
 #: Score that a change of language costs, in units of log probability.
 SWITCH_PENALTY = 12.0
 TRIGRAM_CODES = 1 << 16
@@ -89,13 +89,15 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def train_language_model(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of labelled documents (``doc_id, text, lang``).
 
-    About ``texts`` of them are used, chosen by a hash of ``doc_id``, so the model's
-    cost is bounded; rows without text or label are ignored. What reaches the driver
-    is one table of trigram counts per language.
+    About ``texts`` of every language are used, chosen by a hash of id and text, and
+    all of a language that has fewer. So the model's cost is bounded, and a rare
+    language is learnt however many other documents there are. Rows without text or
+    label are ignored. What reaches the driver is one table of trigram counts per language.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    thin = max(1.0, labelled.count() / texts)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) / thin))
+    shares = labelled.groupBy("lang").agg((F.lit(texts) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
+    sample = labelled.join(F.broadcast(shares), "lang").where(place < F.col("share"))
     counts = (sample.select("text", "lang")
               .mapInArrow(_count_trigrams, "lang string, code int, n long")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
@@ -122,6 +124,7 @@ def _step(scores: np.ndarray, before: np.ndarray, penalty: float) -> np.ndarray:
 def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """Best label of every word: ``scores`` is words x labels, ``counts`` words per text."""
     labels = scores.shape[1]
+    kind = np.min_scalar_type(labels)
     blocks = -(-counts // BLOCK_WORDS)
     text_start, first_block = np.cumsum(counts) - counts, np.cumsum(blocks) - blocks
     nth = np.arange(blocks.sum()) - np.repeat(first_block, blocks)
@@ -143,7 +146,7 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
     most = int(blocks.max(initial=0))
     longer = [int(np.searchsorted(-blocks[by_blocks], -t, side="left")) for t in range(most)]
     ahead = np.zeros((len(counts), labels), np.float32)
-    came = np.zeros((len(start), labels), np.int8)
+    came = np.zeros((len(start), labels), kind)
     for t, n in enumerate(longer):
         texts = by_blocks[:n]
         at = place[first_block[texts] + t]
@@ -151,8 +154,8 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
         came[at] = options.argmax(1)
         ahead[texts] = options.max(1)
         ahead[texts] -= ahead[texts].max(1, keepdims=True)
-    last, entry = np.zeros(len(start), np.int8), np.zeros(len(start), np.int8)
-    now = ahead.argmax(1).astype(np.int8)
+    last, entry = np.zeros(len(start), kind), np.zeros(len(start), kind)
+    now = ahead.argmax(1).astype(kind)
     for t in reversed(range(most)):
         texts = by_blocks[:longer[t]]
         at = place[first_block[texts] + t]
@@ -162,14 +165,14 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
     # Inside the blocks, now that the label before each of them is known.
     best = np.full((len(start), labels), -np.inf, np.float32)
     best[np.arange(len(start)), entry] = 0
-    back = np.zeros((BLOCK_WORDS, len(start), labels), np.int8)
+    back = np.zeros((BLOCK_WORDS, len(start), labels), kind)
     for t, n in enumerate(active):
         if n:
             top = best[:n].argmax(1)
             stay = best[:n] >= best[np.arange(n), top][:, None] - penalty
             back[t, :n] = np.where(stay, np.arange(labels), top[:, None])
             best[:n] = _step(scores[start[:n] + t], best[:n], penalty)
-    out, now = np.zeros(len(scores), np.int8), last
+    out, now = np.zeros(len(scores), kind), last
     for t in reversed(range(BLOCK_WORDS)):
         n = active[t]
         out[start[:n] + t] = now[:n]

@@ -236,3 +236,18 @@ def test_copies_of_a_secret_do_not_make_it_cheap():
     # The credential is made up for the test.
     text = "pwd=kxqzwvrtplmn\nretry with pwd=kxqzwvrtplmn"
     assert secret_scan.text_secrets(text) == [(4, 3, 16), (32, 3, 44)]
+
+
+def test_rare_languages_are_learnt_beside_many_other_texts(spark):
+    rows = [(i, f"the weather was fine on day {i}", "en") for i in range(4000)]
+    rows += [(5000 + i, f"säät olivat hyvät päivänä {i}", "fi") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs, texts=40)
+    assert model.languages == ["en", "fi"]
+    assert language.identify_language(docs.where("lang = 'fi'"), model).where("lang_pred = 'fi'").count() == 4
+
+
+def test_viterbi_takes_many_languages():
+    scores = np.zeros((3, 300), np.float32)
+    scores[:, 290] = 5
+    assert language.viterbi(scores, np.array([3]), 1.0).tolist() == [290] * 3
