@@ -42,16 +42,27 @@ def language_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def near_duplicate_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies; rows without an id all stay."""
-    kept = near_duplicates(docs.where("doc_id IS NOT NULL")).where("kept").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.where("doc_id IS NULL")).select(*docs.columns))
+    """Keep one document of every group of near copies, the one with the smallest id.
+
+    Texts are told apart by a hash, so different texts under one id are judged each
+    on its own. Rows without an id or a text all stay.
+    """
+    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        "doc_id", F.xxhash64("text").alias("key"), F.struct("*").alias("row"))
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "class_id").distinct()
+    kept = (rows.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(groups, "key")
+            .groupBy("class_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.*"))
+    return (rows.join(kept, ["doc_id", "key"], "left_semi").dropDuplicates(["doc_id", "key"])
+            .select("row.*").union(docs.where("doc_id IS NULL OR text IS NULL")))
 
 
 def benchmark_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain items of the ``benchmark`` table."""
-    found = contaminated_documents(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents whose text contains items of the ``benchmark`` table."""
+    found = contaminated_documents(docs.select(F.xxhash64("text").alias("doc_id"), "text"),
+                                   spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    found = found.select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["key"], "left_anti")
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
