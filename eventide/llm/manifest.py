@@ -50,9 +50,9 @@ def _grow(leaves: DataFrame, path: str) -> DataFrame:
             "tree", F.floor(F.col("number") / FAN_OUT).alias("number"),
             F.ceil(F.col("size") / FAN_OUT).alias("size")).agg(
             F.array_sort(F.collect_list(F.struct("number", "digest")))["digest"].alias("children"))
-        runs.withColumn("digest", F.sha2(F.array_join("children", ""), 256)) \
-            .write.mode("errorifexists").parquet(f"{path}/level={level}")
-        nodes = leaves.sparkSession.read.schema(runs.schema.add("digest", "string")).parquet(f"{path}/level={level}")
+        runs = runs.withColumn("digest", F.sha2(F.array_join("children", ""), 256))
+        runs.write.mode("errorifexists").parquet(f"{path}/level={level}")
+        nodes = leaves.sparkSession.read.schema(runs.schema).parquet(f"{path}/level={level}")
         tops = tops.union(nodes.select("tree", "size", "digest"))
         level += 1
     return tops.where("size = 1").drop("size")

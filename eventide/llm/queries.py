@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (decontamination, language, minhash_dedup, piece_lattice, repeated_text,
+from eventide.llm import (byte_pairs, decontamination, language, minhash_dedup, piece_lattice, repeated_text,
                           secret_scan, sharding, token_files, vector_dedup)
 from eventide.session import output_root
 
@@ -68,3 +68,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = piece_lattice.encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"),
                                           piece_lattice.load_vocabulary(), verify=True)
     return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "alternatives", "round_trip")
+
+
+def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return byte_pairs.round_trips(_table(spark, data_dir, "documents"), byte_pairs.load_ranks())
