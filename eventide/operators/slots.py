@@ -208,8 +208,11 @@ def state_of_events(events: DataFrame, keys: list[str] | None = None) -> DataFra
     )
 
 
-def stays(events: DataFrame) -> DataFrame:
-    """One row per INIT or ADD event with the REMOVE that closes it (null while open)."""
+def stays(events: DataFrame, *keep: str) -> DataFrame:
+    """One row per INIT or ADD event with the REMOVE that closes it (null while open).
+
+    ``keep`` names columns of the opening event to carry along.
+    """
     with_next = previous_values(
         events, ["slot_id"], READING_ORDER, time_block("record_ts"),
         ["type", "date", "record_ts"], prefix="next_", has_prev="_has_next", descending=True)
@@ -222,6 +225,7 @@ def stays(events: DataFrame) -> DataFrame:
         F.when(closed, F.col("next_record_ts")).alias("end_ts"),
         F.when(closed, F.unix_micros("next_record_ts") - F.unix_micros("record_ts"))
          .alias("dwell_us"),
+        *keep,
     )
 
 

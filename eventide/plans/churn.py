@@ -285,6 +285,21 @@ def slot_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
                       "last_ts")
 
 
+def tester_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of boards from one tester to the next, with the time between their stays."""
+    found = stays(_events(spark, data_dir), "tester").where(F.col("board_id").isNotNull())
+    moves = previous_values(found, ["board_id"], ["start_ts", "log_partition", "log_offset"], time_block("start_ts"),
+                            ["tester", "slot_id", "start_ts"], prefix="to_", has_prev="_moves",
+                            descending=True).where("_moves")
+    overlaps = F.coalesce(F.col("end_ts") > F.col("to_start_ts"), F.lit(True))
+    pause = F.unix_micros("to_start_ts") - F.unix_micros("end_ts")
+    return moves.groupBy(F.col("tester").alias("from_tester"), "to_tester").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("board_id").alias("boards"),
+        F.count_if(F.col("slot_id") == F.col("to_slot_id")).alias("same_slot"),
+        F.count_if(overlaps).alias("overlaps"),
+        F.coalesce(F.sum(F.when(~overlaps, pause)), F.lit(0)).alias("transfer_us"))
+
+
 def slot_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour: total occupied slot time, and the most slots occupied at one moment.
 

@@ -294,7 +294,25 @@ FROM (SELECT h, sum(e - s)::BIGINT AS occupied_us FROM pieces GROUP BY h)
 JOIN (SELECT h, max(level)::BIGINT AS peak_slots FROM levels GROUP BY h) USING (h)
 """
 
+TESTER_FLOW_SQL = "WITH " + SLOT_EVENTS_CTE + """,
+visits AS (
+    SELECT s.*, e.tester FROM stays s JOIN events e USING (log_partition, log_offset)
+    WHERE s.type <> 'REMOVE' AND s.board_id IS NOT NULL
+),
+moves AS (
+    SELECT board_id, slot_id, tester, end_ts, lead(tester) OVER w AS to_tester, lead(slot_id) OVER w AS to_slot,
+           lead(start_ts) OVER w AS to_ts
+    FROM visits WINDOW w AS (PARTITION BY board_id ORDER BY start_ts, log_partition, log_offset)
+)
+SELECT tester AS from_tester, to_tester, count(*) AS moves, count(DISTINCT board_id) AS boards,
+       count(*) FILTER (WHERE slot_id = to_slot) AS same_slot,
+       count(*) FILTER (WHERE end_ts IS NULL OR end_ts > to_ts) AS overlaps,
+       coalesce(sum(epoch_us(to_ts) - epoch_us(end_ts)) FILTER (WHERE end_ts <= to_ts), 0)::BIGINT AS transfer_us
+FROM moves WHERE to_ts IS NOT NULL GROUP BY tester, to_tester
+"""
+
 SLOT_SQL = {
+    "tester_flow": TESTER_FLOW_SQL,
     "slot_load_hourly": SLOT_LOAD_HOURLY_SQL,
     "board_double_placements": BOARD_DOUBLE_PLACEMENTS_SQL,
     "board_locations_stream": BOARD_LOCATIONS_SQL,

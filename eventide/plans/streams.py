@@ -10,41 +10,69 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.functions.text import has_tokens, utf8
+from eventide.operators.common import materialize
 from eventide.operators.slots import READING_ORDER, readings
+from eventide.operators.snapshot import snapshot
 from eventide.operators.stateful import SLOT_EVENT_SCHEMA, slot_machine, stateful_transform
 from eventide.plans.common import Run
-from eventide.schemas import ENVELOPE, TOPIC_TABLES
-from eventide.sources.logs import read_log
+from eventide.schemas import ENVELOPE, RECORD_ID, TOPIC_TABLES
+from eventide.sources.logs import read_log, read_offset_marks
 from eventide.streaming.churn import run_churn_stream
 from eventide.streaming.common import read_outputs, table_stream
 from eventide.streaming.logs import (
     AUDIT_LINES, COUNT_ALERTS, copy_log_stream, count_alert_stream, read_copied_log, slot_audit_stream,
 )
-from eventide.streaming.wordcount import log_partitions, run_word_count_stream
+from eventide.streaming.wordcount import WordCountStream, log_partitions, run_word_count_stream
 
 
 def _line_stream_job(spark: SparkSession, data_dir: str, job: str, out_dir: str | None,
-                     mode: str = "final", alert_limit: int | None = None):
+                     mode: str = "final", alert_limit: int | None = None, complete: bool = True):
     run = Run(spark, job, out_dir)
     source = table_stream(spark, data_dir, "line_log")
-    partitions = log_partitions(read_log(spark, data_dir, "line_log"))
+    partitions = materialize(log_partitions(read_log(spark, data_dir, "line_log")))
     return run_word_count_stream(spark, source, run.root, mode=mode, partitions=partitions,
-                                 alert_limit=alert_limit)
+                                 alert_limit=alert_limit, flush=complete)
 
 
-def windowed_word_count_stream(spark: SparkSession, data_dir: str,
-                               out_dir: str | None = None) -> DataFrame:
-    """Streaming word count: final counts emitted once per closed window, count log published."""
-    return _line_stream_job(spark, data_dir, "windowed_word_count_stream", out_dir).final_counts()
+def windowed_word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               complete: bool = True) -> DataFrame:
+    """Streaming word count: final counts emitted once per closed window, count log published.
 
+    ``complete`` says that the log has ended, which closes its last windows. Leave it out
+    (``complete=False``) as long as more files may come and the job shall go on with them.
+    """
+    return _line_stream_job(spark, data_dir, "windowed_word_count_stream", out_dir, complete=complete).final_counts()
 
-def word_alert_windows_stream(spark: SparkSession, data_dir: str,
-                              out_dir: str | None = None) -> DataFrame:
-    """Streaming text-to-alert job: alerts raised as each window closes."""
-    job = _line_stream_job(spark, data_dir, "word_alert_windows_stream", out_dir, alert_limit=5)
+
+def word_alert_windows_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              complete: bool = True) -> DataFrame:
+    """Streaming text-to-alert job: alerts raised as each window closes; ``complete`` as for the word count."""
+    job = _line_stream_job(spark, data_dir, "word_alert_windows_stream", out_dir, alert_limit=5, complete=complete)
     return job.alerts()
 
 
+def word_count_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              complete: bool = True) -> DataFrame:
+    """Live report of the streaming word count: one row per micro-batch, written as it ends."""
+    return _line_stream_job(spark, data_dir, "word_count_metrics_stream", out_dir, complete=complete).metrics()
+
+
+def word_count_scheduled_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word count in scheduled runs: up to the captured end offsets, then the records after them.
+
+    A run publishes the windows that no later text can change, and keeps the others for the next one.
+    """
+    run = Run(spark, "word_count_scheduled_runs", out_dir)
+    log = read_log(spark, data_dir, "line_log")
+    partitions = materialize(log_partitions(log.where(has_tokens(utf8("payload")))))
+    job = WordCountStream(spark, run.root, partitions=partitions)
+    captured = snapshot(log, read_offset_marks(spark, data_dir))
+    job.run_next(captured)
+    job.run_next(log.join(captured.select(*RECORD_ID), RECORD_ID, "left_anti"))
+    return job.final_counts_by_run()
+
+
 def running_window_counts_stream(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Always-current per-word window counts, open windows included, upserted per micro-batch."""

@@ -187,7 +187,37 @@ SELECT d.word, make_timestamp(d.ws) AS window_start, coalesce(f.count, 0) AS emi
 FROM dropped d LEFT JOIN final_counts f ON d.word = f.word AND d.ws = f.ws
 """
 
+WORD_SPIKE_ALERTS_SQL = "WITH " + TEXT_TOKENS_CTE + """,
+earlier AS (
+    SELECT *, count(*) OVER w AS earlier_windows, coalesce(sum(count) OVER w, 0)::BIGINT AS earlier_count
+    FROM final_counts
+    WINDOW w AS (PARTITION BY word ORDER BY ws ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT word, make_timestamp(ws) AS window_start, count, earlier_windows, earlier_count,
+       'Alert triggered for board: ' || word || '; Moved ' || count::VARCHAR || 'times' AS message
+FROM earlier WHERE count >= 5 AND count * earlier_windows >= 3 * earlier_count
+"""
+
+WORD_COUNT_SCHEDULED_RUNS_SQL = "WITH " + TEXT_TOKENS_CTE + """,
+partition_clocks AS (
+    SELECT m.log_partition, max(record_ts) AS second,
+           max(record_ts) FILTER (WHERE m.log_offset < o.end_offset) AS first
+    FROM marked m LEFT JOIN offset_marks o ON o.topic = m.topic AND o.log_partition = m.log_partition
+    GROUP BY m.log_partition
+),
+clocks AS (
+    SELECT epoch_us(min(second)) AS second,
+           CASE WHEN count(first) = count(*) THEN epoch_us(min(first)) END AS first
+    FROM partition_clocks
+)
+SELECT word, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end, count, last_ts,
+       CASE WHEN ws + 10000000 <= first THEN 1 ELSE 2 END::INTEGER AS run
+FROM kept_counts, clocks WHERE ws + 10000000 <= second
+"""
+
 TEXT_SQL = {
+    "word_spike_alerts": WORD_SPIKE_ALERTS_SQL,
+    "word_count_scheduled_runs": WORD_COUNT_SCHEDULED_RUNS_SQL,
     "word_alert_episodes": WORD_ALERT_EPISODES_SQL,
     "late_count_corrections": LATE_COUNT_CORRECTIONS_SQL,
     "decode_text_lines": DECODE_TEXT_LINES_SQL,

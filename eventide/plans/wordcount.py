@@ -133,6 +133,27 @@ def word_alert_episodes(spark: SparkSession, data_dir: str, limit: int = ALERT_L
         F.max("count").alias("peak_count")).drop("episode")
 
 
+def word_spike_alerts_table(spark: SparkSession, data_dir: str, limit: int = ALERT_LIMIT,
+                            times: int = 3) -> DataFrame:
+    """Final counts of ``limit`` or more that are ``times`` the word's average in its earlier windows."""
+    earlier = Window.partitionBy("word").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = windowed_word_count_table(spark, data_dir).select(
+        "word", "window_start", "count", F.count(F.lit(1)).over(earlier).alias("earlier_windows"),
+        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("earlier_count"))
+    surges = F.col("count") * F.col("earlier_windows") >= times * F.col("earlier_count")
+    return threshold_filter(counts, "count", limit).where(surges).withColumn(
+        "message", alert_message("word", "count"))
+
+
+def word_spike_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert on words that surge, so that common words don't alert all day; published keyed by word."""
+    run = Run(spark, "word_spike_alerts", out_dir)
+    result = run.write(word_spike_alerts_table(spark, data_dir), "result")
+    write_log(result.select(utf8_bytes("word").alias("record_key"), utf8_bytes("message").alias("payload")),
+              run.path("alert_log"), topic=ALERT_TOPIC)
+    return result
+
+
 def late_count_corrections_table(spark: SparkSession, data_dir: str, limit: int = ALERT_LIMIT) -> DataFrame:
     """True counts of the closed windows that lost late text, beside what was emitted for them."""
     tokens = record_tokens(mark_late(text_records(_lines(spark, data_dir))), ["record_ts", "late"])

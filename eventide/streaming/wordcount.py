@@ -22,23 +22,27 @@ its end: no later record can then add to it without being late. At the end
 of a bounded run (``flush=True``) the windows closed by the highest record
 time of all partitions are emitted as well, which is the batch job's closing
 rule; windows still open are kept for the next run.
+
+``metrics`` has one row per micro-batch: what came in, what was dropped and what was
+emitted. It is written last, so its newest version also tells which micro-batches are complete.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.codecs import encode_long
 from eventide.functions.messages import alert_message
 from eventide.functions.text import (
-    WINDOW_SECONDS, has_tokens, line_tokens, utf8, utf8_bytes, window_end, window_start,
+    WINDOW_SECONDS, line_tokens, token_count, utf8, utf8_bytes, window_end, window_start,
 )
 from eventide.operators.common import broadcast_if_small
 from eventide.operators.ordered import OFFSET_BLOCK, offset_block, running_max_before
+from eventide.operators.transforms import tap
 from eventide.schemas import ALERT_TOPIC, COUNT_TOPIC
 from eventide.sources.logs import as_log
 from eventide.streaming.common import (
@@ -62,6 +66,18 @@ ALERTS = T.StructType([
     T.StructField("word", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("count", T.LongType()), T.StructField("message", T.StringType()),
 ])
+#: Figures of one micro-batch; their sums are those of the batch job's run report.
+METRICS = T.StructType([T.StructField(name, T.LongType()) for name in (
+    "batch", "records", "landing_copies", "null_lines", "tokenless_lines", "tokens", "late_records",
+    "late_tokens", "emitted_windows", "emitted_tokens")])
+
+
+def _line_metrics() -> list[Column]:
+    late = F.col("late")
+    return [F.count(F.lit(1)).alias("records"), F.count_if(F.col("line").isNull()).alias("null_lines"),
+            F.count_if(F.col("line").isNotNull() & (F.col("tokens") == 0)).alias("tokenless_lines"),
+            F.sum("tokens").alias("tokens"), F.count_if(late).alias("late_records"),
+            F.sum(F.when(late, F.col("tokens"))).alias("late_tokens")]
 
 
 class WordCountStream:
@@ -106,48 +122,70 @@ class WordCountStream:
                                "start a new output folder for more input")
         clocks = self.clocks.read_before(version)
         windows = self.windows.read_before(version)
-        records = self.seen.new_records(batch, version)
-        known = broadcast_if_small(clocks)
-        records = records.join(known.select("topic", "log_partition", "max_offset", "clock"),
-                               ["topic", "log_partition"], "left")
-        behind = F.coalesce(F.col("log_offset") <= F.col("max_offset"), F.lit(False))
-        records.where(behind).select(*batch.columns).write.mode("overwrite").parquet(
-            batch_output(self.root, "out_of_order", version))
-        fresh = records.where(~behind)
-        lines = fresh.select("topic", "log_partition", "log_offset", "record_ts",
-                             F.col("clock").alias("stored_clock"), utf8("payload").alias("line"))
-        bearing = lines.where(has_tokens("line"))
-        clocked = running_max_before(bearing, ["topic", "log_partition"], ["log_offset"],
-                                     offset_block("log_offset", self.block_size), "record_ts",
-                                     "batch_clock")
-        clock = F.greatest("batch_clock", "stored_clock")
-        late = F.coalesce(window_end("record_ts", self.window_seconds) <= clock, F.lit(False))
-        kept = clocked.where(~late)
-        tokens = kept.select("record_ts", F.explode(line_tokens("line")).alias("word"))
-        counted = tokens.groupBy("word", window_start("record_ts", self.window_seconds)
-                                 .alias("window_start")).agg(
-            F.count(F.lit(1)).alias("count"), F.max("record_ts").alias("last_ts"))
-        merged = (windows.unionByName(counted).groupBy("word", "window_start")
-                  .agg(F.sum("count").cast("long").alias("count"), F.max("last_ts").alias("last_ts")))
-
-        progress = fresh.groupBy("topic", "log_partition").agg(
-            F.max(F.when(has_tokens(utf8("payload")), F.col("record_ts"))).alias("b_clock"),
-            F.max("log_offset").alias("b_offset"))
-        new_clocks = (clocks.join(progress, ["topic", "log_partition"], "full_outer")
-                      .select("topic", "log_partition",
-                              F.greatest("clock", "b_clock").alias("clock"),
-                              F.greatest("max_offset", "b_offset").alias("max_offset")))
-        new_clocks = self.clocks.write(new_clocks, version)
-
-        if self.mode == "running":
-            self.windows.write(merged, version)
-            return
-        # The merged windows feed both the emitted output and the next state.
-        merged = merged.persist()
+        lines = self._judged(self.seen.new_records(batch, version), clocks).persist()
         try:
-            self._emit(merged, self._emission_clock(new_clocks), version)
+            # Every line passes the tap once, on its way to the few that came out of order.
+            tapped, came_in = tap(lines, f"lines {version}", *_line_metrics())
+            tapped.where("behind").select(*batch.columns).write.mode("overwrite").parquet(
+                batch_output(self.root, "out_of_order", version))
+            figures = {**came_in.get, "rows": batch.count()}
+            fresh = lines.where("NOT behind")
+            tokens = fresh.where("NOT late").select("record_ts", F.explode(line_tokens("line")).alias("word"))
+            counted = tokens.groupBy("word", window_start("record_ts", self.window_seconds)
+                                     .alias("window_start")).agg(
+                F.count(F.lit(1)).alias("count"), F.max("record_ts").alias("last_ts"))
+            merged = (windows.unionByName(counted).groupBy("word", "window_start")
+                      .agg(F.sum("count").cast("long").alias("count"), F.max("last_ts").alias("last_ts")))
+
+            progress = fresh.groupBy("topic", "log_partition").agg(
+                F.max(F.when(F.col("tokens") > 0, F.col("record_ts"))).alias("b_clock"),
+                F.max("log_offset").alias("b_offset"))
+            new_clocks = (clocks.join(progress, ["topic", "log_partition"], "full_outer")
+                          .select("topic", "log_partition",
+                                  F.greatest("clock", "b_clock").alias("clock"),
+                                  F.greatest("max_offset", "b_offset").alias("max_offset")))
+            new_clocks = self.clocks.write(new_clocks, version)
+            if self.mode == "running":
+                self.windows.write(merged, version)
+            else:
+                # The merged windows feed both the emitted output and the next state.
+                merged = merged.persist()
+                try:
+                    figures |= self._emit(merged, self._emission_clock(new_clocks), version)
+                finally:
+                    merged.unpersist()
+            self._report(int(version), version, figures)
         finally:
-            merged.unpersist()
+            lines.unpersist()
+
+    def run_next(self, records: DataFrame) -> None:
+        """One scheduled run over the next records of the log, without a stream.
+
+        It continues from what the last complete run stored. Records that an earlier run has read change nothing.
+        """
+        done = versions(self.spark, f"{self.root}/metrics")
+        self.process(records, int(done[-1]) + 1 if done else 0)
+
+    def _judged(self, records: DataFrame, clocks: DataFrame) -> DataFrame:
+        """New records with their ``line``, its ``tokens``, and whether they came ``behind`` or are ``late``."""
+        known = broadcast_if_small(clocks).select("topic", "log_partition", "max_offset", F.col("clock").alias("stored"))
+        lines = records.join(known, ["topic", "log_partition"], "left").select(
+            *records.columns, "stored", utf8("payload").alias("line"),
+            F.coalesce(F.col("log_offset") <= F.col("max_offset"), F.lit(False)).alias("behind"))
+        lines = lines.withColumn("tokens", F.coalesce(token_count("line"), F.lit(0)))
+        # Only lines with tokens, in order, move the clock.
+        moves = F.when((F.col("tokens") > 0) & ~F.col("behind"), F.col("record_ts"))
+        clocked = running_max_before(lines.withColumn("moves", moves), ["topic", "log_partition"], ["log_offset"],
+                                     offset_block("log_offset", self.block_size), "moves", "clock")
+        late = moves.isNotNull() & (window_end("record_ts", self.window_seconds) <= F.greatest("clock", "stored"))
+        return clocked.withColumn("late", F.coalesce(late, F.lit(False))).drop("moves", "clock", "stored")
+
+    def _report(self, number: int, version: float, figures: dict) -> None:
+        """Write the micro-batch's row of ``metrics``, which completes it."""
+        figures = {"batch": number, "landing_copies": figures.get("rows", 0) - figures.get("records", 0), **figures}
+        row = tuple(int(figures.get(f.name) or 0) for f in METRICS)
+        self.spark.createDataFrame([row], METRICS).coalesce(1).write.mode("overwrite").parquet(
+            batch_output(self.root, "metrics", version))
 
     def _emission_clock(self, clocks: DataFrame):
         """Lowest clock over all partitions; null while any partition has none."""
@@ -157,18 +195,22 @@ class WordCountStream:
         return clocks.select(
             F.when(F.count_if(F.col("clock").isNull()) == 0, F.min("clock"))).scalar()
 
-    def _emit(self, merged: DataFrame, threshold, version: float) -> None:
+    def _emit(self, merged: DataFrame, threshold, version: float) -> dict:
+        """Write and publish the windows closed by ``threshold``, keep the others, and tell what went out."""
         size = F.make_dt_interval(secs=F.lit(self.window_seconds))
         closes = F.coalesce((F.col("window_start") + size) <= threshold, F.lit(False))
         emitted = merged.where(closes).select(
             "word", "window_start", (F.col("window_start") + size).alias("window_end"),
             "count", "last_ts")
+        emitted, went_out = tap(emitted, f"emitted {version}", F.count(F.lit(1)).alias("emitted_windows"),
+                                F.sum("count").alias("emitted_tokens"))
         out = batch_output(self.root, "emitted", version)
         emitted.write.mode("overwrite").parquet(out)
         emitted = self.spark.read.schema(FINAL).parquet(out)
         self.windows.write(merged.join(emitted.select("word", "window_start"),
                                        ["word", "window_start"], "left_anti"), version)
         self._publish(emitted, version)
+        return went_out.get
 
     def _publish(self, emitted: DataFrame, version: float) -> None:
         as_log(emitted.select(utf8_bytes("word").alias("record_key"),
@@ -188,27 +230,35 @@ class WordCountStream:
     def flush(self) -> None:
         """Declare the input complete and emit the windows closed by its highest record time.
 
-        Done once: a repeated call changes nothing, and more input is refused.
+        More input is refused from then on. A call that was stopped is done again by the next one, from
+        the state before it; once it is through, further calls change nothing.
         """
-        done = versions(self.spark, f"{self.root}/state/clocks")
-        if not done or self.mode != "final" or done[-1] != int(done[-1]):
+        done = [v for v in versions(self.spark, self.clocks.folder) if v == int(v)]
+        if not done or self.mode != "final":
+            return
+        version = done[-1] + 0.5
+        if version in versions(self.spark, f"{self.root}/metrics"):
             return
-        last = done[-1]
-        clocks = self.clocks.read_before(last + 1)
-        windows = self.windows.read_before(last + 1)
-        stream_time = clocks.select(F.max("clock")).scalar()
-        version = float(int(last)) + 0.5
-        self.clocks.write(clocks, version)
-        self._emit(windows, stream_time, version)
+        clocks = self.clocks.write(self.clocks.read_before(version), version)
+        figures = self._emit(self.windows.read_before(version), clocks.select(F.max("clock")).scalar(), version)
+        self._report(int(done[-1]) + 1, version, figures)
 
     # -- results ------------------------------------------------------------
 
     def final_counts(self) -> DataFrame:
         return read_outputs(self.spark, self.root, "emitted", FINAL)
 
+    def final_counts_by_run(self) -> DataFrame:
+        """The final counts with the number of the scheduled run, from 1, that emitted them."""
+        version = F.regexp_extract("_metadata.file_path", r"/v=(\d+)/", 1).cast("long")
+        return self.final_counts().select("*", (version / 2 + 1).cast("int").alias("run"))
+
     def alerts(self) -> DataFrame:
         return read_outputs(self.spark, self.root, "alerts", ALERTS)
 
+    def metrics(self) -> DataFrame:
+        return read_outputs(self.spark, self.root, "metrics", METRICS)
+
     def running_counts(self) -> DataFrame:
         return self.windows.latest()
 

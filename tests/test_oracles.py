@@ -23,6 +23,9 @@ JOBS = {
     "word_count_run_metrics": wordcount.word_count_run_metrics,
     "word_alert_episodes": wordcount.word_alert_episodes,
     "late_count_corrections": wordcount.late_count_corrections,
+    "word_spike_alerts": wordcount.word_spike_alerts,
+    "word_count_scheduled_runs": streams.word_count_scheduled_runs,
+    "tester_flow": churn.tester_flow,
     "slot_load_hourly": churn.slot_load_hourly,
     "board_double_placements": churn.board_double_placements,
     "board_locations_stream": streams.board_locations_stream,

@@ -216,3 +216,82 @@ def test_word_count_reports_records_behind_the_processed_offset(spark, scratch):
     job = run_word_count_stream(spark, table_stream(spark, landing, max_files_per_trigger=1), root, mode="running")
     assert [r.log_offset for r in spark.read.parquet(os.path.join(root, "out_of_order")).collect()] == [7]
     assert job.running_counts().agg(F.sum("count")).first()[0] == 3
+
+
+def _lines_of(texts, part=0, start=0):
+    """Made-up lines, one a second, as records of one partition."""
+    import datetime as dt
+    import pandas as pd
+    return pd.DataFrame([
+        {"topic": "wc-input", "log_partition": 0, "log_offset": start + i, "part": part, "record_key": b"k",
+         "record_ts": pd.Timestamp(dt.datetime(2026, 3, 2) + dt.timedelta(seconds=start + i)), "payload": text}
+        for i, text in enumerate(texts)]).astype({"log_partition": "int32"})
+
+
+def test_a_stop_during_the_last_flush_loses_nothing(spark, scratch, monkeypatch):
+    """Stopped before or after any of its writes, the flush is done again from the state before it."""
+    import shutil
+    import pytest
+    from pyspark.sql import DataFrameWriter
+    from eventide.streaming.wordcount import WordCountStream
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "words")
+    _write_files(_lines_of([b"a b", b"a"] * 6 + [None, b" "]), landing, [0])
+    run_word_count_stream(spark, table_stream(spark, landing), root, alert_limit=5, flush=False,
+                          partitions=spark.createDataFrame([("wc-input", 0), ("wc-input", 1)], "topic string, log_partition int"))
+    write = DataFrameWriter.parquet
+    results, stops = set(), 0
+    for stop in range(100):
+        copy = os.path.join(scratch, f"copy-{stop}")
+        shutil.copytree(root, copy)
+        job, left = WordCountStream(spark, copy, alert_limit=5), [stop]
+
+        def interrupted(self, path, *args, **kwargs):
+            if left[0] == 0:
+                raise KeyboardInterrupt
+            write(self, path, *args, **kwargs)
+            left[0] -= 2
+            if left[0] < 0:
+                raise KeyboardInterrupt
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", interrupted)
+        try:
+            job.flush()
+            through = True
+        except KeyboardInterrupt:
+            through = False
+            stops += 1
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        job = WordCountStream(spark, copy, alert_limit=5)
+        job.flush()
+        job.flush()
+        log = spark.read.parquet(os.path.join(copy, "count_log")).select("record_key").collect()
+        results.add((tuple(sorted((r.word, r["count"]) for r in job.final_counts().collect())),
+                     tuple(sorted(r.word for r in job.alerts().collect())), tuple(sorted(bytes(r[0]) for r in log))))
+        if through:
+            break
+    assert stops >= 12
+    assert results == {((("a", 10), ("b", 5)), ("a", "b"), (b"a", b"b"))}
+    with pytest.raises(Exception, match="declared complete"):
+        job.process(spark.createDataFrame([("wc-input", 0, 99, None, None, b"x")],
+                                          "topic string, log_partition int, log_offset long, record_ts timestamp,"
+                                          "record_key binary, payload binary"), 1)
+
+
+def test_word_count_goes_on_with_new_files_until_complete(spark, sf001, scratch):
+    from eventide.plans import streams
+    pdf, copies = _split_by_offset(spark, sf001, "line_log", pieces=2)
+    tables, root = os.path.join(scratch, "tables"), os.path.join(scratch, "words")
+    landing = os.path.join(tables, "line_log.parquet")
+    _write_files(pdf, landing, [0])
+    streams.word_count_metrics_stream(spark, tables, root, complete=False)
+    import pandas as pd
+    _write_files(pd.concat([pdf, copies]), landing, [0, 1, 2])
+    metrics = streams.word_count_metrics_stream(spark, tables, root)
+    # The sums over all micro-batches equal the batch job's report over the same rows.
+    report = wordcount.word_count_run_metrics(spark, tables).first().asDict()
+    rows = [r.asDict() for r in metrics.collect()]
+    assert len(rows) == len({r["batch"] for r in rows}) >= 3
+    for name in rows[0].keys() - {"batch"}:
+        assert sum(r[name] for r in rows) == report[name], name
+    counts = streams.windowed_word_count_stream(spark, tables, root)
+    assert not diff(spark_rows(counts), spark_rows(wordcount.windowed_word_count_table(spark, tables)))
