@@ -311,7 +311,18 @@ SELECT tester AS from_tester, to_tester, count(*) AS moves, count(DISTINCT board
 FROM moves WHERE to_ts IS NOT NULL GROUP BY tester, to_tester
 """
 
+SLOT_OUTAGES_SQL = "WITH " + SLOT_EVENTS_CTE + """,
+paused AS (
+    SELECT slot_id, record_ts, board_id,
+           lead(record_ts) OVER (PARTITION BY slot_id ORDER BY record_ts, log_partition, log_offset) AS back_at
+    FROM readings
+)
+SELECT slot_id, record_ts AS silent_from, board_id, back_at FROM paused
+WHERE coalesce(back_at, (SELECT max(record_ts) FROM readings)) - record_ts > INTERVAL 1 HOUR
+"""
+
 SLOT_SQL = {
+    "slot_outages_stream": SLOT_OUTAGES_SQL,
     "tester_flow": TESTER_FLOW_SQL,
     "slot_load_hourly": SLOT_LOAD_HOURLY_SQL,
     "board_double_placements": BOARD_DOUBLE_PLACEMENTS_SQL,

@@ -16,13 +16,15 @@ from eventide.operators.slots import READING_ORDER, readings
 from eventide.operators.snapshot import snapshot
 from eventide.operators.stateful import SLOT_EVENT_SCHEMA, slot_machine, stateful_transform
 from eventide.plans.common import Run
-from eventide.schemas import ENVELOPE, RECORD_ID, TOPIC_TABLES
+from eventide.schemas import ENVELOPE, RECORD_ID, SLOT_TOPIC, TOPIC_TABLES
 from eventide.sources.logs import read_log, read_offset_marks
 from eventide.streaming.churn import run_churn_stream
 from eventide.streaming.common import read_outputs, table_stream
+from eventide.streaming.keyed_log import rekey_slot_log
 from eventide.streaming.logs import (
     AUDIT_LINES, COUNT_ALERTS, copy_log_stream, count_alert_stream, read_copied_log, slot_audit_stream,
 )
+from eventide.streaming.outages import run_outage_stream, silences
 from eventide.streaming.wordcount import WordCountStream, log_partitions, run_word_count_stream
 
 
@@ -118,6 +120,23 @@ def slot_reading_audit_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return read_outputs(spark, run.root, "audit", AUDIT_LINES)
 
 
+def slot_log_rekey_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy slot readings into a log of twelve partitions keyed by slot id, non-readings quarantined.
+
+    State per slot then no longer needs a log of a single partition.
+    """
+    run = Run(spark, "slot_log_rekey_stream", out_dir)
+    log = rekey_slot_log(table_stream(spark, data_dir, "slot_log"), run.root, SLOT_TOPIC)
+    return log.records().select("source_partition", "source_offset", "log_partition", "log_offset", "record_ts",
+                                "record_key", "payload")
+
+
+def slot_outages_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Slots that stopped reporting for over an hour, and the board that each held; current after every micro-batch."""
+    run = Run(spark, "slot_outages_stream", out_dir)
+    return silences(run_outage_stream(spark, table_stream(spark, data_dir, "slot_log"), run.root).latest())
+
+
 def log_stream_copy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy each log as a stream into its own folder, once per record."""
     run = Run(spark, "log_stream_copy", out_dir)

@@ -2,8 +2,8 @@
 
 from eventide.sources.logs import (
     all_logs, distinct_records, read_log, read_log_stream, read_offset_marks, table_path,
-    write_log, write_log_stream,
+    write_log,
 )
 
 __all__ = ["all_logs", "distinct_records", "read_log", "read_log_stream", "read_offset_marks",
-           "table_path", "write_log", "write_log_stream"]
+           "table_path", "write_log"]

@@ -98,17 +98,3 @@ def write_log(records: DataFrame, path: str, mode: str = "append",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def write_log_stream(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """Append a streaming DataFrame of envelope records to a log folder, exactly once.
-
-    The file sink's commit log and ``checkpoint`` tie every output file to one
-    micro-batch, so a restart neither loses nor repeats records. Returns the
-    started query; ``trigger`` defaults to processing what is available now.
-    """
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in records.columns
-            else F.lit(None).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields]
-    writer = (records.select(*cols).writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -25,6 +25,7 @@ JOBS = {
     "late_count_corrections": wordcount.late_count_corrections,
     "word_spike_alerts": wordcount.word_spike_alerts,
     "word_count_scheduled_runs": streams.word_count_scheduled_runs,
+    "slot_outages_stream": streams.slot_outages_stream,
     "tester_flow": churn.tester_flow,
     "slot_load_hourly": churn.slot_load_hourly,
     "board_double_placements": churn.board_double_placements,

@@ -9,8 +9,8 @@ from eventide.operators.transforms import (
     drop_null_values, ingest_counts, ingest_json, publish_counts, publish_json, rekey, tap,
     threshold_filter, unwindow,
 )
-from eventide.schemas import ENVELOPE_COLUMNS
-from eventide.sources.logs import write_log_stream
+from eventide.schemas import ENVELOPE
+from eventide.streaming.keyed_log import write_log_stream
 
 
 def test_rekey_filters_and_unwindow(spark):
@@ -50,9 +50,9 @@ def test_write_log_stream_appends_once(spark, scratch):
                                 "record_ts timestamp, record_key binary, payload binary") \
         .write.parquet(src)
     stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(src)
-    target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    write_log_stream(stream, target, ckpt).awaitTermination()
-    write_log_stream(stream, target, ckpt).awaitTermination()
-    out = spark.read.parquet(target)
-    assert out.columns == ENVELOPE_COLUMNS
-    assert out.count() == 5
+    root = os.path.join(scratch, "out")
+    write_log_stream(stream, root, "copies", ["log_offset"])
+    write_log_stream(stream, root, "copies", ["log_offset"])
+    out = spark.read.schema(ENVELOPE).parquet(os.path.join(root, "log"))
+    rows = [(r.topic, r.log_partition, r.log_offset, r.record_ts is not None) for r in out.collect()]
+    assert sorted(rows) == [("copies", 0, i, True) for i in range(5)]
