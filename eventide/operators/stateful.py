@@ -13,25 +13,28 @@ Batch form: one shuffle by key, one sort, and a ``mapInPandas`` scan that calls
 once per key and Arrow batch. A key's history is never in memory as a whole, however long.
 As each call needs the state of the one before, one key's records go through one task.
 
-Streaming form: ``applyInPandasWithState`` with the state kept in Spark's
-state store; each micro-batch hands over a key's new records, sorted here.
+Streaming form: the state has typed columns in Spark's state store, so :func:`stored_states` can read it as a
+table. It can begin with states of an earlier run. A second function can be called for keys that
+had no records for a while of event time.
 """
 
 from __future__ import annotations
 
-import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from eventide.schemas import REMOVE
 
 UserFunction = Callable[[tuple, pd.DataFrame, dict | None], tuple[object, dict | None]]
+#: Called with key, state and the time since when the key is idle; returns outputs.
+IdleFunction = Callable[[tuple, dict | None, pd.Timestamp], object]
 
 
 def _ship_by_value() -> None:
@@ -81,55 +84,132 @@ def stateful_transform(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(scan, output_schema)
 
 
-def stateful_transform_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
-                              fn: UserFunction, output_schema: T.StructType) -> DataFrame:
-    """Streaming form: ``fn`` per key and micro-batch, state in Spark's state store."""
-    _ship_by_value()
-    keys, order = list(keys), list(order)
-    names = [f.name for f in output_schema.fields]
-
-    def per_group(key, frames, group_state):
-        rows = pd.concat(list(frames), ignore_index=True)
-        rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
-        current = json.loads(group_state.get[0]) if group_state.exists else None
-        produced, current = fn(tuple(key), rows, current)
-        if current is None:
-            group_state.remove()
-        else:
-            group_state.update((json.dumps(current),))
-        yield _as_frame(produced, output_schema)[names]
+class _Keyed(StatefulProcessor):
+    """Runs the user functions on one key's records of a micro-batch."""
+
+    def __init__(self, order: list[str], fn: UserFunction, output: T.StructType, state: T.StructType,
+                 time: str | None, idle_seconds: float, on_idle: IdleFunction | None) -> None:
+        self.order, self.fn, self.output, self.state = order, fn, output, state
+        self.time, self.idle_ms, self.on_idle = time, int(idle_seconds * 1000), on_idle
 
-    return stream.groupBy(*keys).applyInPandasWithState(
-        per_group, output_schema, T.StructType([T.StructField("state", T.StringType())]),
-        "append", GroupStateTimeout.NoTimeout)
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.stored = handle.getValueState("state", self.state)
+        if self.on_idle:
+            self.latest = handle.getValueState("latest", "ms long")
+
+    def _load(self) -> dict | None:
+        return dict(zip(self.state.names, self.stored.get())) if self.stored.exists() else None
+
+    def _store(self, state: dict | None) -> None:
+        if state is None:
+            self.stored.clear()
+        else:
+            self.stored.update(tuple(state.get(name) for name in self.state.names))
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        row = initialState.astype(object).where(initialState.notna(), None).iloc[0]
+        self._store({f.name: int(row[f.name]) if isinstance(f.dataType, T.IntegralType) and row[f.name] is not None
+                     else row[f.name] for f in self.state})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable").reset_index(drop=True)
+        outputs, state = self.fn(tuple(key), rows, self._load())
+        self._store(state)
+        if self.on_idle:
+            newest = int(rows[self.time].max().timestamp() * 1000)
+            known = self.latest.get()[0] if self.latest.exists() else None
+            if known is None or newest > known:
+                if known is not None:
+                    self.handle.deleteTimer(known + self.idle_ms)
+                self.latest.update((newest,))
+                self.handle.registerTimer(newest + self.idle_ms)
+        yield from self._frames(outputs)
+
+    def _frames(self, outputs) -> Iterator[pd.DataFrame]:
+        if outputs is not None and len(outputs):
+            yield _as_frame(outputs, self.output)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        since = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs() - self.idle_ms, unit="ms")
+        yield from self._frames(self.on_idle(tuple(key), self._load(), since))
+
+
+def stateful_transform_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str], fn: UserFunction,
+                              output_schema: T.StructType, state_schema: T.StructType,
+                              initial: DataFrame | None = None, time: str | None = None,
+                              idle_seconds: float = 0, on_idle: IdleFunction | None = None) -> DataFrame:
+    """Streaming form: ``fn`` gets a key's new records of each micro-batch, in ``order``.
+
+    ``state_schema`` names the fields of the state that ``fn`` returns. ``initial`` has the keys and these fields, for
+    keys that begin with a state. ``on_idle`` is called once the watermark of the column ``time`` has passed a key's
+    latest record by ``idle_seconds``; records behind the watermark are then left out. Start the
+    query within :func:`rocksdb_states`.
+    """
+    _ship_by_value()
+    processor = _Keyed(list(order), fn, output_schema, state_schema, time, idle_seconds, on_idle)
+    return stream.groupBy(*keys).transformWithStateInPandas(
+        processor, output_schema, "Append", "EventTime" if on_idle else "None",
+        None if initial is None else initial.groupBy(*keys))
+
+
+@contextmanager
+def rocksdb_states(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, which typed states need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stored_states(spark: SparkSession, checkpoint: str, batch: int | None = None) -> DataFrame:
+    """Keys and states of a streaming transform, read from its checkpoint: the latest, or as after ``batch``."""
+    reader = spark.read.format("statestore").option("stateVarName", "state")
+    metadata = spark.read.format("state-metadata").load(checkpoint)
+    operator = metadata.where("operatorName LIKE 'transformWithState%'").first().operatorId
+    reader = reader.option("operatorId", operator)
+    if batch is not None:
+        reader = reader.option("batchId", batch)
+    return reader.load(checkpoint).select("key.*", "value.*")
 
 
 def slot_machine(key: tuple, rows: pd.DataFrame, state: dict | None):
     """Example user function: the board churn state machine over one slot's readings.
 
-    State: ``{"board": stored board, "occupied": stored flag}``; nothing
+    State: the reading behind the slot's latest event (``SLOT_STATE_SCHEMA``); nothing
     stored means the slot has not been filled yet.
     """
     events = []
     for row in rows.itertuples(index=False):
         board = row.board_id
-        occupied = board != ""
         if state is None:
-            if occupied:
-                events.append(("INIT", board, row))
-                state = {"board": board, "occupied": True}
-        elif state["occupied"] and not occupied:
-            events.append(("REMOVE", state["board"], row))
-            state = {"board": "", "occupied": False}
-        elif not state["occupied"] and occupied:
-            events.append(("ADD", board, row))
-            state = {"board": board, "occupied": True}
-    out = [{"slot_id": key[0], "board_id": b, "date": r.load_date, "type": t,
-            "log_partition": r.log_partition, "log_offset": r.log_offset,
-            "record_ts": r.record_ts} for t, b, r in events]
-    return out, state
-
-
+            event = "INIT" if board != "" else None
+        elif (state["board_id"] != "") == (board != ""):
+            event = None
+        else:
+            event = "ADD" if board != "" else REMOVE
+        if event:
+            named = state["board_id"] if event == REMOVE else board
+            events.append({"slot_id": key[0], "board_id": named, "date": row.load_date, "type": event,
+                           "log_partition": row.log_partition, "log_offset": row.log_offset,
+                           "record_ts": row.record_ts})
+            state = {name: getattr(row, name) for name in SLOT_STATE_SCHEMA.names}
+    return events, state
+
+
+def silent_slot(key: tuple, state: dict | None, since: pd.Timestamp):
+    """Idle function beside :func:`slot_machine`: an event of type ``SILENT`` with the board that the slot holds."""
+    return [{"slot_id": key[0], "board_id": state and state["board_id"], "date": None, "type": "SILENT",
+             "log_partition": None, "log_offset": None, "record_ts": since}]
+
+
+SLOT_STATE_SCHEMA = T.StructType([
+    T.StructField("tester", T.StringType()), T.StructField("board_id", T.StringType()),
+    T.StructField("load_date", T.StringType()), T.StructField("log_partition", T.IntegerType()),
+    T.StructField("log_offset", T.LongType())])
 SLOT_EVENT_SCHEMA = T.StructType([
     T.StructField("slot_id", T.StringType()), T.StructField("board_id", T.StringType()),
     T.StructField("date", T.StringType()), T.StructField("type", T.StringType()),

@@ -336,6 +336,7 @@ SLOT_SQL = {
     "board_churn": BOARD_CHURN_SQL,
     "board_event_json": BOARD_EVENT_JSON_SQL,
     "slot_state": SLOT_STATE_SQL,
+    "slot_state_stream": SLOT_STATE_SQL,
     "slot_state_at_time": SLOT_STATE_AT_TIME_SQL,
     "board_dwell_times": BOARD_DWELL_TIMES_SQL,
     "slot_occupancy": SLOT_OCCUPANCY_SQL,

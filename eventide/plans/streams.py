@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.functions.text import has_tokens, utf8
 from eventide.operators.common import materialize
-from eventide.operators.slots import READING_ORDER, readings
+from eventide.operators.slots import READING_COLUMNS, READING_ORDER, decode_payloads, readings
 from eventide.operators.snapshot import snapshot
-from eventide.operators.stateful import SLOT_EVENT_SCHEMA, slot_machine, stateful_transform
+from eventide.operators.stateful import (
+    SLOT_EVENT_SCHEMA, SLOT_STATE_SCHEMA, rocksdb_states, silent_slot, slot_machine, stateful_transform,
+    stateful_transform_stream, stored_states,
+)
 from eventide.plans.common import Run
 from eventide.schemas import ENVELOPE, RECORD_ID, SLOT_TOPIC, TOPIC_TABLES
 from eventide.sources.logs import read_log, read_offset_marks
 from eventide.streaming.churn import run_churn_stream
-from eventide.streaming.common import read_outputs, table_stream
+from eventide.streaming.common import read_outputs, run_until_caught_up, table_stream
 from eventide.streaming.keyed_log import rekey_slot_log
 from eventide.streaming.logs import (
     AUDIT_LINES, COUNT_ALERTS, copy_log_stream, count_alert_stream, read_copied_log, slot_audit_stream,
 )
 from eventide.streaming.outages import run_outage_stream, silences
+from eventide.streaming.watermark import hourly_alerts, watermarked_counts
 from eventide.streaming.wordcount import WordCountStream, log_partitions, run_word_count_stream
 
 
@@ -60,6 +64,15 @@ def word_count_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return _line_stream_job(spark, data_dir, "word_count_metrics_stream", out_dir, complete=complete).metrics()
 
 
+def hourly_word_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts per word and hour from one streaming plan: final counts by watermark, then their alerts counted."""
+    run = Run(spark, "hourly_word_alerts_stream", out_dir)
+    counts = watermarked_counts(table_stream(spark, data_dir, "line_log").dropDuplicates(RECORD_ID))
+    alerts = hourly_alerts(counts)
+    run_until_caught_up(alerts.writeStream.format("parquet").option("path", run.path("alerts")), run.path("checkpoint"))
+    return spark.read.schema(alerts.schema).parquet(run.path("alerts"))
+
+
 def word_count_scheduled_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word count in scheduled runs: up to the captured end offsets, then the records after them.
 
@@ -153,3 +166,28 @@ def stateful_transform_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generic stateful transform, applied with the slot state machine as user function."""
     return stateful_transform(readings(read_log(spark, data_dir, "slot_log")), ["slot_id"], READING_ORDER,
                               slot_machine, SLOT_EVENT_SCHEMA)
+
+
+def _slot_machine_run(spark: SparkSession, data_dir: str, run: Run) -> None:
+    """Run the slot state machine as a stream until caught up; a slot without readings for an hour is told."""
+    source = table_stream(spark, data_dir, "slot_log").dropDuplicates(RECORD_ID).withWatermark("record_ts", "1 hour")
+    found = decode_payloads(source).where("problem IS NULL").select(*READING_COLUMNS)
+    events = stateful_transform_stream(found, ["slot_id"], READING_ORDER, slot_machine, SLOT_EVENT_SCHEMA,
+                                       SLOT_STATE_SCHEMA, time="record_ts", idle_seconds=3600, on_idle=silent_slot)
+    with rocksdb_states(spark):
+        run_until_caught_up(events.writeStream.format("parquet").option("path", run.path("events")),
+                            run.path("checkpoint"))
+
+
+def stateful_transform_stream_slots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The generic stateful transform as a stream: slot events, and ``SILENT`` for slots that stop reporting."""
+    run = Run(spark, "stateful_transform_stream", out_dir)
+    _slot_machine_run(spark, data_dir, run)
+    return spark.read.schema(SLOT_EVENT_SCHEMA).parquet(run.path("events"))
+
+
+def slot_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The state of every slot, read from the checkpoint of the stream that keeps it."""
+    run = Run(spark, "slot_state_stream", out_dir)
+    _slot_machine_run(spark, data_dir, run)
+    return stored_states(spark, run.path("checkpoint"))

@@ -38,6 +38,7 @@ JOBS = {
     "board_churn": churn.board_churn,
     "board_event_json": churn.board_event_json_job,
     "slot_state": churn.slot_state,
+    "slot_state_stream": streams.slot_state_stream,
     "slot_state_at_time": churn.slot_state_at_time,
     "board_dwell_times": churn.board_dwell_times,
     "slot_occupancy": churn.slot_occupancy,

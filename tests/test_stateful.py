@@ -1,17 +1,21 @@
 """The generic stateful transform, with the slot state machine as its user function."""
 
+import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from compare import diff, spark_rows
 from eventide.operators.slots import READING_ORDER, readings
 from eventide.operators.stateful import (
-    SLOT_EVENT_SCHEMA, slot_machine, stateful_transform, stateful_transform_stream,
+    SLOT_EVENT_SCHEMA, SLOT_STATE_SCHEMA, rocksdb_states, silent_slot, slot_machine, stateful_transform,
+    stateful_transform_stream, stored_states,
 )
-from eventide.plans import churn
+from eventide.plans import churn, streams
 from eventide.sources.logs import read_log
+from eventide.streaming.common import run_until_caught_up
 
 
 def test_batch_form_equals_churn_events(spark, sf001):
@@ -29,25 +33,47 @@ def test_batch_form_equals_churn_events(spark, sf001):
         spark.conf.set(rows_per_batch, before)
 
 
-def test_stream_form_equals_churn_events(spark, sf001, scratch):
-    rd = readings(read_log(spark, sf001, "slot_log")).toPandas()
-    cuts = rd["record_ts"].quantile([0.5]).tolist()
-    landing = os.path.join(scratch, "readings")
-    os.makedirs(landing)
-    for i, part in enumerate([rd[rd["record_ts"] <= cuts[0]], rd[rd["record_ts"] > cuts[0]]]):
-        path = os.path.join(landing, f"part-{i}.parquet")
-        part = part.assign(record_ts=part["record_ts"].dt.tz_localize("UTC"))
-        pq.write_table(pa.Table.from_pandas(part, preserve_index=False), path,
-                       coerce_timestamps="us")
-        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
-    schema = spark.read.parquet(landing).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    out = stateful_transform_stream(stream, ["slot_id"], READING_ORDER, slot_machine,
-                                    SLOT_EVENT_SCHEMA)
-    target = os.path.join(scratch, "events")
-    query = (out.writeStream.format("parquet").option("path", target)
-             .option("checkpointLocation", os.path.join(scratch, "ckpt"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    got = spark.read.parquet(target).select(*[f.name for f in SLOT_EVENT_SCHEMA.fields])
-    assert not diff(spark_rows(got), spark_rows(churn.slot_transitions(spark, sf001)))
+def _write_part(spark, frame, tables, number):
+    """One more file of the slot log, later than those before."""
+    path = os.path.join(tables, "slot_log.parquet", f"part-{number}.parquet")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    frame = frame.assign(record_ts=frame["record_ts"].dt.tz_localize("UTC"))
+    pq.write_table(pa.Table.from_pandas(frame, preserve_index=False), path, coerce_timestamps="us")
+    os.utime(path, (1_700_000_000 + number * 10, 1_700_000_000 + number * 10))
+
+
+def test_stream_form_equals_batch_after_every_restart(spark, sf001, scratch):
+    """Events, and the states in the checkpoint, over files in time order with landing copies."""
+    log = read_log(spark, sf001, "slot_log").toPandas()
+    cut = log["record_ts"].quantile(0.5)
+    tables, root = os.path.join(scratch, "tables"), os.path.join(scratch, "run")
+    early = log[log["record_ts"] <= cut]
+    for number, part in enumerate([early, pd.concat([log[log["record_ts"] > cut], early.head(50)])]):
+        _write_part(spark, part, tables, number)
+        events = streams.stateful_transform_stream_slots(spark, tables, root).where("type != 'SILENT'")
+        assert not diff(spark_rows(events), spark_rows(churn.slot_transitions(spark, tables).select(*events.columns)))
+        states = streams.slot_state_stream(spark, tables, root)
+        assert not diff(spark_rows(states), spark_rows(churn.slot_state(spark, tables)))
+
+
+def test_states_begin_with_those_of_an_earlier_run_and_idle_keys_are_told(spark, scratch):
+    schema = "slot_id string, tester string, board_id string, load_date string, log_partition int, log_offset long, record_ts timestamp"
+    # Made-up readings: slot a reports once and slot b goes on for two hours.
+    rows = [("a", "t", "", "d1", 0, 1, dt.datetime(2026, 3, 2)), ("b", "t", "B", "d2", 0, 2, dt.datetime(2026, 3, 2)),
+            ("b", "t", "B", "d3", 0, 3, dt.datetime(2026, 3, 2, 2))]
+    source, target = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    spark.createDataFrame(rows, schema).write.parquet(source)
+    initial = spark.createDataFrame([("a", "t", "A", None, 0, 0), ("c", "t", None, "d", 5, 6)],
+                                    "slot_id string, tester string, board_id string, load_date string, log_partition int, log_offset long")
+    found = stateful_transform_stream(
+        spark.readStream.schema(schema).parquet(source).withWatermark("record_ts", "0 seconds"), ["slot_id"],
+        READING_ORDER, slot_machine, SLOT_EVENT_SCHEMA, SLOT_STATE_SCHEMA, initial=initial, time="record_ts",
+        idle_seconds=3600, on_idle=silent_slot)
+    checkpoint = os.path.join(scratch, "checkpoint")
+    with rocksdb_states(spark):
+        run_until_caught_up(found.writeStream.format("parquet").option("path", target), checkpoint)
+    got = {(r.slot_id, r.type, r.board_id, r.record_ts) for r in spark.read.parquet(target).collect()}
+    assert got == {("a", "REMOVE", "A", dt.datetime(2026, 3, 2)), ("b", "INIT", "B", dt.datetime(2026, 3, 2)),
+                   ("a", "SILENT", "", dt.datetime(2026, 3, 2))}
+    states = {r.slot_id: (r.board_id, r.log_offset) for r in stored_states(spark, checkpoint).collect()}
+    assert states == {"a": ("", 1), "b": ("B", 2), "c": (None, 6)}
