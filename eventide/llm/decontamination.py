@@ -24,6 +24,8 @@ WINDOW = 8
 #: Words that must agree in line with an item; shorter items need this share of their words.
 AGREEING_WORDS = 13
 AGREEING_SHARE = 0.8
+#: Words whose placeholders are counted together.
+BLOCK = 512
 
 _UNITS = ("kg|g|mg|lb|lbs|oz|km|m|cm|mm|mi|miles?|ft|feet|inch(?:es)?|l|ml|litres?|liters?|"
           "hours?|hrs?|h|minutes?|min|seconds?|s|days?|weeks?|months?|years?|dollars?|euros?|cents?")
@@ -61,13 +63,24 @@ def _is_slot(word: Column) -> Column:
     return word.isin(_NAME, _QUANTITY, _NUMBER)
 
 
-def _slot_numbers(words: str) -> Column:
-    """For each word, how many placeholders stand before it."""
-    steps = F.transform(words, lambda w: F.when(_is_slot(w), 1).otherwise(0))
-    return F.aggregate(steps, F.array(F.lit(0)), lambda acc, x: F.concat(
+def _slots(words: Column) -> Column:
+    return F.size(F.filter(words, _is_slot))
+
+
+def _slots_by_block(words: str) -> Column:
+    """How many placeholders stand before each block of ``BLOCK`` words."""
+    blocks = F.sequence(F.lit(0), F.floor(F.size(words) / BLOCK).cast("int"))
+    counts = F.transform(blocks, lambda b: _slots(F.slice(words, b * BLOCK + 1, F.lit(BLOCK))))
+    return F.aggregate(counts, F.array(F.lit(0)), lambda acc, x: F.concat(
         acc, F.array(F.element_at(acc, -1) + x)))
 
 
+def _slot_number(words: str, blocks: str, place: Column) -> Column:
+    """How many placeholders stand before the word at ``place``: those before its block, and in it."""
+    block = F.floor(place / BLOCK).cast("int")
+    return F.get(blocks, block) + _slots(F.slice(words, block * BLOCK + 1, place % BLOCK))
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (``doc_id, text``) that hold an item (``item_id, text``) of the benchmark.
 
@@ -95,8 +108,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = texts.select("doc_id", template_words(F.col("text")).alias("words"),
                          slot_values(F.col("text")).alias("doc_slots"))
     pairs = found.join(texts, "doc_id").join(broadcast_if_small(items), "item_id")
-    pairs = (pairs.withColumn("slot_at", F.when(F.size("item_slots") > 0, _slot_numbers("item")))
-             .withColumn("doc_slot_at", F.when(F.size("item_slots") > 0, _slot_numbers("words")))
+    pairs = (pairs.withColumn("item_blocks", F.when(F.size("item_slots") > 0, _slots_by_block("item")))
+             .withColumn("blocks", F.when(F.size("item_slots") > 0, _slots_by_block("words")))
              .withColumn("worded", F.exists("item", lambda w: ~_is_slot(w))))
 
     def line(shift: Column) -> Column:
@@ -105,8 +118,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             "item", i) == F.get("words", F.greatest(i + shift, F.lit(-1))))
         filled = F.transform(
             F.filter(places, lambda i: _is_slot(F.get("item", i))),
-            lambda i: F.struct(F.lower(F.get("item_slots", F.get("slot_at", i))).alias("item"),
-                               F.lower(F.get("doc_slots", F.get("doc_slot_at", i + shift)))
+            lambda i: F.struct(F.lower(F.get("item_slots", _slot_number("item", "item_blocks", i))).alias("item"),
+                               F.lower(F.get("doc_slots", _slot_number("words", "blocks", i + shift)))
                                .alias("doc")))
         return F.struct(F.size(places).alias("agreeing"), F.array_distinct(filled).alias("filled"))
 

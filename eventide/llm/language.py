@@ -57,11 +57,16 @@ class LanguageModel:
     barred: np.ndarray
 
 
-def _trigrams(data: np.ndarray) -> np.ndarray:
+def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte's trigram with its neighbours; the neighbour beyond either end of a text is a space."""
     folded = _FOLDED[data]
     around = np.full(len(folded) + 2, 32, np.uint32)
     around[1:-1] = folded
-    code = (around[:-2] * np.uint32(961) + around[1:-1]) * np.uint32(961) + around[2:]
+    before, after = around[:-2].copy(), around[2:].copy()
+    filled = offsets[1:] > offsets[:-1]
+    before[offsets[:-1][filled]] = 32
+    after[offsets[1:][filled] - 1] = 32
+    code = (before * np.uint32(961) + folded) * np.uint32(961) + after
     return (code * np.uint32(2654435769)) >> np.uint32(16)
 
 
@@ -72,7 +77,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             langs = part.column("lang").dictionary_encode()
             codes = np.asarray(langs.indices)
             data, offsets = utf8(part.column("text"))
-            grams, scripts = _trigrams(data), _SCRIPT_OF[data]
+            grams, scripts = _trigrams(data, offsets), _SCRIPT_OF[data]
             of_byte = np.repeat(codes, np.diff(offsets))
             for i, lang in enumerate(langs.dictionary.to_pylist()):
                 own = of_byte == i
@@ -193,7 +198,7 @@ def _label(part: pa.RecordBatch, model: LanguageModel, penalty: float,
     span_rows = span_labels = begins = stops = np.zeros(0, np.int64)
     if size and len(starts):
         scripts = np.maximum.reduceat(_SCRIPT_OF[data], starts)
-        grams = model.scores[_trigrams(data)]
+        grams = model.scores[_trigrams(data, offsets)]
         grams[_FOLDED[data] == 32] = 0
         scores = np.add.reduceat(grams, starts, axis=0) + model.barred[scripts]
         labels = viterbi(scores, counts, penalty)

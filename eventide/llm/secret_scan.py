@@ -6,6 +6,7 @@ Then every value that follows a credential word is priced: dynamic programming
 finds the cheapest way to build it from known words, dates, repeats, keyboard
 walks and brute-force characters. A value that takes more than ``GUESSES``
 guesses is reported as ``guess`` unless a fixed format covers all of it already.
+Words of a sentence, as in "the password is incorrect", are no values: see ``_in_a_sentence``.
 
 Arrow's linear-time matcher first picks the texts that can hold a finding, so
 Python's matcher sees only few of them, though always their whole text.
@@ -38,6 +39,10 @@ _CONTEXT = re.compile(
     r"""(?:=>|:=|[:=]|is\s)\s{0,3}(?:"((?:[^"\\\n]|\\.){6,}+)"|'((?:[^'\\\n]|\\.){6,}+)'|"""
     r""""([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"']{6,}))""",
     re.ASCII)
+#: A word with what may follow it in a sentence. Made-up letters rarely read as one.
+_SPOKEN = re.compile(r"([^\W\d_]+(?:['\u2019-][^\W\d_]+)*)[.,;:!?)]*")
+_UNSPOKEN = re.compile(r"[bcdfghjklmnpqrstvwxz]{5}")
+_SILENT = re.compile(r"[bcdfghjklmnpqrstvwxz'\u2019-]")
 _WORD = re.compile(r"[^\W\d_]{3,}")
 #: Linear-time filters: a text that matches none of them holds no finding.
 _MAYBE = (r"(?i)(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?)"
@@ -103,13 +108,28 @@ def _words_outside(text: str, spans: list[tuple[int, int]]) -> set[str]:
     return set(_WORD.findall(" ".join([*kept, text[done:]]).lower()))
 
 
+def _in_a_sentence(match: re.Match) -> bool:
+    """Whether an unquoted value after "is" or a colon and a space is just the next word of a sentence.
+
+    That is one word in ordinary case that can be spoken: a fifth of it are vowels, and no five consonants
+    stand in a row. After "=" or without a space, every value is priced.
+    """
+    start = match.start(match.lastindex) - match.start()
+    before, spoken = match[0][:start], _SPOKEN.fullmatch(match[match.lastindex])
+    if not spoken or not before[-1].isspace() or not before.rstrip().lower().endswith(("is", ":")):
+        return False
+    word = spoken[1].lower()
+    return (spoken[1][1:] in (word[1:], word[1:].upper()) and not _UNSPOKEN.search(word)
+            and 5 * len(_SILENT.findall(word)) <= 4 * len(word))
+
+
 def text_secrets(text: str) -> list[tuple[int, int, int]]:
     """Findings in one text as (start, place in ``KINDS``, end), ordered; offsets in code points."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     base = [(s, e) for s, _, e in found]
-    values = [m.span(m.lastindex) for m in _CONTEXT.finditer(text)]
+    values = [m.span(m.lastindex) for m in _CONTEXT.finditer(text) if not _in_a_sentence(m)]
     known = None
     for start, end in values:
         if any(s <= start and end <= e for s, e in base):

@@ -86,7 +86,10 @@ def fit_index(sample: np.ndarray, total: int, threshold: float) -> VectorIndex:
     rest = sample - centres[_distances(sample, centres).argmin(1)]
     words = np.stack([_k_means(piece, min(CODE_WORDS, len(sample))) for piece in _pieces(rest)])
     apart = np.sqrt(2 - 2 * threshold)
-    return VectorIndex(centres, words, apart * min(1, BORDER_REACH / np.sqrt(sample.shape[1])))
+    # Vectors that span few directions differ in few, so more of a difference can point to one border.
+    spread = np.linalg.eigvalsh(np.cov(rest, rowvar=False)) if len(rest) > 1 else np.ones(1)
+    spans = spread.sum() ** 2 / max((spread ** 2).sum(), 1e-30)
+    return VectorIndex(centres, words, apart * min(1, BORDER_REACH / np.sqrt(max(spans, 1))))
 
 
 def _place(x: np.ndarray, index: VectorIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -127,6 +130,10 @@ def _search(tile: pa.Table, index: VectorIndex, threshold: float) -> pa.Table:
         error = np.asarray(stored.column("error"))
         codes = np.frombuffer(b"".join(stored.column("codes").to_pylist()), np.uint8)
         codes = codes.reshape(len(members), SUBSPACES)
+        # A link that a member's own search can't see, as it never visits the query's cell, counts for both now.
+        visits, cells = stored.column("visits").combine_chunks(), len(index.centres)
+        visited = np.repeat(np.arange(len(members)), np.diff(np.asarray(visits.offsets))) * cells + visits.flatten()
+        homes = np.asarray(tile.column("home"))
         for start in range(0, len(queries), 256):
             own = queries[start:start + 256]
             estimate = (x[own] @ centre)[:, None] + error
@@ -138,8 +145,10 @@ def _search(tile: pa.Table, index: VectorIndex, threshold: float) -> pa.Table:
                 np.einsum("ij,ij->i", x[a[k:k + PAIRS]], x[b[k:k + PAIRS]]) >= threshold
                 for k in range(0, len(a), PAIRS))])
             near &= ids[a] != ids[b]
-            a, b = a[near], b[near]
+            a, b, j = a[near], b[near], j[near]
+            unseen = ~np.isin(j * cells + homes[a], visited)
             np.add.at(links, a, copies[b])
+            np.add.at(links, b[unseen], copies[a[unseen]])
             label = _merge(label, a, b)
     told = (links > 0) | (label != np.arange(len(x)))
     return pa.table({"id": ids[told], "links": links[told], "other": ids[label[told]]})
@@ -210,7 +219,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def _tiles(placed: DataFrame) -> DataFrame:
     """Members of every cell and the queries that visit it, in tiles ``cell, i, j``."""
-    visits = placed.select("id", "copies", "vector", F.explode("visits").alias("cell"))
+    visits = placed.select("id", "copies", "vector", "home", F.explode("visits").alias("cell"))
     sizes = (placed.groupBy(F.col("home").alias("cell")).agg(F.count("*").alias("members"))
              .join(visits.groupBy("cell").agg(F.count("*").alias("queries")), "cell")
              .select("cell", F.ceil(F.col("members") / TILE).cast("int").alias("across"),
@@ -218,9 +227,10 @@ def _tiles(placed: DataFrame) -> DataFrame:
     sizes = F.broadcast(sizes)  # one row per cell, MAX_CELLS at most
     part = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    members = placed.withColumnRenamed("home", "cell").join(sizes, "cell").select(
+    members = placed.withColumn("cell", F.col("home")).join(sizes, "cell").select(
         "cell", part("across").alias("i"), every("down").alias("j"), F.lit(False).alias("query"),
-        "id", "copies", "vector", "codes", "error")
+        "id", "copies", "vector", "home", "codes", "error", "visits")
     return members.union(visits.join(sizes, "cell").select(
         "cell", every("across").alias("i"), part("down").alias("j"), F.lit(True).alias("query"),
-        "id", "copies", "vector", F.lit(None).cast("binary"), F.lit(None).cast("double")))
+        "id", "copies", "vector", "home", F.lit(None).cast("binary"), F.lit(None).cast("double"),
+        F.lit(None).cast("array<int>")))

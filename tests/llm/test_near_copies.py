@@ -97,6 +97,17 @@ def test_near_vectors_match_brute_force(spark):
     assert vector_dedup.near_vectors(df.limit(0)).count() == 0
 
 
+def test_links_between_vectors_of_few_directions_count_for_both(spark):
+    rng = np.random.default_rng(6)
+    x = np.zeros((3000, 64))
+    x[:, :4] = rng.normal(size=(3000, 4))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_dedup.near_vectors(df).collect()}
+    expected = (x @ x.T >= vector_dedup.THRESHOLD).sum(1) - 1
+    assert [got[i] for i in range(3000)] == expected.tolist()
+
+
 def test_suffix_array_matches_sorting():
     rnd = random.Random(1)
     for _ in range(500):

@@ -251,3 +251,68 @@ def test_viterbi_takes_many_languages():
     scores = np.zeros((3, 300), np.float32)
     scores[:, 290] = 5
     assert language.viterbi(scores, np.array([3]), 1.0).tolist() == [290] * 3
+
+
+def test_ordinary_sentences_hold_no_secrets():
+    sentences = ["The password is incorrect.", "Your token is automatically renewed", "The secret is everywhere!",
+                 "Credentials: administrators only", "his password is unfortunately forgotten, she said",
+                 "The passcode is well-documented", "PASSPHRASE IS REQUIRED", "A token is non-transferable."]
+    assert [secret_scan.text_secrets(text) for text in sentences] == [[]] * len(sentences)
+    # Made up for the test: values that no sentence would go on with.
+    for text in ["the password is kxqzwvrtplmn", "pwd=automatically", "the password is tRoUbAdOrEs", "passcode is xK9#vL2$pQ"]:
+        assert len(secret_scan.text_secrets(text)) == 1, text
+
+
+def test_guess_cost_is_the_cheapest_segmentation():
+    """Against all ways to cut short made-up values."""
+    import math
+    import random
+    rng = random.Random(8)
+    rows = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm"]
+
+    def run(value, start, goes_on):
+        end = start + 1
+        while end < len(value) and goes_on(value[end - 1], value[end]):
+            end += 1
+        return end
+
+    def near(a, b):
+        return any(a in row and b in row and abs(row.index(a) - row.index(b)) == 1 for row in rows)
+
+    def segments(value, start):
+        yield start + 1, 1.0
+        for end in range(start + 1, len(value) + 1):
+            if value[start:end] in ("pass", "key"):
+                rank = secret_scan._COMMON.index(value[start:end])
+                yield end, 0.3 + math.log10(rank + 2)
+        same, walk = run(value, start, str.__eq__), run(value, start, near)
+        if same - start >= 3:
+            yield same, 0.3 + 1.5 + math.log10(same - start)
+        if walk - start >= 4:
+            yield walk, 0.3 + 1.9 + math.log10(walk - start)
+
+    def cheapest(value, start=0):
+        return 0 if start == len(value) else min(cost + cheapest(value, end) for end, cost in segments(value, start))
+
+    for _ in range(400):
+        value = "".join(rng.choice(["pass", "key", "a", "aa", "q", "we", "rt", "z", "s"]) for _ in range(rng.randrange(1, 6)))
+        assert secret_scan.guess_cost(value) == pytest.approx(cheapest(value)), value
+
+
+def test_languages_do_not_depend_on_neighbouring_texts():
+    data = {text: np.frombuffer(text.encode(), np.uint8) for text in ("word", "x", "")}
+    alone = language._trigrams(data["word"], np.array([0, 4]))
+    for before, after in [("x", ""), ("", "x"), ("x", "x")]:
+        texts = [data[before], data["word"], data[after]]
+        offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+        found = language._trigrams(np.concatenate(texts), offsets)
+        assert (found[offsets[1]:offsets[2]] == alone).all()
+
+
+def test_benchmark_items_in_very_long_texts(spark):
+    import time
+    item = "a basket holds 12 apples and 3 pears so how many pieces of fruit are in it"
+    long = "some 7 words " * 330_000
+    started = time.time()
+    assert found_pairs(spark, [(1, long + item.replace("12", "40")), (2, long)], [(1, item)]) == {(1, 1)}
+    assert time.time() - started < 60
