@@ -31,7 +31,7 @@ END_ID = 0
 #: Rounds of pair replacement, new symbols per round, and occurrences that a pair needs.
 ROUNDS, RULES, OCCURRENCES = 5, 4096, 8
 #: Distinct words that are tokenized as one text.
-RUN = 2000
+RUN = 120
 
 #: Bytes after which a space surely begins a new token: visible ASCII and letters' lead bytes.
 _VISIBLE = np.zeros(256, bool)
@@ -49,7 +49,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.memory = WordMemory()
+        self.memory = WordMemory(1_500_000)
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         # The vocabulary writes every byte of a token as one character.
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
