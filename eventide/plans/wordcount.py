@@ -267,7 +267,7 @@ def gateway_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row run report: records in, copies, nulls, tokens, late, emitted and open."""
     log = _lines(spark, data_dir)
-    parts = windowed_counts(log)
+    parts = windowed_counts_of(materialize(text_records(log)))
     return _run_report(spark, log, parts["records"], parts["marked"], parts["final"])
 
 

@@ -32,7 +32,7 @@ from eventide.operators.slots import (
 from eventide.schemas import EVENT_TOPIC, MOVE_ALERT_TOPIC, REMOVE
 from eventide.sources.logs import as_log
 from eventide.streaming.common import (
-    SeenRecords, VersionedTable, batch_output, read_outputs, run_until_caught_up,
+    SeenRecords, VersionedTable, batch_output, merge_outputs, read_outputs, run_until_caught_up,
 )
 
 POSITION = T.StructType([
@@ -60,6 +60,9 @@ MOVE_ALERTS = T.StructType([
     T.StructField("message", T.StringType()), T.StructField("version", T.DoubleType()),
 ])
 
+#: Outputs that later micro-batches read again.
+READ_AGAIN = {"decoded": DECODED, "events": EVENTS, "move_alerts": MOVE_ALERTS}
+
 LOCATIONS = T.StructType([
     T.StructField("board_id", T.StringType()), T.StructField("slot_id", T.StringType()),
     T.StructField("holding_slots", T.LongType()), T.StructField("last_slot_id", T.StringType()),
@@ -110,6 +113,8 @@ class ChurnStream:
     def _write(self, df: DataFrame, name: str, version: float) -> DataFrame:
         path = batch_output(self.root, name, version)
         df.write.mode("overwrite").parquet(path)
+        if name in READ_AGAIN:
+            merge_outputs(self.spark, self.root, name, READ_AGAIN[name], version)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _event_changes(self, readings: DataFrame, version: float) -> DataFrame:

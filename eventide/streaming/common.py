@@ -12,8 +12,6 @@ version and output folders makes the replay idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +20,10 @@ from eventide.schemas import RECORD_ID
 from eventide.sources.logs import distinct_records, read_log_stream
 
 
+#: Outputs of micro-batches that are put together in one folder, and again so many of these.
+MERGE = 10
+
+
 def table_stream(spark: SparkSession, folder: str, table: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a log folder, or the table ``<table>.parquet`` in it, from the earliest file.
@@ -52,16 +54,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def versions(spark: SparkSession, folder: str) -> list[float]:
-    """Versions ``v=<n>`` present under ``folder`` (empty when it does not exist)."""
+    """Complete versions ``v=<n>`` under ``folder`` (empty when it does not exist).
+
+    Only the newest one can be incomplete: a micro-batch that was stopped is done again before the next.
+    """
     fs, path = _fs(spark, folder)
     if not fs.exists(path):
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]) / 2)
-    return sorted(out)
+    found = sorted(int(name[2:]) / 2 for name in (s.getPath().getName() for s in fs.listStatus(path))
+                   if name.startswith("v="))
+    if found and not fs.exists(_fs(spark, f"{version_path(folder, found[-1])}/_SUCCESS")[1]):
+        found.pop()
+    return found
 
 
 def version_path(folder: str, version: float) -> str:
@@ -101,12 +105,48 @@ def batch_output(root: str, name: str, version: float) -> str:
 def read_outputs(spark: SparkSession, root: str, name: str, schema: T.StructType,
                  before: float = float("inf")) -> DataFrame:
     """Every committed micro-batch output of ``name`` below version ``before``, as one table."""
-    paths = [version_path(f"{root}/{name}", v) for v in versions(spark, f"{root}/{name}") if v < before]
+    paths = output_paths(spark, f"{root}/{name}", before)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _merged(folder: str, span: int) -> str:
+    return f"{folder}_merged/{span}"
+
+
+def output_paths(spark: SparkSession, folder: str, before: float = float("inf")) -> list[str]:
+    """Folders that hold the outputs below version ``before``, merged ones where there are any."""
+    own, merged, span = [v for v in versions(spark, folder) if v < before], {}, MERGE
+    while span <= len(own):
+        merged[span] = set(versions(spark, _merged(folder, span)))
+        span *= MERGE
+    paths, done = [], -1.0
+    for v in own:
+        if v < done:
+            continue
+        span = max((n for n in merged if v % n == 0 and v + n - 1 < before and v + n - 1 in merged[n]), default=0)
+        paths.append(version_path(_merged(folder, span), v + span - 1) if span else version_path(folder, v))
+        done = v + span
+    return paths
+
+
+def merge_outputs(spark: SparkSession, root: str, name: str, schema: T.StructType, version: float) -> None:
+    """After writing ``version``, put the last 10, 100, 1000 ... outputs together when their number is full.
+
+    So a micro-batch opens a few folders per power of ten, however many came before it. The single
+    outputs stay where they are.
+    """
+    folder, span = f"{root}/{name}", MERGE
+    while (version + 1) % span == 0:
+        first = version + 1 - span
+        known = set(output_paths(spark, folder, first))
+        parts = [path for path in output_paths(spark, folder, version + 1) if path not in known]
+        spark.read.schema(schema).parquet(*parts).write.mode("overwrite").parquet(
+            version_path(_merged(folder, span), version))
+        span *= MERGE
+
+
 class SeenRecords:
     """The record ids that a stream has read: a bitmap per partition and run of 32,768 offsets.
 
@@ -135,7 +175,5 @@ class SeenRecords:
         bits = batch.groupBy(*RECORD_ID[:2], F.bitmap_bucket_number("log_offset").alias("run")).agg(
             F.bitmap_construct_agg(place).alias("bits"))
         bits.write.mode("overwrite").parquet(batch_output(self.root, "state/seen", version))
+        merge_outputs(self.spark, self.root, "state/seen", self.SCHEMA, version)
         return new
-
-
-BatchFunction = Callable[[DataFrame, int], None]

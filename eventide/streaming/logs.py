@@ -1,11 +1,7 @@
 """Streaming copies of logs and the streaming count-alert job.
 
-Copies use Spark's own exactly-once machinery: a streaming ``dropDuplicates`` on
-the record id (its state remembers every record seen, so a landing copy in a
-later file is dropped) and file sinks whose commit log ties each output file
-to a micro-batch. For large deployments use the RocksDB state store provider,
-which keeps that state on local disk instead of the executor heap. The jobs that
-write several tables remember the records they have read in compact bitmaps.
+All jobs remember the records that they have read in compact bitmaps, so a landing copy in a
+later file is dropped. Each micro-batch writes folders of its own, which it replaces if it is done again.
 """
 
 from __future__ import annotations
@@ -18,9 +14,9 @@ from eventide.functions.codecs import count_value_problem, decode_long
 from eventide.functions.messages import alert_message, reading_audit_line
 from eventide.functions.text import utf8, utf8_bytes
 from eventide.operators.slots import decode_payloads, quarantine
-from eventide.schemas import ALERT_TOPIC, ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID
+from eventide.schemas import ALERT_TOPIC, ENVELOPE, ENVELOPE_COLUMNS
 from eventide.sources.logs import as_log
-from eventide.streaming.common import SeenRecords, batch_output, run_until_caught_up
+from eventide.streaming.common import SeenRecords, batch_output, run_until_caught_up, version_path
 
 
 #: Alerts of the count-alert stream, by position of the count they were raised on.
@@ -35,12 +31,17 @@ AUDIT_LINES = T.StructType([
 
 def copy_log_stream(source: DataFrame, target: str, checkpoint: str) -> None:
     """Append each distinct record of a streaming log to ``target``, exactly once."""
-    deduped = source.dropDuplicates(RECORD_ID).select(*ENVELOPE_COLUMNS)
-    run_until_caught_up(deduped.writeStream.format("parquet").option("path", target), checkpoint)
+    seen = SeenRecords(source.sparkSession, f"{checkpoint}_records")
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        seen.new_records(batch, number).select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(
+            version_path(target, number))
+
+    run_until_caught_up(source.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_copied_log(spark: SparkSession, *targets: str) -> DataFrame:
-    """The committed content of copied log folders (only files of committed batches)."""
+    """The content of copied log folders."""
     frames = [spark.read.parquet(t).select(*ENVELOPE_COLUMNS) for t in targets]
     out = frames[0]
     for f in frames[1:]:

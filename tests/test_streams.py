@@ -295,3 +295,19 @@ def test_word_count_goes_on_with_new_files_until_complete(spark, sf001, scratch)
         assert sum(r[name] for r in rows) == report[name], name
     counts = streams.windowed_word_count_stream(spark, tables, root)
     assert not diff(spark_rows(counts), spark_rows(wordcount.windowed_word_count_table(spark, tables)))
+
+
+def test_a_late_micro_batch_opens_few_folders(spark, scratch):
+    """However many came before it, and with the same rows as all single outputs."""
+    from eventide.streaming.common import batch_output, merge_outputs, output_paths, read_outputs
+    schema = spark.range(1).schema
+    opened = []
+    for version in range(123):
+        spark.range(version, version + 1).coalesce(1).write.parquet(batch_output(scratch, "t", version))
+        merge_outputs(spark, scratch, "t", schema, version)
+        opened.append(len(output_paths(spark, f"{scratch}/t")))
+    assert max(opened[:20]) <= 10 and max(opened) <= 19 and opened[-1] == 1 + 2 + 3
+    for before in (7, 10, 11.5, 99.5, 100, 123):
+        rows = read_outputs(spark, scratch, "t", schema, before).collect()
+        assert sorted(r.id for r in rows) == [v for v in range(123) if v < before]
+
