@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.common import broadcast_if_small
+from eventide.schemas import ENVELOPE
 from eventide.sources.logs import distinct_records
 
 
@@ -43,6 +44,25 @@ def snapshot(log: DataFrame, ends: DataFrame, keys: Sequence[str] = ("topic", "l
     return log.join(bounds, cond, "left_semi")
 
 
+def file_ranges(log: DataFrame) -> DataFrame:
+    """Per file and partition of a log folder: its lowest and highest offset, as ``file, first_offset, last_offset``.
+
+    A small table to keep beside a log that only grows: each file is looked at once.
+    """
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return log.groupBy(path.alias("file"), "topic", "log_partition").agg(
+        F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset"))
+
+
+def snapshot_of_files(ranges: DataFrame, ends: DataFrame) -> DataFrame:
+    """The snapshot up to ``ends`` of a log with known :func:`file_ranges`: files written later are never opened."""
+    spark = ranges.sparkSession
+    wanted = ranges.join(ends, ["topic", "log_partition"]).where("first_offset < end_offset").select("file").distinct()
+    files = [row.file for row in wanted.collect()]  # names only, as every scan of a folder lists them
+    log = spark.read.schema(ENVELOPE).parquet(*files) if files else spark.createDataFrame([], ENVELOPE)
+    return snapshot(log, ends)
+
+
 def snapshot_records(log: DataFrame, ends: DataFrame) -> DataFrame:
     """Distinct records of the snapshot: filter first, then collapse copies."""
     return distinct_records(snapshot(log, ends))

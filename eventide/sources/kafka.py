@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from eventide.schemas import ENVELOPE
 
 
-def _to_envelope(kafka_rows: DataFrame) -> DataFrame:
+def to_envelope(kafka_rows: DataFrame) -> DataFrame:
+    """Rows of Spark's ``kafka`` source as log records."""
     return kafka_rows.select(
         F.col("topic"), F.col("partition").cast("int").alias("log_partition"),
         F.col("offset").alias("log_offset"), F.col("timestamp").alias("record_ts"),
@@ -30,7 +31,7 @@ def kafka_log_stream(spark: SparkSession, servers: str, topic: str,
               .option("subscribe", topic).option("startingOffsets", "earliest"))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return _to_envelope(reader.load())
+    return to_envelope(reader.load())
 
 
 def ending_offsets_option(ends: dict[tuple[str, int], int]) -> str:
@@ -62,7 +63,7 @@ def kafka_snapshot(spark: SparkSession, servers: str, marks: DataFrame) -> DataF
     rows = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
             .option("assign", assign_option(ends)).option("startingOffsets", "earliest")
             .option("endingOffsets", ending_offsets_option(ends)).load())
-    return _to_envelope(rows)
+    return to_envelope(rows)
 
 
 def write_kafka_log(records: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
@@ -81,4 +82,4 @@ def write_kafka_log(records: DataFrame, servers: str, topic: str, checkpoint: st
 
 
 __all__ = ["ENVELOPE", "assign_option", "ending_offsets_option", "kafka_log_stream", "kafka_snapshot",
-           "write_kafka_log"]
+           "to_envelope", "write_kafka_log"]

@@ -29,7 +29,7 @@ emitted. It is written last, so its newest version also tells which micro-batche
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ from eventide.functions.text import (
 from eventide.operators.common import broadcast_if_small
 from eventide.operators.ordered import OFFSET_BLOCK, offset_block, running_max_before
 from eventide.operators.transforms import tap
-from eventide.schemas import ALERT_TOPIC, COUNT_TOPIC
+from eventide.schemas import ALERT_TOPIC, COUNT_TOPIC, ENVELOPE
 from eventide.sources.logs import as_log
 from eventide.streaming.common import (
     SeenRecords, VersionedTable, batch_output, read_outputs, run_until_caught_up, table_stream, versions,
@@ -86,11 +86,14 @@ class WordCountStream:
     ``partitions`` lists the (topic, log_partition) pairs of the input log,
     as a log consumer learns them from the topic's metadata; windows are
     emitted only once all of them have a clock past the window's end.
+    ``publish`` gets the records of every log that a micro-batch wrote, with the topic's name, for
+    example to send them to a broker. A micro-batch that is done again hands them over again.
     """
 
     def __init__(self, spark: SparkSession, root: str, mode: str = "final",
                  partitions: DataFrame | None = None, alert_limit: int | None = None,
-                 window_seconds: int = WINDOW_SECONDS, block_size: int = OFFSET_BLOCK):
+                 window_seconds: int = WINDOW_SECONDS, block_size: int = OFFSET_BLOCK,
+                 publish: Callable[[DataFrame, str], None] | None = None):
         if mode not in ("final", "running"):
             raise ValueError("mode must be 'final' or 'running'")
         self.spark = spark
@@ -102,6 +105,7 @@ class WordCountStream:
         self.clocks = VersionedTable(spark, f"{root}/state/clocks", CLOCKS)
         self.windows = VersionedTable(spark, f"{root}/state/windows", WINDOWS)
         self.partitions = partitions
+        self.publish = publish
         self.seen = SeenRecords(spark, root)
 
     # -- one micro-batch -------------------------------------------------
@@ -213,17 +217,21 @@ class WordCountStream:
         return went_out.get
 
     def _publish(self, emitted: DataFrame, version: float) -> None:
-        as_log(emitted.select(utf8_bytes("word").alias("record_key"),
-                              encode_long("count").alias("payload"),
-                              F.col("last_ts").alias("record_ts")), COUNT_TOPIC, 2 * version) \
-            .write.mode("overwrite").parquet(batch_output(self.root, "count_log", version))
+        self._write_log(emitted.select(
+            utf8_bytes("word").alias("record_key"), encode_long("count").alias("payload"),
+            F.col("last_ts").alias("record_ts")), COUNT_TOPIC, "count_log", version)
         if self.alert_limit is not None:
             alerts = emitted.where(F.col("count") >= self.alert_limit).select(
                 "word", "window_start", "count", alert_message("word", "count").alias("message"))
             alerts.write.mode("overwrite").parquet(batch_output(self.root, "alerts", version))
-            as_log(alerts.select(utf8_bytes("word").alias("record_key"),
-                                 utf8_bytes("message").alias("payload")), ALERT_TOPIC, 2 * version) \
-                .write.mode("overwrite").parquet(batch_output(self.root, "alert_log", version))
+            self._write_log(alerts.select(utf8_bytes("word").alias("record_key"),
+                                          utf8_bytes("message").alias("payload")), ALERT_TOPIC, "alert_log", version)
+
+    def _write_log(self, records: DataFrame, topic: str, name: str, version: float) -> None:
+        path = batch_output(self.root, name, version)
+        as_log(records, topic, 2 * version).write.mode("overwrite").parquet(path)
+        if self.publish is not None:
+            self.publish(self.spark.read.schema(ENVELOPE).parquet(path), topic)
 
     # -- end of a bounded run ---------------------------------------------
 
@@ -265,7 +273,8 @@ class WordCountStream:
 
 def run_word_count_stream(spark: SparkSession, source: DataFrame, root: str, mode: str = "final",
                           partitions: DataFrame | None = None, alert_limit: int | None = None,
-                          flush: bool = True) -> WordCountStream:
+                          flush: bool = True,
+                          publish: Callable[[DataFrame, str], None] | None = None) -> WordCountStream:
     """Run the streaming word count over ``source`` until it has caught up.
 
     ``source`` is a streaming DataFrame in the envelope schema. Progress and
@@ -273,7 +282,7 @@ def run_word_count_stream(spark: SparkSession, source: DataFrame, root: str, mod
     resumes where the last run stopped. ``flush`` declares that no more input
     will come; leave it out for every run but the last.
     """
-    job = WordCountStream(spark, root, mode=mode, partitions=partitions, alert_limit=alert_limit)
+    job = WordCountStream(spark, root, mode=mode, partitions=partitions, alert_limit=alert_limit, publish=publish)
     writer = source.writeStream.foreachBatch(job.process)
     run_until_caught_up(writer, f"{root}/checkpoint")
     if flush:

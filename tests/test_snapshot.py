@@ -1,6 +1,9 @@
 """Bounded snapshots and completeness at the offset boundaries."""
 
-from eventide.operators.snapshot import completeness, end_offsets, snapshot
+import os
+
+from eventide.operators.snapshot import completeness, end_offsets, file_ranges, snapshot, snapshot_of_files
+from eventide.schemas import ENVELOPE
 
 
 def test_snapshot_bounds(spark):
@@ -24,3 +27,26 @@ def test_kafka_offset_options():
     ends = {("slot-data", 1): 629, ("slot-data", 0): 592, ("wc-input", 3): 74}
     assert ending_offsets_option(ends) == '{"slot-data":{"0":592,"1":629},"wc-input":{"3":74}}'
     assert assign_option(ends) == '{"slot-data":[0,1],"wc-input":[3]}'
+
+
+def test_files_past_the_end_are_not_opened(spark, scratch):
+    folder = os.path.join(scratch, "a log+1")
+    for start in (0, 10, 20):
+        rows = [("t", p, start + i, None, None, b"x") for p in (0, 1) for i in range(10)]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
+    log = spark.read.schema(ENVELOPE).parquet(folder)
+    ends = spark.createDataFrame([("t", 0, 12), ("t", 1, 3)], "topic string, log_partition int, end_offset long")
+    found = snapshot_of_files(file_ranges(log), ends)
+    assert len(found.inputFiles()) == 2
+    assert sorted(found.collect()) == sorted(snapshot(log, ends).collect())
+    assert snapshot_of_files(file_ranges(log), ends.where("false")).count() == 0
+
+
+def test_kafka_rows_become_log_records(spark):
+    from eventide.sources.kafka import to_envelope
+    rows = spark.createDataFrame([(b"k", b"v", "t", 3, 9, None, 0)], "key binary, value binary, topic string, "
+                                 "partition int, offset long, timestamp timestamp, timestampType int")
+    records = to_envelope(rows)
+    assert records.schema.simpleString() == ENVELOPE.simpleString()
+    assert tuple(records.first()) == ("t", 3, 9, None, b"k", b"v")
+

@@ -47,12 +47,14 @@ def test_word_count_stream_equals_batch(spark, sf001, scratch):
                           alert_limit=5, flush=False)
     import pandas as pd
     _write_files(pd.concat([pdf, copies]), landing, [0, 1, 2, 3])
-    job = run_word_count_stream(spark, table_stream(spark, landing), root, partitions=parts,
-                                alert_limit=5, flush=True)
+    sent = []
+    job = run_word_count_stream(spark, table_stream(spark, landing), root, partitions=parts, alert_limit=5,
+                                flush=True, publish=lambda records, topic: sent.append((topic, records.count())))
     expected = wordcount.windowed_word_count_table(spark, sf001)
     assert not diff(spark_rows(job.final_counts()), spark_rows(expected))
     alerts = wordcount.text_to_alerts_table(spark, sf001)
     assert not diff(spark_rows(job.alerts()), spark_rows(alerts))
+    assert {topic for topic, _ in sent} == {"wc-output", "wc-alert"} and sum(n for _, n in sent) > 0
 
 
 def test_running_counts_stream_equals_batch(spark, sf001, scratch):
