@@ -234,6 +234,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
 
 
 def document_repeats(docs: DataFrame) -> DataFrame:
-    """``remove_repeated_text`` with the remaining bytes as a digest, ``kept_sha256``."""
+    """``remove_repeated_text`` with the remaining bytes as a digest, ``kept_sha256``, and their number, ``n_kept``."""
     return remove_repeated_text(docs).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_bytes") - F.col("n_removed")).alias("n_kept"))

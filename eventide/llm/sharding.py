@@ -84,8 +84,8 @@ def balanced_shards(df: DataFrame, link: str, shards: int = 24, rounds: int = 12
     Row counts of the shards differ by one at most. Rows with equal ``link``
     values stay together as far as the quotas allow; rows with a null ``link``
     have no neighbours. Repeated rows are separate rows, an empty table gives an
-    empty result, and other columns of ``df`` pass through (names starting with
-    ``_`` are reserved). ``rounds`` bounds how long placement is improved, never
+    empty result, and other columns of ``df`` pass through, except older ones named ``shard`` or ``slot``
+    (names starting with ``_`` are reserved). ``rounds`` bounds how long placement is improved, never
     which rows are placed.
     """
     base = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
@@ -120,7 +120,7 @@ def balanced_shards(df: DataFrame, link: str, shards: int = 24, rounds: int = 12
         shard = F.when(F.col("place") < ends[s], F.lit(s)).otherwise(shard)
     placed = linked.select("row", "shard").union(free.select("row", shard.alias("shard")))
     return (number_rows(materialize(placed), ["shard"], "row", "slot")
-            .withColumnRenamed("row", "_row").join(base, "_row").drop("_row"))
+            .withColumnRenamed("row", "_row").join(base.drop("shard", "slot"), "_row").drop("_row"))
 
 
 def document_shards(docs: DataFrame, shards: int = 24) -> DataFrame:

@@ -316,3 +316,22 @@ def test_benchmark_items_in_very_long_texts(spark):
     started = time.time()
     assert found_pairs(spark, [(1, long + item.replace("12", "40")), (2, long)], [(1, item)]) == {(1, 1)}
     assert time.time() - started < 60
+
+
+def test_shards_replace_older_ones(spark):
+    rows = spark.range(50).selectExpr("id % 5 AS shard", "'old' AS slot", "id")
+    got = sharding.balanced_shards(rows, "shard", shards=5)
+    assert sorted(got.columns) == ["id", "shard", "slot"]
+    assert sorted((r.shard, r.slot) for r in got.collect()) == [(s, n) for s in range(5) for n in range(10)]
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path, vocabulary):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    bench = spark.createDataFrame([(1, "which river runs past the old mill town")], "item_id long, text string")
+    token_files.write_token_files(docs, str(tmp_path / "ids"))
+    for result in (token_files.read_token_files(spark, str(tmp_path / "ids")), secret_scan.document_secrets(docs),
+                   contaminated_documents(docs, bench), contaminated_documents(docs, bench.limit(0)),
+                   language.document_languages(docs), piece_lattice.encode_pieces(docs, vocabulary),
+                   sharding.document_shards(docs)):
+        assert result.collect() == []
+
