@@ -140,6 +140,6 @@ def test_repeated_text_matches_brute_force(spark):
                 cut[i:i + 400] = True
         kept = np.frombuffer(data, np.uint8)[~cut[:-1]].tobytes()
         want.append((doc_id, len(data), int(cut.sum()), int((cut[1:] < cut[:-1]).sum()),
-                     hashlib.sha256(kept).hexdigest()))
+                     hashlib.sha256(kept).hexdigest(), len(kept)))
     got = [tuple(r) for r in repeated_text.document_repeats(docs).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
