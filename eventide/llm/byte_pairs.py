@@ -8,6 +8,7 @@ bytes together in order.
 
 Equal pairs of a word are contracted in the same step. That gives the same tokens as one at a time if
 every token of the vocabulary is what its own bytes are encoded to; :func:`load_ranks` makes sure of it.
+What is a letter or a number follows the Unicode tables of the ``regex`` module.
 """
 
 from __future__ import annotations
