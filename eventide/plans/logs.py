@@ -87,8 +87,7 @@ def log_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records stamped earlier than some record at a lower offset of their partition."""
-    records = distinct_records(all_logs(spark, data_dir)).select(*PARTITION, "log_offset",
-                                                                  "record_ts")
+    records = distinct_records(all_logs(spark, data_dir).select(*PARTITION, "log_offset", "record_ts"))
     clocked = running_max_before(records, PARTITION, ["log_offset"], offset_block("log_offset"),
                                  "record_ts", "running_max")
     late = clocked.where(F.col("record_ts") < F.col("running_max"))
@@ -110,7 +109,7 @@ def producer_retry_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_keys_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest record keys per topic and their share of the topic's records."""
-    records = distinct_records(all_logs(spark, data_dir))
+    records = distinct_records(all_logs(spark, data_dir).select(*PARTITION, "log_offset", "record_key"))
     per_key = records.groupBy("topic", "record_key").agg(F.count(F.lit(1)).alias("records"))
     totals = records.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
     ranked = top_k_per_group(per_key, ["topic"],

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.codecs import encode_long
 from eventide.functions.messages import alert_message
-from eventide.functions.text import WINDOW_SECONDS, token_count, utf8_bytes, window_start
+from eventide.functions.text import WINDOW_SECONDS, line_tokens, token_count, utf8_bytes, window_start
 from eventide.operators.windows import (
     mark_late, record_tokens, text_records, tumbling_count, windowed_counts,
     windowed_counts_of,
@@ -45,12 +45,13 @@ def line_tokens_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classic word count over the whole log: tokens and records per word."""
-    tokens = record_tokens(text_records(_lines(spark, data_dir)),
-                           keep=["topic", "log_partition", "log_offset"])
-    # All parts of the record id, so that records need not move again after their copies are dropped.
-    per_record = tokens.groupBy("word", "topic", "log_partition", "log_offset").agg(F.count(F.lit(1)).alias("n"))
-    return per_record.groupBy("word").agg(F.sum("n").alias("tokens"),
-                                           F.count(F.lit(1)).alias("records"))
+    # Sorted words have their repeats side by side, so a word is new to its record where the word before it differs.
+    # One count per word is then all that a task holds, however many records it reads.
+    words = text_records(_lines(spark, data_dir)).select(F.sort_array(line_tokens("line")).alias("words"))
+    before = F.slice(F.concat(F.array(F.lit(None).cast("string")), "words"), F.lit(1), F.size("words"))
+    tokens = words.select(F.inline(F.arrays_zip(F.col("words").alias("word"), before.alias("before"))))
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("tokens"),
+                                      F.count_if(~F.col("word").eqNullSafe(F.col("before"))).alias("records"))
 
 
 def window_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

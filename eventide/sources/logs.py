@@ -42,18 +42,16 @@ def all_logs(spark: SparkSession, data_dir: str, tables=None) -> DataFrame:
 def distinct_records(log: DataFrame, copies_col: str | None = None) -> DataFrame:
     """Collapse re-delivered copies: one row per (topic, log_partition, log_offset).
 
-    Copies of a record are identical rows (the log tables promise it), so
-    ``first`` of each column is the record itself. The aggregate runs a
-    map-side partial step, so a record re-delivered many times is collapsed
-    before the shuffle; filters on decoded payloads stay above it and run
-    once per record. Producer retries sit at other offsets and are kept.
+    Copies of a record are identical rows (the log tables promise it), so the
+    distinct rows are the records. Rows are dealt by the record id and then
+    compared by hash, without sorting payloads. Producer retries sit at other
+    offsets and are kept. All columns of ``log`` are shuffled, so leave out those that aren't needed.
     ``copies_col`` optionally counts the rows behind each record.
     """
-    others = [c for c in log.columns if c not in RECORD_ID]
-    aggs = [F.first(c).alias(c) for c in others]
+    dealt = log.repartition(*RECORD_ID)
     if copies_col:
-        aggs.append(F.count(F.lit(1)).alias(copies_col))
-    return log.groupBy(*RECORD_ID).agg(*aggs)
+        return dealt.groupBy(*log.columns).agg(F.count(F.lit(1)).alias(copies_col))
+    return dealt.distinct()
 
 
 def read_log_stream(spark: SparkSession, path: str,
