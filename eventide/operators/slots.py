@@ -49,10 +49,9 @@ def decode_slot_records(slot_log: DataFrame) -> DataFrame:
 
 def decode_payloads(records: DataFrame) -> DataFrame:
     """Slot records with ``problem`` (null for a reading) and the decoded fields."""
-    # Decode once into a struct, then derive the problem from it: the struct
-    # is referenced several times and the optimizer keeps such a costly
-    # expression in its own projection instead of repeating it.
-    decoded = records.select("*", reading_fields("payload").alias("_f"))
+    # The fields come out of a generator, as filters don't repeat those: a payload is parsed once,
+    # whatever is asked of its fields and its problem later.
+    decoded = records.select("*", F.explode(F.array(reading_fields("payload"))).alias("_f"))
     return decoded.select(
         *records.columns,
         reading_problem("payload", F.col("_f")).alias("problem"),

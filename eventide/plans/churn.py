@@ -45,8 +45,11 @@ def _slot_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialized_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded readings, materialized once for plans that read them in several branches."""
-    return materialize(readings(_slot_log(spark, data_dir)))
+    """Decoded readings, written once for plans that read them in several branches.
+
+    They are a Parquet table, so each branch reads only the columns that it needs.
+    """
+    return Run(spark, "slot_readings").write(readings(_slot_log(spark, data_dir)), "readings")
 
 
 def _events(spark: SparkSession, data_dir: str, rd: DataFrame | None = None) -> DataFrame:
@@ -442,7 +445,7 @@ def direct_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compacted update stream: a slot's first reading and every change of board."""
-    rd = readings(_slot_log(spark, data_dir))
+    rd = materialized_readings(spark, data_dir)
     prev = previous_values(rd, ["slot_id"], READING_ORDER, time_block("record_ts"), ["board_id"])
     keep = ~F.col("has_prev") | ~F.col("prev_board_id").eqNullSafe(F.col("board_id"))
     return prev.where(keep).select("slot_id", "log_partition", "log_offset", "record_ts",

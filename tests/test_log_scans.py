@@ -1,10 +1,12 @@
-"""How jobs go over a log: totals are held per word."""
+"""How jobs go over a log: each payload is parsed once, and totals are held per word."""
 
 import datetime as dt
 import os
 
-from eventide.plans import wordcount
+from eventide.operators.slots import readings
+from eventide.plans import churn, wordcount
 from eventide.schemas import ENVELOPE
+from eventide.sources.logs import read_log
 
 AT = dt.datetime(2026, 3, 2)
 
@@ -26,3 +28,20 @@ def test_totals_hold_one_count_per_word(spark, scratch):
     assert {tuple(r) for r in found.collect()} == {("a", 4, 3), ("b", 2, 1), ("c", 1, 1), ("", 2, 2)}
     grouped = [line for line in _plan(found).splitlines() if "HashAggregate(keys=[word" in line]
     assert grouped and not any("log_offset" in line for line in grouped)
+
+
+def test_filters_on_readings_do_not_parse_payloads_again(spark, scratch):
+    _write(spark, scratch, "slot_log", "slot-data", [b'{"slotId":"s","boardId":""}', b"{}"])
+    found = readings(read_log(spark, scratch, "slot_log")).where("board_id = ''")
+    assert found.count() == 1
+    assert sum("JsonToStructs" in line or "from_json" in line for line in _plan(found).splitlines()) == 1
+
+
+def test_changes_read_decoded_readings(spark, scratch):
+    """Both passes over the readings read them from a table instead of parsing the log twice."""
+    texts = [f'{{"tester":"t","slotId":"s","boardId":"{board}","loadDate":"d"}}'.encode() for board in "AABB"]
+    _write(spark, scratch, "slot_log", "slot-data", texts)
+    changes = churn.slot_reading_changes(spark, scratch)
+    assert [(r.log_offset, r.previous_board, r.board_id) for r in changes.orderBy("log_offset").collect()] == [
+        (0, None, "A"), (2, "A", "B")]
+    assert "payload" not in _plan(changes)
