@@ -376,7 +376,7 @@ def board_double_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Events are few beside readings, and each board's are scanned in order without being held in memory.
     """
-    events = slot_events_of(readings(_slot_log(spark, data_dir))).where(F.col("board_id").isNotNull())
+    events = slot_events_of(materialized_readings(spark, data_dir)).where(F.col("board_id").isNotNull())
     return stateful_transform(events.select("board_id", "slot_id", "date", "type", *READING_ORDER),
                               ["board_id"], READING_ORDER, double_placements, DOUBLE_PLACEMENT_SCHEMA)
 
@@ -434,7 +434,7 @@ def tester_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Board changes that skip the empty reading, invisible to churn events."""
-    rd = readings(_slot_log(spark, data_dir))
+    rd = materialized_readings(spark, data_dir)
     prev = previous_values(rd, ["slot_id"], READING_ORDER, time_block("record_ts"), ["board_id"])
     swap = (F.col("has_prev") & occupied("prev_board_id") & occupied("board_id")
             & ~F.col("prev_board_id").eqNullSafe(F.col("board_id")))

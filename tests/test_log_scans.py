@@ -41,7 +41,8 @@ def test_changes_read_decoded_readings(spark, scratch):
     """Both passes over the readings read them from a table instead of parsing the log twice."""
     texts = [f'{{"tester":"t","slotId":"s","boardId":"{board}","loadDate":"d"}}'.encode() for board in "AABB"]
     _write(spark, scratch, "slot_log", "slot-data", texts)
-    changes = churn.slot_reading_changes(spark, scratch)
+    changes, swaps = churn.slot_reading_changes(spark, scratch), churn.direct_swaps(spark, scratch)
     assert [(r.log_offset, r.previous_board, r.board_id) for r in changes.orderBy("log_offset").collect()] == [
         (0, None, "A"), (2, "A", "B")]
-    assert "payload" not in _plan(changes)
+    assert [(r.from_board, r.to_board) for r in swaps.collect()] == [("A", "B")]
+    assert not any("payload" in _plan(found) for found in (changes, swaps))
