@@ -35,13 +35,22 @@ def snapshot(log: DataFrame, ends: DataFrame, keys: Sequence[str] = ("topic", "l
     ``keys`` are the columns naming a partition in both tables. Copies are
     kept as they are; apply :func:`distinct_records` for one row per record.
     """
+    return _join_ends(log, ends, keys, "left_semi")
+
+
+def after_snapshot(log: DataFrame, ends: DataFrame, keys: Sequence[str] = ("topic", "log_partition")) -> DataFrame:
+    """All other rows of ``log``: those that :func:`snapshot` leaves out."""
+    return _join_ends(log, ends, keys, "left_anti")
+
+
+def _join_ends(log: DataFrame, ends: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     keys = list(keys)
     bounds = broadcast_if_small(ends.select(*[F.col(k).alias(f"_e_{k}") for k in keys],
                                             F.col("end_offset").alias("_e_end")))
     cond = F.col("log_offset") < F.col("_e_end")
     for k in keys:
         cond = cond & (F.col(k) == F.col(f"_e_{k}"))
-    return log.join(bounds, cond, "left_semi")
+    return log.join(bounds, cond, how)
 
 
 def file_ranges(log: DataFrame) -> DataFrame:

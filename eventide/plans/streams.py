@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.functions.text import has_tokens, utf8
 from eventide.operators.common import materialize
 from eventide.operators.slots import READING_COLUMNS, READING_ORDER, decode_payloads, readings
-from eventide.operators.snapshot import snapshot
+from eventide.operators.snapshot import after_snapshot, snapshot
 from eventide.operators.stateful import (
     SLOT_EVENT_SCHEMA, SLOT_STATE_SCHEMA, rocksdb_states, silent_slot, slot_machine, stateful_transform,
     stateful_transform_stream, stored_states,
@@ -82,9 +82,9 @@ def word_count_scheduled_runs(spark: SparkSession, data_dir: str, out_dir: str |
     log = read_log(spark, data_dir, "line_log")
     partitions = materialize(log_partitions(log.where(has_tokens(utf8("payload")))))
     job = WordCountStream(spark, run.root, partitions=partitions)
-    captured = snapshot(log, read_offset_marks(spark, data_dir))
-    job.run_next(captured)
-    job.run_next(log.join(captured.select(*RECORD_ID), RECORD_ID, "left_anti"))
+    ends = read_offset_marks(spark, data_dir)
+    job.run_next(snapshot(log, ends))
+    job.run_next(after_snapshot(log, ends))
     return job.final_counts_by_run()
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from eventide.operators.slots import readings
+from eventide.operators.snapshot import after_snapshot, snapshot
 from eventide.plans import churn, wordcount
 from eventide.schemas import ENVELOPE
 from eventide.sources.logs import read_log
@@ -46,3 +47,12 @@ def test_changes_read_decoded_readings(spark, scratch):
         (0, None, "A"), (2, "A", "B")]
     assert [(r.from_board, r.to_board) for r in swaps.collect()] == [("A", "B")]
     assert not any("payload" in _plan(found) for found in (changes, swaps))
+
+
+def test_a_log_is_its_snapshot_and_the_rest(spark, scratch):
+    _write(spark, scratch, "line_log", "wc-input", [b"a", b"b", b"c"])
+    log = read_log(spark, scratch, "line_log")
+    for partition, expected in ((0, [2]), (1, [0, 0, 1, 2])):
+        ends = spark.createDataFrame([("wc-input", partition, 2)], "topic string, log_partition int, end_offset long")
+        assert sorted(r.log_offset for r in after_snapshot(log, ends).collect()) == expected
+        assert snapshot(log, ends).count() + len(expected) == 4
