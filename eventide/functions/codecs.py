@@ -113,6 +113,29 @@ def reading_fields(payload) -> Column:
     return F.when(text.rlike(f'"{_COLON}{_NUMBER}'), F.struct(*exact)).otherwise(parsed)
 
 
+def quoted_parts(payload) -> Column:
+    """The payload's text cut at its double quotes, for :func:`plain_fields`."""
+    payload = F.col(payload) if isinstance(payload, str) else payload
+    return F.split(payload.cast("string"), '"')
+
+
+def plain_fields(payload, parts: Column) -> Column:
+    """The reading fields of a payload in canonical JSON whose values are texts without escapes, else null.
+
+    Most readings are written like this. Such a payload equals the names and its own values put
+    together again, so its fields need no JSON parser.
+    """
+    payload = F.col(payload) if isinstance(payload, str) else payload
+    text = payload.cast("string")
+    # Every name and every value stands between two quotes, which makes the values parts 3, 7, 11 and 15.
+    values = [F.get(parts, F.lit(4 * i + 3)) for i in range(len(READING_JSON_FIELDS))]
+    pieces = []
+    for name, value in zip(READING_JSON_FIELDS, values):
+        pieces += [F.lit(f'{"," if pieces else "{"}"{name}":"'), value, F.lit('"')]
+    plain = (text == F.concat(*pieces, F.lit("}"))) & ~text.rlike(r"[\x00-\x1f\\]") & F.is_valid_utf8(text)
+    return F.when(plain, F.struct(*[v.alias(n) for n, v in zip(READING_JSON_FIELDS, values)]))
+
+
 def repaired_reading(payload) -> Column:
     """The payload's JSON object with nothing but the reading's fields, under their proper names.
 

@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.codecs import reading_fields, reading_problem
+from eventide.functions.codecs import plain_fields, quoted_parts, reading_fields, reading_problem
 from eventide.operators.ordered import TIME_BLOCK_SECONDS, previous_values, time_block
 from eventide.schemas import ADD, INIT, REMOVE
 from eventide.sources.logs import distinct_records
@@ -49,12 +49,15 @@ def decode_slot_records(slot_log: DataFrame) -> DataFrame:
 
 def decode_payloads(records: DataFrame) -> DataFrame:
     """Slot records with ``problem`` (null for a reading) and the decoded fields."""
-    # The fields come out of a generator, as filters don't repeat those: a payload is parsed once,
+    # The fields come out of generators, as filters don't repeat those: a payload is parsed once,
     # whatever is asked of its fields and its problem later.
-    decoded = records.select("*", F.explode(F.array(reading_fields("payload"))).alias("_f"))
+    once = lambda value: F.explode(F.array(value))
+    decoded = (records.select("*", once(quoted_parts("payload")).alias("_parts"))
+               .select("*", once(plain_fields("payload", F.col("_parts"))).alias("_plain"))
+               .select("*", once(F.coalesce("_plain", reading_fields("payload"))).alias("_f")))
     return decoded.select(
         *records.columns,
-        reading_problem("payload", F.col("_f")).alias("problem"),
+        F.when(F.col("_plain").isNull(), reading_problem("payload", F.col("_f"))).alias("problem"),
         F.col("_f.tester").alias("tester"), F.col("_f.slotId").alias("slot_id"),
         F.col("_f.boardId").alias("board_id"), F.col("_f.loadDate").alias("load_date"),
     )

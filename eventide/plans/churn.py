@@ -378,7 +378,7 @@ def board_double_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = slot_events_of(materialized_readings(spark, data_dir)).where(F.col("board_id").isNotNull())
     return stateful_transform(events.select("board_id", "slot_id", "date", "type", *READING_ORDER),
-                              ["board_id"], READING_ORDER, double_placements, DOUBLE_PLACEMENT_SCHEMA)
+                              ["board_id"], READING_ORDER, double_placements, DOUBLE_PLACEMENT_SCHEMA, as_lists=True)
 
 
 def board_slot_groups(spark: SparkSession, data_dir: str) -> DataFrame:

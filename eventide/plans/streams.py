@@ -165,7 +165,7 @@ def log_stream_copy(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def stateful_transform_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generic stateful transform, applied with the slot state machine as user function."""
     return stateful_transform(readings(read_log(spark, data_dir, "slot_log")), ["slot_id"], READING_ORDER,
-                              slot_machine, SLOT_EVENT_SCHEMA)
+                              slot_machine, SLOT_EVENT_SCHEMA, as_lists=True)
 
 
 def _slot_machine_run(spark: SparkSession, data_dir: str, run: Run) -> None:

@@ -169,3 +169,15 @@ def test_numbers_in_readings_keep_their_text(spark):
     got = rows.select("text", fields["slotId"], codecs.reading_problem("payload", fields)).collect()
     assert {r[0]: r[1] for r in got} == cases
     assert all(r[2] is None for r in got)
+
+
+def test_only_canonical_payloads_without_escapes_skip_the_json_parser(spark):
+    plain = '{"tester":":5","slotId":"s","boardId":"","loadDate":"é"}'
+    # Made-up payloads that are nearly canonical.
+    others = [plain + " ", plain + "{}", plain.replace(":5", "a\\u0041"), plain.replace(":5", "a\t"),
+              plain.replace('":5"', "null"), plain.replace("tester", "Tester"), ""]
+    payloads = [plain.encode(), *[text.encode() for text in others], plain.encode().replace(b"5", b"\xff"), None]
+    rows = spark.createDataFrame([(i, p and bytearray(p)) for i, p in enumerate(payloads)], "i int, p binary")
+    found = rows.select("i", codecs.plain_fields("p", codecs.quoted_parts("p")).alias("f")).orderBy("i").collect()
+    assert tuple(found[0].f) == (":5", "s", "", "é")
+    assert [row.f for row in found[1:]] == [None] * (len(payloads) - 1)

@@ -88,3 +88,19 @@ def test_outputs_of_a_batch_become_one_frame(monkeypatch):
     count = lambda key, rows, state: ([{"n": len(rows)}], None)
     found = list(stateful._scan_sorted([batch], ["k"], count, schema))
     assert [frame["n"].tolist() for frame in found] == [[2, 1, 1]] and len(made) == 1
+
+
+def test_many_small_keys_are_scanned_without_a_frame_for_each():
+    """Also where a key's records go on in the next batch."""
+    batches = [pd.DataFrame({"k": ["a", "a", "b"], "n": [1, 2, 3]}), pd.DataFrame({"k": ["b", "c"], "n": [4, 5]})]
+    seen, schema = [], T.StructType([T.StructField("total", T.LongType())])
+
+    def add(key, rows, state):
+        seen.append((key, rows, state))
+        total = (state or 0) + sum(rows["n"])
+        return [{"total": total}], total
+
+    found = list(stateful._scan_sorted(batches, ["k"], add, schema, as_lists=True))
+    assert [frame["total"].tolist() for frame in found] == [[3, 3], [7, 5]]
+    assert seen == [(("a",), {"k": ["a", "a"], "n": [1, 2]}, None), (("b",), {"k": ["b"], "n": [3]}, None),
+                    (("b",), {"k": ["b"], "n": [4]}, 3), (("c",), {"k": ["c"], "n": [5]}, None)]
