@@ -501,7 +501,7 @@ def board_event_log_readback(spark: SparkSession, data_dir: str, out_dir: str |
     records read back, and how many of them differ.
     """
     run = Run(spark, "board_event_log_readback", out_dir)
-    events = run.write(_events(spark, data_dir).select(*EVENT_COLUMNS), "events")
+    events = run.write(slot_events_of(materialized_readings(spark, data_dir)).select(*EVENT_COLUMNS), "events")
     write_log(board_event_records(events, "record_ts").withColumn("topic", F.lit(EVENT_TOPIC)),
               run.path("event_log"))
     log = spark.read.parquet(run.path("event_log"))
