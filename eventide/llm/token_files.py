@@ -13,6 +13,7 @@ whole and a lost executor leaves no half-written block.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -37,6 +38,10 @@ RUN = 120
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
 _VISIBLE[0xC3:0xE0] = True
+#: ASCII letters and digits, and the signs that surely begin a new token after one of them.
+_LETTER, _SIGN = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[list(b"0123456789" + string.ascii_letters.encode())] = True
+_SIGN[list(string.punctuation.encode() + b"\n")] = True
 
 _BLOCKS = ("partition int, block int, doc_ids array<long>, sizes array<int>, symbols array<int>, "
            "lefts array<int>, rights array<int>, lengths array<int>, first_symbol int")
@@ -53,6 +58,10 @@ class TextEncoder:
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         # The vocabulary writes every byte of a token as one character.
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
+        # Control tokens are found as a whole, so nothing is cut at their signs.
+        self.signs = _SIGN.copy()
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            self.signs[list(token.content.encode())] = False
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -70,8 +79,11 @@ class TextEncoder:
         spaced[long] = (data[at[long]] == 32) & _VISIBLE[data[at[long] + 1]]
         special = pc.match_substring(words, "<|")
         spaced &= ~np.asarray(special)
-        runs = words.filter(pa.array(spaced)).to_pylist()
-        ids, _ = self._ids(["".join(runs[i:i + RUN]) for i in range(0, len(runs), RUN)])
+        # The words stand back to back, so a run is a slice of their bytes.
+        run_data, word_at = utf8(words.filter(pa.array(spaced)))
+        run_starts = np.append(word_at[:-1:RUN], len(run_data))
+        runs = pa.LargeStringArray.from_buffers(len(run_starts) - 1, pa.py_buffer(run_starts), pa.py_buffer(run_data))
+        ids, _ = self._ids(runs.to_pylist())
         ends = np.cumsum(self.token_bytes[ids])
         run_at = np.searchsorted(ends, np.cumsum(np.diff(at)[spaced]), side="left") + 1
         others, other_at = self._ids(words.filter(pa.array(~spaced)).to_pylist())
@@ -87,7 +99,12 @@ class TextEncoder:
         data, offsets = utf8(column)
         # A single space before a visible character always starts a token of the tokenizer.
         first = np.zeros(len(data) + 1, bool)
-        first[:-2] = (data[:-1] == 32) & _VISIBLE[data[1:]] if len(data) else False
+        if len(data):
+            first[:-2] = (data[:-1] == 32) & _VISIBLE[data[1:]]
+            # So does a sign after a letter, which leaves fewer distinct words. The lead byte 0xC3 has two signs.
+            letter = _LETTER[data]
+            letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+            first[1:-1] |= letter[:-1] & self.signs[data[1:]]
         first[offsets] = True
         starts = np.flatnonzero(first[:-1])
         words = cut(data, starts)
@@ -114,7 +131,8 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     for _ in range(ROUNDS):
         pairs = symbols[:-1] << 32 | symbols[1:]
         ordered = np.sort(pairs)
-        heads = np.flatnonzero(np.diff(ordered, prepend=-1))
+        heads = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
+        heads = np.concatenate([[0], heads]) if len(ordered) else heads
         counts = np.diff(np.append(heads, len(ordered)))
         common = np.flatnonzero(counts >= OCCURRENCES)
         if len(common) == 0:
@@ -123,7 +141,8 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
             common = common[np.argpartition(-counts[common], RULES)[:RULES]]
         chosen = np.sort(ordered[heads[common]])
         # A small hash table finds a pair's rule; of pairs that share a place, one is replaced.
-        table = np.zeros(1 << 18, np.int64)
+        # It takes few bytes, so that it stays in the processor's cache.
+        table = np.zeros(1 << 18, np.int16)
         place = lambda x: (x * 0x9E3779B97F4A7C1 >> 40) & (len(table) - 1)
         table[place(chosen)] = np.arange(len(chosen))
         rule = table[place(pairs)]
@@ -132,7 +151,7 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         runs = np.flatnonzero(np.diff(hits, prepend=-2) != 1)
         nth = np.arange(len(hits)) - np.repeat(runs, np.diff(np.append(runs, len(hits))))
         hits = hits[nth % 2 == 0]
-        symbols[hits] = next_symbol + rule[hits]
+        symbols[hits] = next_symbol + rule[hits].astype(np.int64)
         keep = np.ones(len(symbols), bool)
         keep[hits + 1] = False
         symbols = symbols[keep]
@@ -155,18 +174,30 @@ def expansion_lengths(lefts: np.ndarray, rights: np.ndarray, first_symbol: int)
     return lengths[first_symbol:]
 
 
-def expand(symbols: np.ndarray, lefts: np.ndarray, rights: np.ndarray, first_symbol: int) -> np.ndarray:
-    """The ids that symbols stand for."""
+def _replace_rules(symbols: np.ndarray, lefts: np.ndarray, rights: np.ndarray, first_symbol: int,
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that symbols stand for back to back, and for each the place of its symbol."""
+    owner = np.arange(len(symbols))
     while True:
         rule = symbols >= first_symbol
         if not rule.any():
-            return symbols
+            return symbols, owner
         at = np.arange(len(symbols)) + np.cumsum(rule) - rule
         out = np.empty(len(symbols) + int(rule.sum()), symbols.dtype)
         number = symbols[rule] - first_symbol
         out[at[~rule]] = symbols[~rule]
         out[at[rule]], out[at[rule] + 1] = lefts[number], rights[number]
-        symbols = out
+        symbols, owner = out, np.repeat(owner, 1 + rule)
+
+
+def expand(symbols: np.ndarray, lefts: np.ndarray, rights: np.ndarray, first_symbol: int) -> np.ndarray:
+    """The ids that symbols stand for. Each distinct symbol is expanded once."""
+    used = np.zeros(first_symbol + len(lefts), bool)
+    used[symbols] = True
+    distinct = np.flatnonzero(used)
+    ids, owner = _replace_rules(distinct, lefts, rights, first_symbol)
+    place = np.cumsum(used) - 1
+    return gather(ids, np.searchsorted(owner, np.arange(len(distinct) + 1)), place[symbols])[0]
 
 
 def read_ids(block: dict, start: int, stop: int) -> np.ndarray:

@@ -55,6 +55,21 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
         start += len(ids)
 
 
+def test_a_word_is_tokenized_once_whatever_sign_follows_it(monkeypatch):
+    import os
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read())
+    seen, tokenize = [], encoder._tokenize
+    monkeypatch.setattr(encoder, "_tokenize", lambda words: seen.extend(words.to_pylist()) or tokenize(words))
+    # Made-up texts; one quotes the tokenizer's control token.
+    texts = ["a cat. a cat, a cat's\na café; café!", "the cat<|endoftext|>cat |> cat<|end", "3×- é÷. ×."]
+    ids, at = encoder.encode(pa.array(texts))
+    assert [word for word in seen if word.startswith((" cat", " café"))].count(" cat") == 1
+    assert not {" cat.", " cat,", " café;", " café!"} & set(seen)
+    for i, text in enumerate(texts):
+        assert ids[at[i]:at[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_pair_grammar_gives_random_access():
     rng = np.random.default_rng(2)
     ids = np.concatenate([np.tile(rng.integers(0, 50, 40), 60), np.zeros(99, int), rng.integers(0, 9, 3000)])
