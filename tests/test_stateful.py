@@ -6,6 +6,7 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import types as T
 
 from compare import diff, spark_rows
@@ -58,7 +59,8 @@ def test_stream_form_equals_batch_after_every_restart(spark, sf001, scratch):
         assert not diff(spark_rows(states), spark_rows(churn.slot_state(spark, tables)))
 
 
-def test_states_begin_with_those_of_an_earlier_run_and_idle_keys_are_told(spark, scratch):
+@pytest.mark.parametrize("as_lists", [False, True])
+def test_states_begin_with_those_of_an_earlier_run_and_idle_keys_are_told(spark, scratch, as_lists):
     schema = "slot_id string, tester string, board_id string, load_date string, log_partition int, log_offset long, record_ts timestamp"
     # Made-up readings: slot a reports once and slot b goes on for two hours.
     rows = [("a", "t", "", "d1", 0, 1, dt.datetime(2026, 3, 2)), ("b", "t", "B", "d2", 0, 2, dt.datetime(2026, 3, 2)),
@@ -70,7 +72,7 @@ def test_states_begin_with_those_of_an_earlier_run_and_idle_keys_are_told(spark,
     found = stateful_transform_stream(
         spark.readStream.schema(schema).parquet(source).withWatermark("record_ts", "0 seconds"), ["slot_id"],
         READING_ORDER, slot_machine, SLOT_EVENT_SCHEMA, SLOT_STATE_SCHEMA, initial=initial, time="record_ts",
-        idle_seconds=3600, on_idle=silent_slot)
+        idle_seconds=3600, on_idle=silent_slot, as_lists=as_lists)
     checkpoint = os.path.join(scratch, "checkpoint")
     with rocksdb_states(spark):
         run_until_caught_up(found.writeStream.format("parquet").option("path", target), checkpoint)
@@ -81,6 +83,22 @@ def test_states_begin_with_those_of_an_earlier_run_and_idle_keys_are_told(spark,
     assert states == {"a": ("", 1), "b": ("B", 2), "c": (None, 6)}
 
 
+def test_records_are_packed_by_key_before_the_stateful_step(monkeypatch):
+    """Across Arrow batches, with null keys, null values and times."""
+    schema = pa.schema({"k": pa.string(), "j": pa.int32(), "v": pa.string(), "at": pa.timestamp("us", "Asia/Tokyo")})
+    columns = [["a", None, "a", "b", "a"], [1, 1, 1, 1, 2], ["p", None, "q", "r", "s"], [5, 4, 3, 2, 1]]
+    whole = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+    packed = lambda: [row for batch in stateful._pack(iter([whole.slice(0, 2), whole.slice(2)]), ["k", "j"])
+                      for row in batch.to_pylist()]
+    order = lambda rows: sorted(rows, key=str)
+    assert order(packed()) == order([
+        {"k": "a", "j": 1, "v": ["p", "q"], "at": [5, 3]}, {"k": None, "j": 1, "v": [None], "at": [4]},
+        {"k": "b", "j": 1, "v": ["r"], "at": [2]}, {"k": "a", "j": 2, "v": ["s"], "at": [1]}])
+    monkeypatch.setattr(stateful, "PACK_ROWS", 1)
+    assert len(packed()) == 5
+    assert list(stateful._pack(iter([]), ["k"])) == []
+
+
 def test_outputs_of_a_batch_become_one_frame(monkeypatch):
     made, make = [], stateful._as_frame
     monkeypatch.setattr(stateful, "_as_frame", lambda rows, schema: made.append(1) or make(rows, schema))
