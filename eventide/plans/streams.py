@@ -170,11 +170,11 @@ def stateful_transform_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _slot_machine_run(spark: SparkSession, data_dir: str, run: Run) -> None:
     """Run the slot state machine as a stream until caught up; a slot without readings for an hour is told."""
-    source = table_stream(spark, data_dir, "slot_log").dropDuplicates(RECORD_ID).withWatermark("record_ts", "1 hour")
-    found = decode_payloads(source).where("problem IS NULL").select(*READING_COLUMNS)
+    source = table_stream(spark, data_dir, "slot_log").withWatermark("record_ts", "1 hour")
+    found = decode_payloads(source).where("problem IS NULL").select("topic", *READING_COLUMNS)
     events = stateful_transform_stream(found, ["slot_id"], READING_ORDER, slot_machine, SLOT_EVENT_SCHEMA,
                                        SLOT_STATE_SCHEMA, time="record_ts", idle_seconds=3600, on_idle=silent_slot,
-                                       as_lists=True)
+                                       as_lists=True, record_id=RECORD_ID)
     with rocksdb_states(spark):
         run_until_caught_up(events.writeStream.format("parquet").option("path", run.path("events")),
                             run.path("checkpoint"))

@@ -99,6 +99,39 @@ def test_records_are_packed_by_key_before_the_stateful_step(monkeypatch):
     assert list(stateful._pack(iter([]), ["k"])) == []
 
 
+def test_copies_are_left_out_however_late_and_busy_keys_come_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stateful, "PART_ROWS", 2)
+    monkeypatch.setattr(stateful, "SEEN_BITS", 3)
+    schema = "k string, log string, position long, n int"
+    source, target, checkpoint = (os.path.join(scratch, name) for name in ("in", "out", "checkpoint"))
+
+    def join(key, rows, state):
+        total = (state or {"total": 0})["total"] + len(rows["n"])
+        return [{"k": key[0], "numbers": ",".join(map(str, rows["n"])), "total": total}], {"total": total}
+
+    first = [("a", "x", 3 * n, n) for n in (4, 0, 2, 3, 2, 1, 4)] + [("b", "x", 1, 1)]
+    later = [("a", "x", 12, 4), ("a", "x", 3, 1), ("a", "y", 3, 7), ("a", "y", 3, 7), ("a", "x", 13, 8), ("b", "x", 1, 1)]
+    for rows in (first, later):
+        spark.createDataFrame(rows, schema).repartition(1).write.mode("append").parquet(source)
+        found = stateful_transform_stream(
+            spark.readStream.schema(schema).parquet(source), ["k"], ["n"], join,
+            T.StructType.fromDDL("k string, numbers string, total int"), T.StructType.fromDDL("total int"),
+            as_lists=True, record_id=["log", "position"])
+        with rocksdb_states(spark):
+            run_until_caught_up(found.writeStream.format("parquet").option("path", target), checkpoint)
+    assert sorted(map(tuple, spark.read.parquet(target).collect())) == [
+        ("a", "0,1", 2), ("a", "2,3", 4), ("a", "4", 5), ("a", "7,8", 7), ("b", "1", 1)]
+
+
+def test_slot_stream_keeps_no_stored_row_for_each_record(spark, sf001, scratch):
+    """Only a few for each slot."""
+    streams.slot_state_stream(spark, sf001, scratch)
+    checkpoint = os.path.join(scratch, "checkpoint")
+    assert spark.read.format("state-metadata").load(checkpoint).select("operatorName").distinct().count() == 1
+    seen = spark.read.format("statestore").option("stateVarName", "seen").load(checkpoint)
+    assert seen.count() == readings(read_log(spark, sf001, "slot_log")).select("slot_id").distinct().count()
+
+
 def test_outputs_of_a_batch_become_one_frame(monkeypatch):
     made, make = [], stateful._as_frame
     monkeypatch.setattr(stateful, "_as_frame", lambda rows, schema: made.append(1) or make(rows, schema))
